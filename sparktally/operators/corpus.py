@@ -10,12 +10,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparktally.functions.text import mentioned_terms, mentions, nonempty_tokens
 
+# Functions of this module run in Python workers; shipping them by value means the workers
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _check_terms(terms: Sequence[str]) -> list[str]:
     if any(t == "" for t in terms):
