@@ -1,57 +1,51 @@
 """Insert-only post stores fed by a stream: the first arrival of every text, kept once.
 
-Per-text state ("already stored") lives in Spark's checkpointed state store, keyed by text, so
-each micro-batch only touches the texts it carries.  Within a batch the earliest-arriving row
-of a new text is chosen; later batches never replace it.  Rows must land in arrival order.
+The winner of each text is a streaming aggregation, ``min`` over the struct (``arrived_at``,
+``tweet_id``, ...), grouped by text.  Spark keeps one state row per text in its checkpointed
+state store and every micro-batch only touches the texts it carries; the work stays on the
+JVM inside generated code.  Each state row also carries the timestamp of the micro-batch that
+delivered its winner, so a batch can tell a new winner from a text it has already stored and
+appends only the new ones.  A replayed delivery ties with its original on (``arrived_at``,
+``tweet_id``), and the original, from the earlier batch, stays the winner.  A micro-batch
+re-run after a failure reuses its recorded batch timestamp, so it appends the same rows again
+and readers collapse such copies.  Rows that land out of arrival order are still handled: the
+earlier row replaces the winner and readers keep the smallest arrival per text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sparktally.functions.posts import contains_any, truncated_score
 from sparktally.operators.ordering import number_rows
 from sparktally.streaming.common import epoch_appender, file_stream, read_appended, run_until_drained
 
-# Functions of this module run in Python workers; shipping them by value means the workers
-# need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 POST_SCHEMA = (
     "tweet_id bigint, site string, user string, text string, score int, arrived_at timestamp"
 )
-STATE_SCHEMA = "stored boolean"
-
-
-def _first_new_arrival(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        top = pdf.sort_values(["arrived_at", "tweet_id"], kind="mergesort").head(1)
-        best = top if best is None else pd.concat([best, top]).sort_values(
-            ["arrived_at", "tweet_id"], kind="mergesort").head(1)
-    if best is not None and len(best):
-        state.update((True,))
-        yield best
+WINNER_FIELDS = ["arrived_at", "tweet_id", "site", "user", "score"]
 
 
 def first_arrivals(posts: DataFrame) -> DataFrame:
-    """The first arrival of every text not seen in an earlier batch, as a stream."""
-    return posts.groupBy("text").applyInPandasWithState(
-        _first_new_arrival, POST_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    """Per text, the earliest arrival so far and the batch time that delivered it, as a stream
+    in update mode (a text appears in every batch that carries it)."""
+    return (
+        posts.withColumn("__batch", F.current_timestamp())
+        .groupBy("text")
+        .agg(
+            F.min(F.struct(*WINNER_FIELDS, "__batch")).alias("w"),
+            F.max("__batch").alias("__seen"),
+        )
+    )
+
+
+def new_winners(batch: DataFrame) -> DataFrame:
+    """Rows of an update batch of :func:`first_arrivals` whose winner arrived in that batch."""
+    return batch.where(F.col("w.__batch") == F.col("__seen")).select(
+        "w.tweet_id", "w.site", "w.user", "text", "w.score", "w.arrived_at"
     )
 
 
@@ -68,21 +62,25 @@ def stream_upsert_posts(
     """Merge the post log landing in ``source_dir`` into the store at ``out``/stored.
 
     Each batch appends, per text not yet stored, its first-arriving row; stored rows are never
-    updated.  With ``keywords``, winners holding any keyword are also appended to
+    rewritten.  With ``keywords``, new winners holding any keyword are also appended to
     ``out``/trending in the same batch.  Returns the stored set.
     """
     winners = first_arrivals(stream_posts(file_stream(spark, source_dir, files_per_batch)))
-
-    def also_trending(batch: DataFrame, epoch_id: int) -> None:
-        if keywords:
-            hot = batch.where(contains_any("text", keywords))
-            hot.withColumn("epoch", F.lit(epoch_id).cast("long")).write.mode("append").parquet(
-                f"{out}/trending"
-            )
+    store = epoch_appender(f"{out}/stored")
+    hot_store = epoch_appender(f"{out}/trending")
+
+    def append(batch: DataFrame, epoch_id: int) -> None:
+        fresh = new_winners(batch).persist()
+        try:
+            store(fresh, epoch_id)
+            if keywords:
+                hot_store(fresh.where(contains_any("text", keywords)), epoch_id)
+        finally:
+            fresh.unpersist()
 
     query = (
-        winners.writeStream.outputMode("append")
-        .foreachBatch(epoch_appender(f"{out}/stored", also_trending))
+        winners.writeStream.outputMode("update")
+        .foreachBatch(append)
         .option("checkpointLocation", f"{checkpoint}/stored")
         .trigger(availableNow=True)
         .start()
@@ -92,9 +90,10 @@ def stream_upsert_posts(
 
 
 def stored_posts(spark: SparkSession, path: str) -> DataFrame:
-    """The stored set: one row per text (replayed batches only add identical copies)."""
+    """The stored set: per text, the earliest-arriving stored row."""
     rows = read_appended(spark, path, POST_SCHEMA)
-    return rows.drop("epoch").distinct().select("tweet_id", "site", "user", "text", "score")
+    best = rows.groupBy("text").agg(F.min(F.struct(*WINNER_FIELDS)).alias("w"))
+    return best.select("w.tweet_id", "w.site", "w.user", "text", "w.score")
 
 
 def stream_trending(
