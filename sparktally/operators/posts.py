@@ -12,7 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparktally.functions.posts import contains_any, display_line, truncated_score
-from sparktally.operators.ordering import first_per_key, number_rows, top_per_group
+from sparktally.operators.ordering import (
+    first_per_key,
+    number_rows,
+    number_rows_within,
+    top_per_group,
+)
 
 POST_COLUMNS = ["tweet_id", "site", "user", "text", "score"]
 
@@ -142,6 +147,19 @@ def posts_by_source(rows: DataFrame, source_col: str = "site") -> DataFrame:
     )
 
 
+def site_post_positions(rows: DataFrame, source_col: str = "site") -> DataFrame:
+    """Every row of each source numbered 1.. in arrival order, duplicates and null texts kept.
+
+    The same order as :func:`posts_by_source`, one row per post instead of one array per
+    source, so a source holding most of the rows is spread over many tasks.
+    """
+    return number_rows_within(
+        rows.select(source_col, "arrived_at", "tweet_id", "text", "retweets"),
+        [source_col],
+        [F.col(c).asc() for c in ("arrived_at", "tweet_id", "text", "retweets")],
+    ).select(source_col, "position", "tweet_id", "text", "retweets")
+
+
 def keyword_list_counts(
     rows: DataFrame, keyword_lists: Mapping[str, Sequence[str]], source_col: str = "site"
 ) -> DataFrame:

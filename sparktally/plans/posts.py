@@ -57,6 +57,10 @@ def posts_by_source(spark: SparkSession, folder: str) -> DataFrame:
     return ops.posts_by_source(tweets(spark, folder))
 
 
+def site_post_positions(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.site_post_positions(tweets(spark, folder))
+
+
 def contains_posts(spark: SparkSession, folder: str) -> DataFrame:
     requests = read_table(spark, folder, "takedowns")
     return ops.contains_texts(requests, tweets(spark, folder)).select("takedown_id", "found")

@@ -154,6 +154,7 @@ ORDERED = {"rank_posts", "trending_posts", "top_post"}
         "emit_posts",
         "write_json_feed",
         "posts_by_source",
+        "site_post_positions",
     ],
 )
 def test_against_reference_sql(spark, sf001, duck, name):
@@ -165,3 +166,22 @@ def test_approx_distinct_texts(spark, sf001, duck):
     got = {r.site: r.n_texts_est for r in plans.approx_distinct_texts_per_site(spark, sf001).collect()}
     assert set(got) == set(exact)
     assert all(abs(got[s] - exact[s]) <= 0.05 * exact[s] for s in exact)
+
+
+def test_site_positions_spread_a_hot_site(spark):
+    # One site holds most rows, with exact replays and null texts; the numbering must still run
+    # 1..n per site in arrival order although the hot site spans many partitions.
+    rows = [(i, "hot", f"u{i}", None if i % 7 == 0 else f"t{i % 50}", i % 5, at(i // 3)) for i in range(400)]
+    rows += [(3, "hot", "u3", "t3", 3, at(1))] * 3
+    rows += [(i, "cold", "c", f"c{i}", 1, at(i)) for i in range(5)]
+    rows += [(9, None, "n", "orphan", 1, at(0))]
+    log = frame(spark, rows).withColumnRenamed("score", "retweets")
+    got = ops.site_post_positions(log.repartition(8)).collect()
+    key = lambda r: (r[5], r[0], r[3] is not None, r[3] or "", r[4])
+    expected = []
+    for site in ("hot", "cold", None):
+        mine = sorted((r for r in rows if r[1] == site), key=key)
+        expected += [(site, n + 1, r[0], r[3]) for n, r in enumerate(mine)]
+    assert sorted(((r.site, r.position, r.tweet_id, r.text) for r in got), key=str) == sorted(
+        expected, key=str
+    )
