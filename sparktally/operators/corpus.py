@@ -112,6 +112,15 @@ def rank_terms_from_index(index: DataFrame) -> DataFrame:
     return _ranked(index.select("term", F.size("postings").cast("long").alias("n_docs")))
 
 
+def rank_terms_from_postings(pairs: DataFrame) -> DataFrame:
+    """Rank the terms of a flat posting table (:func:`term_doc_pairs`) by posting count.
+
+    A count per term, combined map-side, so a term posted by most articles costs one partial
+    row per task; terms without postings do not appear.
+    """
+    return _ranked(pairs.groupBy("term").agg(F.count(F.lit(1)).alias("n_docs")))
+
+
 def term_cooccurrence(articles: DataFrame, terms: Sequence[str]) -> DataFrame:
     """For each pair ``term_a < term_b`` mentioned together, the number of such articles.
 

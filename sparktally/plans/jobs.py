@@ -31,22 +31,29 @@ def term_ranking_job(
 ) -> DataFrame:
     """Rank the terms of ``list_name`` over the line-per-article file at ``dump_path``.
 
-    Malformed lines go to ``out``/quarantine with their text.  The inverted index is written to
-    ``out``/index.  The ranking is computed three ways (per-term counts with zeros, from the
-    stored index, and in one pass); their non-zero counts must agree, and each one's elapsed
-    seconds are written to ``out``/timings.  Returns the ranking with zeros, read from
+    The parsed articles are written once to ``out``/articles, so the three rankings read
+    Parquet (only the text column) instead of re-parsing the dump, and a lost executor
+    recomputes from that copy.  Malformed lines go to ``out``/quarantine with their text.  The
+    inverted index is written to ``out``/index as flat ``(term, line_no, title)`` postings
+    partitioned by term, so no posting list has to fit in one row.  The ranking is computed
+    three ways (per-term counts with zeros, from the stored index, and in one pass); their
+    non-zero counts must agree, and each one's elapsed seconds are written to
+    ``out``/timings.  Returns the ranking with zeros, read from
     ``out``/ranking.  Each ranking holds one row per term, so collecting it is bounded by the
     vocabulary.
     """
     terms = load_terms(term_lists, list_name)
     parsed = read_articles(spark, dump_path)
-    articles = parsed.rows.withColumn("line_no", F.monotonically_increasing_id())
+    parsed.rows.withColumn("line_no", F.monotonically_increasing_id()).write.parquet(
+        f"{out}/articles"
+    )
+    articles = spark.read.parquet(f"{out}/articles")
     parsed.rejects.write.parquet(f"{out}/quarantine")
-    corpus.inverted_index(articles, terms).write.parquet(f"{out}/index")
+    corpus.term_doc_pairs(articles, terms).write.partitionBy("term").parquet(f"{out}/index")
     index = spark.read.parquet(f"{out}/index")
 
     with_zeros, t_counts = _timed(corpus.rank_terms(articles, terms))
-    from_index, t_index = _timed(corpus.rank_terms_from_index(index))
+    from_index, t_index = _timed(corpus.rank_terms_from_postings(index))
     one_pass, t_pass = _timed(corpus.rank_mentioned_terms(articles, terms))
     nonzero = [r for r in with_zeros if r[1] > 0]
     if not (nonzero == from_index == one_pass):

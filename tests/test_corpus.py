@@ -69,6 +69,8 @@ def test_reference_rankings(spark):
     assert postings == {"Scala": [2, 3], "Java": [2]}
     ranked = [tuple(r) for r in corpus.rank_terms_from_index(index).collect()]
     assert ranked == [("Scala", 2), ("Java", 1)]
+    flat = corpus.term_doc_pairs(frame(spark, EXAMPLES[:3]), ["Scala", "Java"])
+    assert [tuple(r) for r in corpus.rank_terms_from_postings(flat).collect()] == ranked
 
 
 def test_token_matching_rules(spark):
