@@ -47,34 +47,44 @@ def classify(columns: Sequence[str]) -> dict[str, list[str]]:
     return out
 
 
-def balanced_sum(cols: Sequence[Column | str]) -> Column:
-    """Sum of many columns as a balanced tree of ``+``; any null makes it null.
+def quoted(name: str) -> str:
+    """``name`` as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
 
-    A left-deep chain of thousands of additions overflows the JVM stack when planned; a
-    balanced tree keeps the depth logarithmic.
-    """
-    terms = [F.col(c) if isinstance(c, str) else c for c in cols]
-    if not terms:
-        return F.lit(0.0)
+
+def sql_string(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _balanced(terms: list[str], op: str) -> str:
+    """SQL text joining ``terms`` with ``op`` as a balanced, fully parenthesised tree."""
     while len(terms) > 1:
-        nxt = [terms[i] + terms[i + 1] for i in range(0, len(terms) - 1, 2)]
+        nxt = [f"({terms[i]} {op} {terms[i + 1]})" for i in range(0, len(terms) - 1, 2)]
         if len(terms) % 2:
             nxt.append(terms[-1])
         terms = nxt
     return terms[0]
 
 
-def balanced_any(flags: Sequence[Column]) -> Column:
-    """OR of many boolean columns as a balanced tree."""
-    terms = list(flags)
-    if not terms:
+def balanced_sum(cols: Sequence[str]) -> Column:
+    """Sum of many columns as a balanced tree of ``+``; any null makes it null.
+
+    A left-deep chain of thousands of additions overflows the JVM stack when planned; a
+    balanced tree keeps the depth logarithmic.  The tree is written as one SQL expression, so
+    it is built in a single call to the JVM rather than one per column and operator (for the
+    survey's hundreds of columns that is seconds of planning saved per query).
+    """
+    if not cols:
+        return F.lit(0.0)
+    return F.expr(_balanced([quoted(c) for c in cols], "+"))
+
+
+def any_null(cols: Sequence[str]) -> Column:
+    """True when any of ``cols`` is null, as one balanced OR built in a single JVM call."""
+    if not cols:
         return F.lit(False)
-    while len(terms) > 1:
-        nxt = [terms[i] | terms[i + 1] for i in range(0, len(terms) - 1, 2)]
-        if len(terms) % 2:
-            nxt.append(terms[-1])
-        terms = nxt
-    return terms[0]
+    return F.expr(_balanced([f"{quoted(c)} IS NULL" for c in cols], "OR"))
 
 
 def hours(cols: Sequence[str]) -> Column:

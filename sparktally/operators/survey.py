@@ -14,11 +14,12 @@ from sparktally.functions.survey import (
     activity_class,
     activity_columns,
     age_band,
-    balanced_any,
+    any_null,
     balanced_sum,
     classify,
     hours,
     in_labor_force,
+    quoted,
     sex_label,
     working_status,
 )
@@ -149,23 +150,59 @@ def activity_column_means(survey: DataFrame) -> DataFrame:
     )
 
 
-def survey_quality_audit(survey: DataFrame, id_col: str = "tucaseid") -> DataFrame:
-    """Per respondent id: rows, distinct versions, whether any field is null and whether every
-    diary has all activity values summing to exactly 1,440 minutes.
+def _row_value(survey: DataFrame, id_col: str) -> F.Column:
+    """All fields but the id as one value: an array when they share a type (the typed survey is
+    all doubles), else a struct.  Grouping on it compares every field, nulls equal, and hashes
+    one column instead of hundreds."""
+    others = [c for c in survey.columns if c != id_col]
+    if len({survey.schema[c].dataType for c in others}) == 1:
+        return F.array(*others)
+    return F.struct(*others)
+
+
+def unpack_row(versions: DataFrame, like: DataFrame, id_col: str = "tucaseid") -> DataFrame:
+    """Turn the ``__row`` value of :func:`survey_versions` back into the columns of ``like``."""
+    others = [c for c in like.columns if c != id_col]
+    by_name = isinstance(versions.schema["__row"].dataType, StructType)
+    field = {
+        c: f"__row.{quoted(c)}" if by_name else f"__row[{i}]" for i, c in enumerate(others)
+    }
+    return versions.selectExpr(
+        *[quoted(c) if c == id_col else f"{field[c]} AS {quoted(c)}" for c in like.columns]
+    )
 
-    Rows are first grouped by all their columns (nulls equal), which both counts copies and
-    yields the versions; the second grouping is by id over those versions.
+
+def survey_versions(survey: DataFrame, id_col: str = "tucaseid") -> DataFrame:
+    """One row per distinct survey row: the id, the other fields as ``__row``, how many copies
+    there are (``__copies``), whether any field is null (``__null``) and whether its activity
+    values are all present and sum to exactly 1,440 minutes (``__ok``).
+
+    The flags are computed per input row in a projection ahead of the grouping (inside the
+    aggregate, hundreds-of-terms expressions defeat code generation), and travel through the
+    map-side combine: identical copies collapse before the shuffle, and a respondent with many distinct
+    versions still spreads over tasks because the grouping key includes the whole row.
     """
     acts = activity_columns(survey.columns)
-    row_null = balanced_any([F.col(c).isNull() for c in survey.columns])
-    acts_null = balanced_any([F.col(c).isNull() for c in acts])
-    total = balanced_sum(acts)
-    minutes_ok = ~acts_null & F.coalesce(total == MINUTES_PER_DAY, F.lit(False))
-    versions = survey.groupBy(*survey.columns).agg(F.count(F.lit(1)).alias("__copies"))
-    flagged = versions.select(
-        id_col, "__copies", row_null.alias("__null"), minutes_ok.alias("__ok")
+    row_null = any_null(survey.columns)
+    acts_null = any_null(acts)
+    minutes_ok = ~acts_null & F.coalesce(balanced_sum(acts) == MINUTES_PER_DAY, F.lit(False))
+    flagged = survey.select(
+        id_col,
+        _row_value(survey, id_col).alias("__row"),
+        row_null.alias("__null"),
+        minutes_ok.alias("__ok"),
+    )
+    return flagged.groupBy(id_col, "__row").agg(
+        F.count(F.lit(1)).alias("__copies"),
+        F.bool_or("__null").alias("__null"),
+        F.bool_and("__ok").alias("__ok"),
     )
-    return flagged.groupBy(id_col).agg(
+
+
+def audit_versions(versions: DataFrame, id_col: str = "tucaseid") -> DataFrame:
+    """Per id, from :func:`survey_versions`: ``n_rows``, ``n_versions``, ``has_null`` and
+    ``minutes_ok``.  Only narrow rows (id, counts, flags) reach this shuffle."""
+    return versions.groupBy(id_col).agg(
         F.sum("__copies").cast("long").alias("n_rows"),
         F.count(F.lit(1)).cast("long").alias("n_versions"),
         F.bool_or("__null").alias("has_null"),
@@ -173,6 +210,12 @@ def survey_quality_audit(survey: DataFrame, id_col: str = "tucaseid") -> DataFra
     )
 
 
+def survey_quality_audit(survey: DataFrame, id_col: str = "tucaseid") -> DataFrame:
+    """Per respondent id: rows, distinct versions, whether any field is null and whether every
+    diary has all activity values summing to exactly 1,440 minutes."""
+    return audit_versions(survey_versions(survey, id_col), id_col)
+
+
 def passes_audit() -> F.Column:
     """The audit verdict: one version, no null field and a full day of minutes."""
     return (F.col("n_versions") == 1) & ~F.col("has_null") & F.col("minutes_ok")

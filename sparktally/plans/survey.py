@@ -68,15 +68,29 @@ def activity_column_means(spark: SparkSession, folder: str) -> DataFrame:
 
 def survey_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Audit the survey; rows of failing ids go to a quarantine table, passing ids to a clean
-    table with their single version."""
-    survey = responses(spark, folder)
-    out = run_dir(spark, "survey_quality_audit")
-    ops.survey_quality_audit(survey).write.parquet(f"{out}/audit")
+    table with their single version.
+    """
+    return audit_survey(responses(spark, folder), run_dir(spark, "survey_quality_audit"))
+
+
+def audit_survey(survey: DataFrame, out: str) -> DataFrame:
+    """Write ``out``/versions, ``out``/audit, ``out``/quarantine and ``out``/clean for
+    ``survey`` and return the audit table.
+
+    The distinct rows are grouped once and written, so the audit and the clean table read them
+    back instead of grouping the wide rows again.  Both joins below are semi-joins on the id:
+    Spark broadcasts the id side only when its measured size is under the broadcast threshold
+    and otherwise shuffles both sides by id.
+    """
+    spark = survey.sparkSession
+    ops.survey_versions(survey).write.parquet(f"{out}/versions")
+    versions = spark.read.parquet(f"{out}/versions")
+    ops.audit_versions(versions).write.parquet(f"{out}/audit")
     audit = spark.read.parquet(f"{out}/audit")
-    verdict = audit.select("tucaseid", ops.passes_audit().alias("__pass"))
-    marked = survey.join(verdict, "tucaseid")
-    marked.where(~F.col("__pass")).drop("__pass").write.parquet(f"{out}/quarantine")
-    marked.where(F.col("__pass")).drop("__pass").dropDuplicates(["tucaseid"]).write.parquet(
+    failing = audit.where(~ops.passes_audit()).select("tucaseid")
+    passing = audit.where(ops.passes_audit()).select("tucaseid")
+    survey.join(failing, "tucaseid", "left_semi").write.parquet(f"{out}/quarantine")
+    ops.unpack_row(versions.join(passing, "tucaseid", "left_semi"), survey).write.parquet(
         f"{out}/clean"
     )
     return audit

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from sparktally.functions.survey import quoted, sql_string
+
 
 def wide_schema(columns: list[str]) -> StructType:
     """First column string, the rest double; all nullable, since empty fields read as null."""
@@ -54,10 +55,13 @@ def cast_fields(raw: DataFrame) -> DataFrame:
     A value that is not a number raises an error naming the column; null stays null.
     """
     first, rest = raw.columns[0], raw.columns[1:]
-    typed = [F.col(first).cast("string").alias(first)]
+    typed = [f"CAST({quoted(first)} AS STRING) AS {quoted(first)}"]
     for c in rest:
-        v = F.col(c).try_cast("double")
-        bad = F.col(c).isNotNull() & v.isNull()
-        msg = F.concat(F.lit(f"not a number in column {c}: "), F.col(c))
-        typed.append(F.when(bad, F.raise_error(msg)).otherwise(v).cast("double").alias(c))
-    return raw.select(*typed)
+        col, value = quoted(c), f"try_cast({quoted(c)} AS DOUBLE)"
+        message = sql_string(f"not a number in column {c}: ")
+        typed.append(
+            f"CASE WHEN {col} IS NOT NULL AND {value} IS NULL"
+            f" THEN CAST(raise_error(concat({message}, {col})) AS DOUBLE)"
+            f" ELSE {value} END AS {col}"
+        )
+    return raw.selectExpr(*typed)

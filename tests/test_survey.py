@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sparktally.functions.survey import (
     activity_class,
     age_band,
+    any_null,
     balanced_sum,
     classify,
     working_status,
@@ -87,6 +88,15 @@ def test_typed_summary_rejects(spark):
         ops.typed_summary(s.withColumn("work", F.col("work").cast("string")))
 
 
+def test_any_null_over_odd_names(spark):
+    df = spark.createDataFrame(
+        [(1.0, 2.0, 3.0), (1.0, None, 3.0), (None, None, None)], "a double, `b c` double, `d``e` double"
+    )
+    got = [r.n for r in df.select(any_null(df.columns).alias("n")).collect()]
+    assert got == [False, True, True]
+    assert df.select(any_null([]).alias("n")).first().n is False
+
+
 def test_balanced_sum_is_shallow(spark):
     cols = [f"c{i}" for i in range(3000)]
     df = spark.createDataFrame([tuple(float(i) for i in range(3000))], ", ".join(f"{c} double" for c in cols))
@@ -153,3 +163,53 @@ def test_medians_within_rank_bounds(spark, sf001):
             n, tol = len(vals), max(1, 0.01 * len(vals))
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and any(abs(r - n / 2) <= tol for r in range(ranks[0], ranks[-1] + 1))
+
+
+def test_audit_splits_quarantine_and_clean(spark, scratch):
+    cols = "tucaseid string, teage double, t010101 double, t050101 double"
+    rows = [
+        ("a", 30.0, 1000.0, 440.0),  # passes
+        ("b", 40.0, 1000.0, 440.0),  # two identical copies: one version, passes
+        ("b", 40.0, 1000.0, 440.0),
+        ("c", 50.0, 1000.0, 440.0),  # two versions
+        ("c", 51.0, 1000.0, 440.0),
+        ("d", None, 1000.0, 440.0),  # null outside the diary
+        ("e", 20.0, None, 1440.0),  # null inside the diary
+        ("f", 20.0, 1000.0, 400.0),  # 1,400 minutes
+        ("g", -0.0, 1000.0, 440.0),  # -0.0 and 0.0 are the same value
+        ("g", 0.0, 1000.0, 440.0),
+    ]
+    survey = spark.createDataFrame(rows, cols)
+    audit = {r.tucaseid: tuple(r)[1:] for r in plans.audit_survey(survey, scratch).collect()}
+    assert audit == {
+        "a": (1, 1, False, True),
+        "b": (2, 1, False, True),
+        "c": (2, 2, False, True),
+        "d": (1, 1, True, True),
+        "e": (1, 1, True, False),
+        "f": (1, 1, False, False),
+        "g": (2, 1, False, True),
+    }
+    clean = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/clean").collect())
+    assert clean == [
+        ("a", 30.0, 1000.0, 440.0),
+        ("b", 40.0, 1000.0, 440.0),
+        ("g", 0.0, 1000.0, 440.0),
+    ]
+    quarantine = spark.read.parquet(f"{scratch}/quarantine")
+    assert quarantine.columns == survey.columns
+
+    def key(row):
+        return tuple((v is None, v or 0) for v in row)
+
+    expected = sorted((r for r in rows if r[0] in "cdef"), key=key)
+    assert sorted((tuple(r) for r in quarantine.collect()), key=key) == expected
+
+
+def test_audit_struct_rows_keep_types(spark):
+    survey = spark.createDataFrame(
+        [("a", 1, 1440.0), ("a", 2, 1440.0), ("b", 3, 1440.0)],
+        "tucaseid string, tesex int, t010101 double",
+    )
+    got = {r.tucaseid: (r.n_rows, r.n_versions) for r in ops.survey_quality_audit(survey).collect()}
+    assert got == {"a": (2, 2), "b": (1, 1)}
