@@ -130,20 +130,24 @@ def activity_column_means(survey: DataFrame) -> DataFrame:
     """Per activity column: its class, mean minutes among eligible rows and how many spent
     time on it.
 
-    Eligible rows are unpivoted to (column, minutes) pairs inside the scan stage and averaged
-    per column with partial aggregation, so the shuffle carries one row per column and input
-    partition.
+    Each eligible row's activity values are exploded with their position from one array (a
+    single generator, where an unpivot of hundreds of columns would compile one projection per
+    column), averaged per position with partial aggregation, so the shuffle carries one row per
+    column and input partition, and joined to the small table naming each position.
     """
     cols = activity_columns(survey.columns)
     spark = survey.sparkSession
-    classes = spark.createDataFrame([(c, activity_class(c)) for c in cols],
-                                    "column_name string, class string")
-    long = labor_force_filter(survey).select(*cols).unpivot([], cols, "column_name", "minutes")
-    stats = long.groupBy("column_name").agg(
+    classes = spark.createDataFrame(
+        [(i, c, activity_class(c)) for i, c in enumerate(cols)],
+        "pos int, column_name string, class string",
+    )
+    values = "array(" + ", ".join(quoted(c) for c in cols) + ")"
+    long = labor_force_filter(survey).selectExpr(f"posexplode({values}) AS (pos, minutes)")
+    stats = long.groupBy("pos").agg(
         F.avg("minutes").alias("mean_minutes"),
         F.count_if(F.col("minutes") > 0).cast("long").alias("n_positive"),
     )
-    out = classes.join(stats, "column_name", "left")
+    out = classes.join(stats, "pos", "left")
     return out.select(
         "column_name", "class", "mean_minutes",
         F.coalesce(F.col("n_positive"), F.lit(0).cast("long")).alias("n_positive"),
