@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sparktally.functions.sqltext import quoted
+
 ACTIVITY_COLUMN = re.compile(r"^t\d{6}$")
 
 # Activity classes by code prefix, tried in this order; the first matching prefix wins.
@@ -47,16 +49,6 @@ def classify(columns: Sequence[str]) -> dict[str, list[str]]:
     return out
 
 
-def quoted(name: str) -> str:
-    """``name`` as a SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def sql_string(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _balanced(terms: list[str], op: str) -> str:
     """SQL text joining ``terms`` with ``op`` as a balanced, fully parenthesised tree."""
     while len(terms) > 1:

@@ -13,6 +13,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparktally.functions.sqltext import sql_string
+
 KeyPredicate = Callable[[Column], Column]
 
 # The inclusive window of keys that enumerating a predicate-defined set looks at.
@@ -123,6 +125,7 @@ def set_overlap_matrix(members: DataFrame, names: Sequence[str],
 
     Each key gets a bit mask of the named sets holding it; masks are counted, and every pair's
     figures are sums over that table of at most 2^len(names) rows.  No key pairs are formed.
+    The per-pair sums are written as SQL text, one parse for all of them.
     """
     names = sorted(set(names))
     if len(names) > 62:
@@ -138,29 +141,26 @@ def set_overlap_matrix(members: DataFrame, names: Sequence[str],
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
-    def holds(i: int) -> Column:
-        return F.col("mask").bitwiseAND(F.lit(1 << i)) != 0
-
-    sizes = [F.sum(F.when(holds(i), F.col("n")).otherwise(0)).alias(f"s{i}") for i in range(len(names))]
     pairs = list(combinations(range(len(names)), 2))
+    if not pairs:
+        return members.sparkSession.createDataFrame(
+            [], "set_a string, set_b string, n_a bigint, n_b bigint, n_both bigint, n_either bigint"
+        )
+
+    def holds(i: int) -> str:
+        return f"(mask & {1 << i}) != 0"
+
+    sizes = [f"sum(CASE WHEN {holds(i)} THEN n ELSE 0 END) AS s{i}" for i in range(len(names))]
     both = [
-        F.sum(F.when(holds(i) & holds(j), F.col("n")).otherwise(0)).alias(f"b{i}_{j}")
+        f"sum(CASE WHEN {holds(i)} AND {holds(j)} THEN n ELSE 0 END) AS b{i}_{j}"
         for i, j in pairs
     ]
-    totals = masks.agg(*sizes, *both)
-    rows = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(names[i]).alias("set_a"),
-                    F.lit(names[j]).alias("set_b"),
-                    F.coalesce(F.col(f"s{i}"), F.lit(0)).cast("long").alias("n_a"),
-                    F.coalesce(F.col(f"s{j}"), F.lit(0)).cast("long").alias("n_b"),
-                    F.coalesce(F.col(f"b{i}_{j}"), F.lit(0)).cast("long").alias("n_both"),
-                )
-                for i, j in pairs
-            ]
-        )
+    totals = masks.selectExpr(*sizes, *both)
+    rows = ", ".join(
+        f"struct({sql_string(names[i])} AS set_a, {sql_string(names[j])} AS set_b,"
+        f" CAST(coalesce(s{i}, 0) AS BIGINT) AS n_a, CAST(coalesce(s{j}, 0) AS BIGINT) AS n_b,"
+        f" CAST(coalesce(b{i}_{j}, 0) AS BIGINT) AS n_both)"
+        for i, j in pairs
     )
-    out = totals.select(rows.alias("r")).select("r.*")
+    out = totals.selectExpr(f"inline(array({rows}))")
     return out.withColumn("n_either", F.col("n_a") + F.col("n_b") - F.col("n_both"))

@@ -19,10 +19,10 @@ from sparktally.functions.survey import (
     classify,
     hours,
     in_labor_force,
-    quoted,
     sex_label,
     working_status,
 )
+from sparktally.functions.sqltext import quoted
 
 KEYS = ["working", "sex", "age"]
 MEASURES = ["primaryNeeds", "work", "other"]

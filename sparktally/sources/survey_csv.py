@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from sparktally.functions.survey import quoted, sql_string
+from sparktally.functions.sqltext import quoted, sql_string
 
 
 def wide_schema(columns: list[str]) -> StructType:
