@@ -10,7 +10,7 @@ from sparktally.functions.posts import display_line
 from sparktally.operators import posts as post_ops
 from sparktally.operators.ordering import number_rows
 from sparktally.session import read_table, run_dir
-from sparktally.sources.feeds import feed_posts, json_objects_to_maps
+from sparktally.sources.feeds import json_objects_to_maps, stage_feed_posts
 from sparktally.sources.terms import load_terms
 
 KEYWORD_LISTS = ("google", "apple")
@@ -33,15 +33,19 @@ def _quarantine(parsed, out: str) -> None:
 
 def read_json_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Posts of the ``data`` pages (score field ``retweets``); bad input is quarantined."""
-    parsed = feed_posts(pages(spark, folder).where(F.col("format") == "data"), "retweets")
-    _quarantine(parsed, run_dir(spark, "read_json_feed"))
+    out = run_dir(spark, "read_json_feed")
+    data_pages = pages(spark, folder).where(F.col("format") == "data")
+    parsed = stage_feed_posts(data_pages, f"{out}/staging", "retweets")
+    _quarantine(parsed, out)
     return parsed.posts.select(*POST_OUT)
 
 
 def read_api_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Posts of the ``api`` pages (score field ``retweet_count``); bad input is quarantined."""
-    parsed = feed_posts(pages(spark, folder).where(F.col("format") == "api"), "retweet_count")
-    _quarantine(parsed, run_dir(spark, "read_api_feed"))
+    out = run_dir(spark, "read_api_feed")
+    api_pages = pages(spark, folder).where(F.col("format") == "api")
+    parsed = stage_feed_posts(api_pages, f"{out}/staging", "retweet_count")
+    _quarantine(parsed, out)
     return parsed.posts.select(*POST_OUT)
 
 
@@ -52,7 +56,8 @@ def json_to_map(spark: SparkSession, folder: str) -> DataFrame:
 def trending_feed_posts(feed_pages: DataFrame, keywords: list[str], out: str) -> DataFrame:
     """The trending job on data pages: parse, deduplicate each site, merge in site order, keep
     keyword posts, number them by score and write their display lines in that order."""
-    parsed = feed_posts(feed_pages.where(F.col("format") == "data"), "retweets")
+    data_pages = feed_pages.where(F.col("format") == "data")
+    parsed = stage_feed_posts(data_pages, f"{out}/staging", "retweets")
     _quarantine(parsed, out)
     per_site = post_ops.dedupe(parsed.posts, ("site", "text"), feed_arrival())
     merged = post_ops.merge_feeds(per_site, [F.col("site").asc()], feed_arrival())
@@ -102,7 +107,7 @@ def ingest_feed_pages(feed_pages: DataFrame, store: str) -> DataFrame:
     so ingesting the same pages again, or re-running after a failure, changes nothing.
     """
     spark = feed_pages.sparkSession
-    parsed = feed_posts(feed_pages)
+    parsed = stage_feed_posts(feed_pages, run_dir(spark, "feed_ingest_staging"))
     bad_pages_old = _read_or_empty(spark, f"{store}/quarantine_pages",
                                    "page_id bigint, site string, format string, reason string")
     parsed.bad_pages.join(bad_pages_old.select("page_id"), "page_id", "left_anti").write.mode(

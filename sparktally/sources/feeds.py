@@ -84,14 +84,9 @@ def _score(value: Column) -> tuple[Column, Column]:
     return score, F.coalesce(score.isNotNull(), F.lit(False))
 
 
-def feed_posts(pages: DataFrame, score_field: str | None = None) -> FeedParse:
-    """Posts of feed pages, labelled with the page's site as ``author``.
-
-    ``score_field`` names the score field of every page; by default each page's ``format``
-    chooses it (``retweets`` for ``data``, ``retweet_count`` for ``api``).  The JSON ``user``
-    field is ignored.
-    """
-    elements, bad_pages = feed_elements(pages)
+def _checked_elements(elements: DataFrame, score_field: str | None) -> DataFrame:
+    """Every element with its text, score and the outcome of each check (``__obj``,
+    ``__text``, ``__score``); the raw element is kept only where a check fails."""
     v = F.try_parse_json(F.col("element"))
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     text_v = F.variant_get(v, "$.text", "variant")
@@ -109,11 +104,18 @@ def feed_posts(pages: DataFrame, score_field: str | None = None) -> FeedParse:
         F.try_variant_get(v, "$.text", "string").alias("text"),
         score.alias("score"),
     )
-    good = F.col("__obj") & F.col("__text") & F.col("__score")
-    posts = checked.where(good).select(
+    return checked.withColumn("element", F.when(~_passes(), F.col("element")))
+
+
+def _passes() -> Column:
+    return F.col("__obj") & F.col("__text") & F.col("__score")
+
+
+def _split(checked: DataFrame, bad_pages: DataFrame) -> FeedParse:
+    posts = checked.where(_passes()).select(
         "page_id", "pos", F.col("site").alias("author"), "text", "score", "site", "fetched_at",
     )
-    bad_posts = checked.where(~good).select(
+    bad_posts = checked.where(~_passes()).select(
         "page_id", "pos", "site", "element",
         F.when(~F.col("__obj"), F.lit("not an object"))
         .when(~F.col("__text"), F.lit("text missing or not a string"))
@@ -123,6 +125,31 @@ def feed_posts(pages: DataFrame, score_field: str | None = None) -> FeedParse:
     return FeedParse(posts, bad_pages, bad_posts)
 
 
+def feed_posts(pages: DataFrame, score_field: str | None = None) -> FeedParse:
+    """Posts of feed pages, labelled with the page's site as ``author``.
+
+    ``score_field`` names the score field of every page; by default each page's ``format``
+    chooses it (``retweets`` for ``data``, ``retweet_count`` for ``api``).  The JSON ``user``
+    field is ignored.  The three results are lazy and each parses the pages again; a job that
+    uses more than one of them should call :func:`stage_feed_posts`.
+    """
+    elements, bad_pages = feed_elements(pages)
+    return _split(_checked_elements(elements, score_field), bad_pages)
+
+
+def stage_feed_posts(pages: DataFrame, staging: str, score_field: str | None = None) -> FeedParse:
+    """As :func:`feed_posts`, but the checked elements and the bad pages are written once under
+    ``staging`` and all three results read them back: the JSON of each page is parsed in one
+    pass, and a lost executor recomputes from the written copy rather than from the pages."""
+    elements, bad_pages = feed_elements(pages)
+    _checked_elements(elements, score_field).write.parquet(f"{staging}/elements")
+    bad_pages.write.parquet(f"{staging}/bad_pages")
+    spark = pages.sparkSession
+    return _split(
+        spark.read.parquet(f"{staging}/elements"), spark.read.parquet(f"{staging}/bad_pages")
+    )
+
+
 def json_objects_to_maps(pages: DataFrame) -> DataFrame:
     """Each object element of every good page as a map of its top-level fields.
 

@@ -10,7 +10,7 @@ import re
 import pytest
 
 from sparktally.plans import feeds as plans
-from sparktally.sources.feeds import feed_posts, json_objects_to_maps
+from sparktally.sources.feeds import feed_posts, json_objects_to_maps, stage_feed_posts
 
 NUMBER = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
 PAGE_SCHEMA = "page_id long, site string, page_no int, format string, fetched_at timestamp, payload string"
@@ -101,6 +101,14 @@ def test_dirty_pages(spark):
     assert json.loads(maps[(9, 9)]["tags"]) == [1, 2]
 
 
+def test_staged_parse_matches_lazy_parse(spark, scratch):
+    df = dirty_pages(spark)
+    lazy, staged = feed_posts(df), stage_feed_posts(df, f"{scratch}/staging")
+    for part in ("posts", "bad_pages", "bad_posts"):
+        want = sorted(map(tuple, getattr(lazy, part).collect()), key=repr)
+        assert sorted(map(tuple, getattr(staged, part).collect()), key=repr) == want
+
+
 @pytest.mark.parametrize("fmt,query", [("data", "read_json_feed"), ("api", "read_api_feed")])
 def test_readers_match_brute_force(spark, sf001, fmt, query):
     rows = [r for r in plans.pages(spark, sf001).collect() if r.format == fmt]
