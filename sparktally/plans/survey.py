@@ -10,6 +10,10 @@ from sparktally.session import read_table, run_dir
 from sparktally.functions.survey import age_band, sex_label, working_status
 
 
+# Failing respondent ids broadcast to the quarantine join at most; about 30 MB of ids.
+BROADCAST_IDS = 1_000_000
+
+
 def responses(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "survey_responses")
 
@@ -78,9 +82,10 @@ def audit_survey(survey: DataFrame, out: str) -> DataFrame:
     ``survey`` and return the audit table.
 
     The distinct rows are grouped once and written, so the audit and the clean table read them
-    back instead of grouping the wide rows again.  Both joins below are semi-joins on the id:
-    Spark broadcasts the id side only when its measured size is under the broadcast threshold
-    and otherwise shuffles both sides by id.
+    back instead of grouping the wide rows again.  The quarantine is a semi-join of the survey
+    with the failing ids: when at most ``BROADCAST_IDS`` ids fail (counted first, on the narrow
+    audit table) they are broadcast and the wide survey rows are not shuffled at all; beyond
+    that both sides are shuffled by id.
     """
     spark = survey.sparkSession
     ops.survey_versions(survey).write.parquet(f"{out}/versions")
@@ -89,6 +94,8 @@ def audit_survey(survey: DataFrame, out: str) -> DataFrame:
     audit = spark.read.parquet(f"{out}/audit")
     failing = audit.where(~ops.passes_audit()).select("tucaseid")
     passing = audit.where(ops.passes_audit()).select("tucaseid")
+    if failing.count() <= BROADCAST_IDS:
+        failing = F.broadcast(failing)
     survey.join(failing, "tucaseid", "left_semi").write.parquet(f"{out}/quarantine")
     ops.unpack_row(versions.join(passing, "tucaseid", "left_semi"), survey).write.parquet(
         f"{out}/clean"

@@ -165,7 +165,9 @@ def test_medians_within_rank_bounds(spark, sf001):
             assert ranks and any(abs(r - n / 2) <= tol for r in range(ranks[0], ranks[-1] + 1))
 
 
-def test_audit_splits_quarantine_and_clean(spark, scratch):
+@pytest.mark.parametrize("broadcast_ids", [0, 1_000_000])
+def test_audit_splits_quarantine_and_clean(spark, scratch, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(plans, "BROADCAST_IDS", broadcast_ids)
     cols = "tucaseid string, teage double, t010101 double, t050101 double"
     rows = [
         ("a", 30.0, 1000.0, 440.0),  # passes
