@@ -96,14 +96,24 @@ def remove_texts(posts: DataFrame, removals: DataFrame) -> DataFrame:
     return posts.join(removals.select("text").distinct(), "text", "left_anti")
 
 
-def apply_takedowns(rows: DataFrame, takedowns: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split rows into (kept, removed); removed rows carry the matching ``takedown_ids``."""
-    requests = takedowns.groupBy("text").agg(
-        F.sort_array(F.collect_set("takedown_id")).alias("takedown_ids")
-    )
-    kept = rows.join(requests.select("text"), "text", "left_anti").select(*rows.columns)
-    removed = rows.join(requests, "text", "inner").select(*rows.columns, "takedown_ids")
-    return kept, removed
+def apply_takedowns(
+    rows: DataFrame, takedowns: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Split rows into (kept, removed, matched).
+
+    ``removed`` holds the rows whose text some takedown names, unchanged; ``matched`` holds the
+    takedown requests (``takedown_id``, ``text``) that removed at least one row, joinable to
+    ``removed`` on text.  The ids stay in their own table rather than as an array on every
+    removed row: a text carried by many rows and named by many takedowns would otherwise repeat
+    every id on every row, a record growing with the product of the two.  Null text is never
+    removed.
+    """
+    named = takedowns.where(F.col("text").isNotNull()).select("text").distinct()
+    kept = rows.join(named, "text", "left_anti").select(*rows.columns)
+    removed = rows.join(named, "text", "left_semi").select(*rows.columns)
+    hit = rows.where(F.col("text").isNotNull()).select("text").distinct()
+    matched = takedowns.join(hit, "text", "left_semi").select("takedown_id", "text")
+    return kept, removed, matched
 
 
 def top_post(posts: DataFrame) -> DataFrame:

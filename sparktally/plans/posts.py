@@ -111,12 +111,14 @@ def merge_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_takedowns(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the cleaned log and the removed rows (with their takedown ids) as tables."""
+    """Write the cleaned log, the removed rows and the takedown requests that removed them
+    (joinable on text) as tables; returns the cleaned log."""
     requests = read_table(spark, folder, "takedowns")
-    kept, removed = ops.apply_takedowns(tweets(spark, folder), requests)
+    kept, removed, matched = ops.apply_takedowns(tweets(spark, folder), requests)
     out = run_dir(spark, "apply_takedowns")
     kept.write.parquet(f"{out}/cleaned")
     removed.write.parquet(f"{out}/removed")
+    matched.write.parquet(f"{out}/removed_by")
     return spark.read.parquet(f"{out}/cleaned")
 
 

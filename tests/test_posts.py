@@ -185,3 +185,19 @@ def test_site_positions_spread_a_hot_site(spark):
     assert sorted(((r.site, r.position, r.tweet_id, r.text) for r in got), key=str) == sorted(
         expected, key=str
     )
+
+
+def test_takedowns_split_rows_and_record_requests(spark):
+    rows = spark.createDataFrame(
+        [(1, "a"), (2, "a"), (3, "b"), (4, None), (5, "c"), (6, "A")],
+        "tweet_id bigint, text string",
+    )
+    takedowns = spark.createDataFrame(
+        [(10, "a"), (11, "a"), (12, "c"), (13, "zzz"), (14, None), (15, "a")],
+        "takedown_id bigint, text string",
+    )
+    kept, removed, matched = ops.apply_takedowns(rows, takedowns)
+    assert sorted(r.tweet_id for r in kept.collect()) == [3, 4, 6]
+    assert sorted(tuple(r) for r in removed.collect()) == [(1, "a"), (2, "a"), (5, "c")]
+    assert removed.columns == rows.columns
+    assert sorted(tuple(r) for r in matched.collect()) == [(10, "a"), (11, "a"), (12, "c"), (15, "a")]
