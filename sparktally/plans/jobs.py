@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktally.operators import corpus, survey
-from sparktally.sources.articles import read_articles
+from sparktally.sources.articles import read_article_lines, stage_parse
 from sparktally.sources.survey_csv import stage_wide_csv
 from sparktally.sources.terms import load_terms
 
@@ -31,9 +31,10 @@ def term_ranking_job(
 ) -> DataFrame:
     """Rank the terms of ``list_name`` over the line-per-article file at ``dump_path``.
 
-    The parsed articles are written once to ``out``/articles, so the three rankings read
-    Parquet (only the text column) instead of re-parsing the dump, and a lost executor
-    recomputes from that copy.  Malformed lines go to ``out``/quarantine with their text.  The
+    The dump is scanned once: every line is written to ``out``/parsed, articles under
+    ``kind=article`` and malformed lines with their reason under ``kind=reject``, so the three
+    rankings read Parquet (only the text column) instead of re-parsing the dump, and a lost
+    executor recomputes from that copy.  The
     inverted index is written to ``out``/index as flat ``(term, line_no, title)`` postings
     partitioned by term, so no posting list has to fit in one row.  The ranking is computed
     three ways (per-term counts with zeros, from the stored index, and in one pass); their
@@ -43,12 +44,10 @@ def term_ranking_job(
     vocabulary.
     """
     terms = load_terms(term_lists, list_name)
-    parsed = read_articles(spark, dump_path)
-    parsed.rows.withColumn("line_no", F.monotonically_increasing_id()).write.parquet(
-        f"{out}/articles"
+    lines = read_article_lines(spark, dump_path).withColumn(
+        "line_no", F.monotonically_increasing_id()
     )
-    articles = spark.read.parquet(f"{out}/articles")
-    parsed.rejects.write.parquet(f"{out}/quarantine")
+    articles = stage_parse(lines, f"{out}/parsed").rows
     corpus.term_doc_pairs(articles, terms).write.partitionBy("term").parquet(f"{out}/index")
     index = spark.read.parquet(f"{out}/index")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktally.functions.text import (
@@ -45,16 +45,52 @@ def parse_articles(
         article_text(line_col, trailer).alias("text"),
     )
     rejects = lines.where(~F.coalesce(ok, F.lit(False))).select(
-        *keep_cols,
-        F.col(line_col).alias("line"),
-        F.when(F.col(line_col).isNull(), F.lit("null line"))
-        .when(F.instr(F.col(line_col), "</title><text>") == 0, F.lit("no separator"))
-        .otherwise(F.lit("framing too short"))
-        .alias("reason"),
+        *keep_cols, F.col(line_col).alias("line"), _reject_reason(line_col).alias("reason")
     )
     return Parsed(rows, rejects)
 
 
+def _reject_reason(line_col: str) -> Column:
+    line = F.col(line_col)
+    return (
+        F.when(line.isNull(), F.lit("null line"))
+        .when(F.instr(line, "</title><text>") == 0, F.lit("no separator"))
+        .otherwise(F.lit("framing too short"))
+    )
+
+
+def stage_parse(
+    lines: DataFrame,
+    out: str,
+    line_col: str = "line",
+    keep: tuple[str, ...] = ("line_no",),
+    header: int = HEADER_WIDTH,
+    trailer: int = TRAILER_WIDTH,
+) -> Parsed:
+    """As :func:`parse_articles`, in one pass over ``lines``.
+
+    Every line is written once under ``out``, partitioned by ``kind`` (``article`` or
+    ``reject``); articles keep only their title and text, rejects only their line and reason.
+    Both results read their own partition back, so the dump is scanned once however many
+    times the articles are used, and a lost executor recomputes from the written copy.
+    """
+    ok = F.coalesce(is_article_line(line_col, header, trailer), F.lit(False))
+    staged = lines.select(
+        *[F.col(c) for c in keep],
+        F.when(ok, article_title(line_col, header)).alias("title"),
+        F.when(ok, article_text(line_col, trailer)).alias("text"),
+        F.when(~ok, F.col(line_col)).alias("line"),
+        F.when(~ok, _reject_reason(line_col)).alias("reason"),
+        F.when(ok, F.lit("article")).otherwise(F.lit("reject")).alias("kind"),
+    )
+    staged.write.partitionBy("kind").parquet(out)
+    back = lines.sparkSession.read.schema(staged.schema).parquet(out)
+    return Parsed(
+        back.where(F.col("kind") == "article").select(*keep, "title", "text"),
+        back.where(F.col("kind") == "reject").select(*keep, "line", "reason"),
+    )
+
+
 def read_article_lines(spark: SparkSession, path: str) -> DataFrame:
     """Scan a text file of dump lines, one article per line, into a ``line`` column.
 
