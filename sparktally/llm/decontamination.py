@@ -18,7 +18,7 @@ WINDOW, STRIDE = 16, 8
 #: Slots that words are hashed to for weights; rare words may share one.
 SLOTS = 1 << 16
 #: Dimensions of the latent space.
-RANK = 128
+RANK = 256
 #: Cosine between a passage and a benchmark passage from which their words are compared.
 MIN_COSINE = 0.35
 #: Part of an item's words, and of its answer's, that a document holds in the same order.
@@ -127,21 +127,26 @@ class BenchmarkIndex:
         norm = whole[ends] - whole[starts]
         # No cosine is higher than the part that the benchmark's words have in a passage.
         near = np.flatnonzero(shared[ends] - shared[starts] >= MIN_COSINE**2 * norm)
-        best: dict[int, tuple[float, float]] = {}
-        for i in near:
-            own = at[starts[i] : ends[i]]
-            own = own[self.column[own] >= 0]
-            latent = self.weights[own] @ self.basis[self.column[own]]
-            cosines = self.vectors @ latent / max(norm[i], 1e-9) ** 0.5
-            for j in np.flatnonzero(cosines >= MIN_COSINE):
-                item_id, item, answer = self.items[self.owner[j]]
-                if best.get(item_id, (0, 0))[1] == 1.0:
-                    continue
-                around = [w.strip(_SIGNS) for w in words[max(0, starts[i] - len(item)) : ends[i] + len(item)]]
-                overlap = common_subsequence(item, around) / len(item)
-                if overlap >= MIN_OVERLAP and common_subsequence(answer, around) >= MIN_ANSWER * len(answer):
-                    best[item_id] = max(best.get(item_id, (0, 0)), (float(cosines[j]), overlap), key=lambda x: x[::-1])
-        return best
+        if not len(near):
+            return {}
+        latent = np.array([self._latent(at[starts[i] : ends[i]]) for i in near])
+        cosines = latent @ self.vectors.T / np.maximum(norm[near], 1e-9)[:, None] ** 0.5
+        windows, passages = np.nonzero(cosines >= MIN_COSINE)
+        found: dict[int, tuple[float, float]] = {}
+        for k in np.argsort(-cosines[windows, passages], kind="stable"):
+            item_id, item, answer = self.items[self.owner[passages[k]]]
+            if item_id in found:
+                continue
+            i = near[windows[k]]
+            around = [w.strip(_SIGNS) for w in words[max(0, starts[i] - len(item)) : ends[i] + len(item)]]
+            overlap = common_subsequence(item, around) / len(item)
+            if overlap >= MIN_OVERLAP and common_subsequence(answer, around) >= MIN_ANSWER * len(answer):
+                found[item_id] = (float(cosines[windows[k], passages[k]]), overlap)
+        return found
+
+    def _latent(self, slots: np.ndarray) -> np.ndarray:
+        slots = slots[self.column[slots] >= 0]
+        return self.weights[slots] @ self.basis[self.column[slots]]
 
 
 def _index(benchmark: DataFrame, weights: np.ndarray) -> BenchmarkIndex | None:

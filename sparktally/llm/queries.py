@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktally.llm import bpe, chat, exact_dedup, licenses, line_dedup, quality, toxicity
+from sparktally.llm import (
+    bpe,
+    chat,
+    decontamination,
+    exact_dedup,
+    language_model,
+    licenses,
+    line_dedup,
+    ngram_join,
+    quality,
+    toxicity,
+)
 from sparktally.llm.common import id_bucket
 from sparktally.session import read_table
 
@@ -66,6 +77,18 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     return line_dedup.dedup_lines(docs).select("doc_id", "n_lines_removed", "text")
 
 
-def linked_documents(spark, folder): raise NotImplementedError
-def benchmark_leaks(spark, folder): raise NotImplementedError
-def language_model_scores(spark, folder): raise NotImplementedError
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with the first one it is linked with: nine tenths of their word triples agree."""
+    return ngram_join.near_duplicates(read_table(spark, folder, "documents"), ngram_join.Similarity(3, 90))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that documents hold, word for word or reworded."""
+    return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of all documents under models of four fifths of them."""
+    docs = read_table(spark, folder, "documents").withColumn("learned", id_bucket("doc_id", 5) != 1)
+    scores = language_model.score_texts(docs).withColumn("held_out", ~F.col("learned"))
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
