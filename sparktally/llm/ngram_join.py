@@ -18,6 +18,8 @@ from sparktally.llm.common import PerWord, components, lower_words, staged
 MAX_RANKED = 1 << 20
 #: N-grams that a task gathers before it counts them.
 _GATHERED = 4_000_000
+#: Bits of the table that tells which texts a later step may need.
+WANTED_SLOTS = 1 << 22
 #: Words of 64 bits in the sketch of a set.
 SKETCH_WORDS = 8
 _SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
@@ -48,8 +50,8 @@ class Similarity:
         )
 
 
-def shingles(text: str | None, size: int, hashes: PerWord) -> np.ndarray:
-    """The sorted 64-bit hashes of the distinct ``size``-grams of ``text``.
+def _ngrams(text: str | None, size: int, hashes: PerWord) -> np.ndarray:
+    """The 64-bit hashes of the ``size``-grams of ``text`` in order.
 
     A text of fewer words has one, its whole sequence; one without words has none.
     """
@@ -62,7 +64,12 @@ def shingles(text: str | None, size: int, hashes: PerWord) -> np.ndarray:
     for i in range(size):
         mixed = (mixed ^ each[i : len(each) - size + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(32)
-    return np.unique(mixed)
+    return mixed
+
+
+def shingles(text: str | None, size: int, hashes: PerWord) -> np.ndarray:
+    """The sorted hashes of the distinct ``size``-grams of ``text``."""
+    return np.unique(_ngrams(text, size, hashes))
 
 
 def _word_hashes() -> PerWord:
@@ -70,7 +77,7 @@ def _word_hashes() -> PerWord:
 
 
 def _common_ngrams(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams that most texts hold, sorted, and in how many texts each was counted.
+    """The commonest n-grams, sorted, and how often each was counted.
 
     Tasks leave out n-grams that they meet once among a few million.  The counts only order the
     n-grams, so a count that is off costs time, never a link.
@@ -85,7 +92,7 @@ def _common_ngrams(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
 
         for batch in batches:
             for text in batch["text"]:
-                gathered.append(shingles(text, size, hashes))
+                gathered.append(_ngrams(text, size, hashes))
                 n += len(gathered[-1])
                 if n > _GATHERED:
                     yield repeated()
@@ -145,7 +152,18 @@ def _sets(docs: DataFrame, wanted: DataFrame, by: Similarity) -> DataFrame:
             found = [shingles(text, by.words, hashes).view(np.int64) for text in batch["text"]]
             yield pd.DataFrame({"node": batch["node"], "ngrams": found})
 
-    texts = docs.select(F.xxhash64("text").alias("text_key"), "text").join(wanted, "text_key")
+    # Most texts are not wanted.  A table of at most WANTED_SLOTS bits keeps them out of the join.
+    slot = F.pmod("text_key", F.lit(WANTED_SLOTS))
+    held = np.zeros(WANTED_SLOTS, bool)
+    held[wanted.select(slot.alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
+    held = np.packbits(held)
+
+    @F.pandas_udf("boolean")
+    def maybe_wanted(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy()
+        return pd.Series((held[at >> 3] >> (7 - (at & 7)) & 1).astype(bool))
+
+    texts = docs.select(F.xxhash64("text").alias("text_key"), "text").where(maybe_wanted(slot)).join(wanted, "text_key")
     return texts.select("node", "text").mapInPandas(read, "node long, ngrams array<long>").dropDuplicates(["node"])
 
 
@@ -168,16 +186,18 @@ def near_duplicates(docs: DataFrame, by: Similarity = Similarity()) -> DataFrame
     nodes = sketches.where("n > 0").dropDuplicates(["set_key"]).drop("doc_id")
     nodes = staged(nodes.withColumn("node", F.monotonically_increasing_id()), "ngram-join")
 
-    groups = nodes.select("prefix_key", "prefix").dropDuplicates(["prefix_key"])
-    postings = groups.select("prefix_key", F.explode("prefix").alias("place"))
-    shared = postings.groupBy("place").count().where("count > 1").select("place")
-    meetings = postings.join(shared, "place", "left_semi")
-    several = nodes.groupBy("prefix_key").count().where("count > 1").select("prefix_key", F.xxhash64("prefix_key").alias("place"))
-    attributes = ["node", "n", "rare", *_SKETCH]
-    members = staged(
-        meetings.unionByName(several).join(nodes.select("prefix_key", *attributes), "prefix_key").drop("prefix_key"),
-        "ngram-join",
+    groups = nodes.groupBy("prefix_key").agg(
+        F.min("node").alias("group"), F.count("*").alias("size"), F.first("prefix").alias("prefix")
     )
+    groups = staged(groups, "ngram-join")
+    # Both uses of the postings read the same shuffle.
+    postings = groups.select("group", F.explode("prefix").alias("place")).repartition("place")
+    shared = postings.groupBy("place").agg(F.min("group").alias("least"), F.max("group").alias("most"))
+    meetings = postings.join(shared.where("least < most").select("place"), "place", "left_semi")
+    several = groups.where("size > 1").select("group", F.xxhash64("prefix_key").alias("place"))
+    attributes = ["node", "n", "rare", *_SKETCH]
+    grouped = nodes.join(groups.select("prefix_key", "group"), "prefix_key").select("group", *attributes)
+    members = staged(meetings.unionByName(several).join(grouped, "group").drop("group"), "ngram-join")
     hubs = members.groupBy("place").agg(F.min_by(F.struct(*attributes), F.struct("rare", "node")).alias("hub"))
     hubs = hubs.select("place", "hub.*")
 
