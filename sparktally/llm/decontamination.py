@@ -4,19 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparktally.llm.common import PerWord, lower_words
+from sparktally.llm.common import lower_words
 
 #: Words in a passage of a document, and from the start of one to that of the next.
 WINDOW, STRIDE = 16, 8
-#: Slots that words are hashed to for weights; rare words may share one.
-SLOTS = 1 << 16
 #: Dimensions of the latent space.
 RANK = 256
 #: Cosine between a passage and a benchmark passage from which their words are compared.
@@ -28,56 +26,65 @@ BLOCK_ITEMS = 10_000
 _SIGNS = b".,;:!?\"'()[]"
 
 
-def _slot(word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word.strip(_SIGNS)) % SLOTS
-
-
 def _plain_words(text: str | None) -> list[bytes]:
     return [word for raw in lower_words(text) if (word := raw.strip(_SIGNS))]
 
 
-def word_weights(docs: DataFrame) -> np.ndarray:
-    """The inverse document frequency of each slot over all of ``docs``."""
+def _forms(vocabulary: list[bytes]) -> dict[bytes, int]:
+    """The place of each word of ``vocabulary``, also when a sign follows it."""
+    return {word + end: i for i, word in enumerate(vocabulary) for end in (b"", b".", b",", b";", b":", b"!", b"?")}
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        slots, found = PerWord(_slot), np.zeros(SLOTS + 1, np.int64)
-        for batch in batches:
-            found[SLOTS] += len(batch)
-            for text in batch["text"]:
-                found[list({slots[word] for word in set(lower_words(text))})] += 1
-        held = np.flatnonzero(found)
-        yield pd.DataFrame({"slot": held, "n": found[held]})
 
-    counts = docs.select("text").mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    rows, n = counts.toArrow(), np.zeros(SLOTS + 1)  # SLOTS + 1 rows at most
-    n[rows["slot"].to_numpy()] = rows["n"].to_numpy()
-    return np.log((n[SLOTS] + 1) / (n[:SLOTS] + 1)) + 0.1
+def _places(words: list[bytes], forms: dict[bytes, int]) -> np.ndarray:
+    """The place of each word, that after the last for words that the benchmark lacks."""
+    return np.fromiter(map(forms.get, words, repeat(len(forms) // 7)), np.int64, len(words))
+
 
+def word_weights(docs: DataFrame, vocabulary: list[bytes]) -> np.ndarray:
+    """The inverse document frequency over all of ``docs`` of each word of ``vocabulary``.
 
-def _vectors(slots: list[np.ndarray], weights: np.ndarray, column: np.ndarray) -> np.ndarray:
-    """The TF-IDF vectors of passages over the benchmark's slots, each of length 1."""
-    found = np.zeros((len(slots), column.max() + 1))
-    for row, each in zip(found, slots):
-        np.add.at(row, column[each], weights[each])
+    One more weight, the mean of the others, stands for all words beyond the vocabulary.
+    """
+    forms = _forms(vocabulary)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = np.zeros(len(vocabulary) + 1, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                found[np.unique(_places(lower_words(text), forms))] += 1
+        held = np.flatnonzero(found[:-1])
+        yield pd.DataFrame({"place": held, "n": found[held]})
+
+    counts = docs.select("text").mapInPandas(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
+    rows, n = counts.toArrow(), np.zeros(len(vocabulary))  # a row for each word of the block at most
+    n[rows["place"].to_numpy()] = rows["n"].to_numpy()
+    weights = np.log((docs.count() + 1) / (n + 1)) + 0.1
+    return np.append(weights, weights.mean())
+
+
+def _vectors(places: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
+    """The TF-IDF vectors of passages over the benchmark's words, each of length 1."""
+    found = np.zeros((len(places), len(weights) - 1))
+    for row, each in zip(found, places):
+        np.add.at(row, each, weights[each])
     return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
 
 
-def latent_space(passages: DataFrame, weights: np.ndarray, column: np.ndarray, rounds: int = 3) -> np.ndarray:
+def latent_space(passages: DataFrame, weights: np.ndarray, rounds: int = 3) -> np.ndarray:
     """The leading right singular vectors of the passages' TF-IDF matrix, by randomised SVD.
 
     Random directions are multiplied with the matrix and its transpose, which partitions of
-    ``passages`` (``slots``) do on their own rows, and made orthogonal again after each round.
+    ``passages`` (``places``) do on their own rows, and made orthogonal again after each round.
     Only products with RANK columns leave a partition, never the matrix.
     """
-    width = int(column.max()) + 1
-    rank = min(RANK, width)
-    basis = np.linalg.qr(np.random.default_rng(0).standard_normal((width, rank)))[0]
+    width = len(weights) - 1
+    basis = np.linalg.qr(np.random.default_rng(0).standard_normal((width, min(RANK, width))))[0]
     for _ in range(rounds):
 
         def multiply(batches: Iterator[pd.DataFrame], basis: np.ndarray = basis) -> Iterator[pd.DataFrame]:
             total = np.zeros_like(basis)
             for batch in batches:
-                rows = _vectors(list(batch["slots"]), weights, column)
+                rows = _vectors(list(batch["places"]), weights)
                 total += rows.T @ (rows @ basis)
             yield pd.DataFrame({"row": np.arange(len(total)), "product": list(total)})
 
@@ -106,22 +113,22 @@ def common_subsequence(a: list[bytes], b: list[bytes]) -> int:
 class BenchmarkIndex:
     """The passages of some benchmark items in latent space, and what to compare with them."""
 
+    forms: dict[bytes, int]
     weights: np.ndarray
-    column: np.ndarray
     basis: np.ndarray
     vectors: np.ndarray
     owner: np.ndarray
     items: list[tuple[int, list[bytes], list[bytes]]]
 
-    def leaks(self, text: str | None, slots: PerWord) -> dict[int, tuple[float, float]]:
+    def leaks(self, text: str | None) -> dict[int, tuple[float, float]]:
         """The items that ``text`` holds, with the cosine and the overlap that gave them away."""
         words = lower_words(text)
         if not words:
             return {}
-        at = np.fromiter(map(slots.__getitem__, words), np.int64, len(words))
+        at = _places(words, self.forms)
         square = self.weights[at] ** 2
         whole = np.concatenate([[0], np.cumsum(square)])
-        shared = np.concatenate([[0], np.cumsum(np.where(self.column[at] >= 0, square, 0))])
+        shared = np.concatenate([[0], np.cumsum(np.where(at < len(self.weights) - 1, square, 0))])
         starts = np.arange(0, max(len(words) - WINDOW + STRIDE, 1), STRIDE)
         ends = np.minimum(starts + WINDOW, len(words))
         norm = whole[ends] - whole[starts]
@@ -144,12 +151,12 @@ class BenchmarkIndex:
                 found[item_id] = (float(cosines[windows[k], passages[k]]), overlap)
         return found
 
-    def _latent(self, slots: np.ndarray) -> np.ndarray:
-        slots = slots[self.column[slots] >= 0]
-        return self.weights[slots] @ self.basis[self.column[slots]]
+    def _latent(self, places: np.ndarray) -> np.ndarray:
+        places = places[places < len(self.basis)]
+        return self.weights[places] @ self.basis[places]
 
 
-def _index(benchmark: DataFrame, weights: np.ndarray) -> BenchmarkIndex | None:
+def _index(docs: DataFrame, benchmark: DataFrame) -> BenchmarkIndex | None:
     """The index of one block of items; none if they hold no words."""
     answers = "answer" if "answer" in benchmark.columns else F.lit(None).cast("string")
     rows = benchmark.select("item_id", "text", answers).toArrow()
@@ -164,15 +171,14 @@ def _index(benchmark: DataFrame, weights: np.ndarray) -> BenchmarkIndex | None:
         for i, (_, words, _) in enumerate(items)
         for part in np.array_split(range(len(words)), -(-len(words) // (2 * WINDOW)))
     ]
-    slots = [np.array([_slot(w) for w in words]) for _, words in passages]
-    column = np.full(SLOTS, -1)
-    held = np.unique(np.concatenate(slots))
-    column[held] = np.arange(len(held))
-    frame = benchmark.sparkSession.createDataFrame(pd.DataFrame({"slots": [s.tolist() for s in slots]}), "slots array<long>")
-    basis = latent_space(frame, weights, column)
-    vectors = _vectors(slots, weights, column) @ basis
+    vocabulary = sorted({word for _, words, _ in items for word in words})
+    forms, weights = _forms(vocabulary), word_weights(docs, vocabulary)
+    places = [_places(words, forms) for _, words in passages]
+    frame = benchmark.sparkSession.createDataFrame(pd.DataFrame({"places": [p.tolist() for p in places]}), "places array<long>")
+    basis = latent_space(frame, weights)
+    vectors = _vectors(places, weights) @ basis
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    return BenchmarkIndex(weights, column, basis, vectors, np.array([i for i, _ in passages]), items)
+    return BenchmarkIndex(forms, weights, basis, vectors, np.array([i for i, _ in passages]), items)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -187,23 +193,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Benchmarks are searched for in blocks of BLOCK_ITEMS, so the index that tasks hold is bounded
     for benchmarks of any size.
     """
-    weights = word_weights(docs)
     blocks = max(1, -(-benchmark.count() // BLOCK_ITEMS))
     id_types = [t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"), (benchmark, "item_id"))]
     schema = "doc_id {}, item_id {}, cosine double, overlap double".format(*id_types)
     found = docs.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
-        index = _index(benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block), weights)
+        index = _index(docs, benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block))
         if index is None:
             continue
 
         def search(batches: Iterator[pd.DataFrame], index: BenchmarkIndex = index) -> Iterator[pd.DataFrame]:
-            slots = PerWord(_slot)
             for batch in batches:
                 rows = [
                     (doc_id, item_id, *how)
                     for doc_id, text in zip(batch["doc_id"], batch["text"])
-                    for item_id, how in index.leaks(text, slots).items()
+                    for item_id, how in index.leaks(text).items()
                 ]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "cosine", "overlap"])
 
