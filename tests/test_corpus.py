@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same
+from comparing import assert_same
 
 from sparktally.operators import corpus, quality
 from sparktally.plans import corpus as plans

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same
+from comparing import assert_same
 from pyspark.sql import functions as F
 
 from sparktally.operators import keysets as ks

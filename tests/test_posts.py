@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import assert_same
+from comparing import assert_same
 from pyspark.sql import functions as F
 
 from sparktally.operators import posts as ops
