@@ -189,11 +189,9 @@ def near_duplicates(docs: DataFrame, by: Similarity = Similarity()) -> DataFrame
     groups = nodes.groupBy("prefix_key").agg(
         F.min("node").alias("group"), F.count("*").alias("size"), F.first("prefix").alias("prefix")
     )
-    groups = staged(groups, "ngram-join")
-    # Both uses of the postings read the same shuffle.
-    postings = groups.select("group", F.explode("prefix").alias("place")).repartition("place")
-    shared = postings.groupBy("place").agg(F.min("group").alias("least"), F.max("group").alias("most"))
-    meetings = postings.join(shared.where("least < most").select("place"), "place", "left_semi")
+    postings = groups.select("group", F.explode("prefix").alias("place"))
+    shared = postings.groupBy("place").count().where("count > 1").select("place")
+    meetings = postings.join(shared, "place", "left_semi")
     several = groups.where("size > 1").select("group", F.xxhash64("prefix_key").alias("place"))
     attributes = ["node", "n", "rare", *_SKETCH]
     grouped = nodes.join(groups.select("prefix_key", "group"), "prefix_key").select("group", *attributes)
