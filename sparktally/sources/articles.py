@@ -94,9 +94,11 @@ def stage_parse(
 def read_article_lines(spark: SparkSession, path: str) -> DataFrame:
     """Scan a text file of dump lines, one article per line, into a ``line`` column.
 
+    Only a newline ends a line; a carriage return belongs to the text.
+
     A missing path fails at once, when the DataFrame is created.
     """
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
 
 
 def read_articles(spark: SparkSession, path: str) -> Parsed:

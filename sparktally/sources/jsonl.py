@@ -13,12 +13,13 @@ FEED_SCHEMA = "user string, text string, retweets double"
 def write_json_feed(rows: DataFrame, path: str, user_col: str = "site") -> None:
     """Write one JSON object per row and line: ``user``, ``text`` and a whole ``retweets``.
 
-    ``retweets`` is truncated toward zero and written as a JSON number such as ``51.0``.
+    ``retweets`` is truncated toward zero and written as a JSON number such as ``51.0``,
+    never with an exponent.
     Quotes, backslashes, control characters and non-ASCII text are escaped by the JSON writer,
     so every line is valid JSON and reads back unchanged.
     """
     rows.select(
-        F.col(user_col).alias("user"), "text", truncated_double("retweets").alias("retweets")
+        F.col(user_col).alias("user"), "text", truncated_double("retweets").cast("decimal(20,1)").alias("retweets")
     ).write.mode("errorifexists").json(path)
 
 

@@ -52,7 +52,8 @@ def stage_wide_csv(spark: SparkSession, path: str, out: str) -> DataFrame:
 def cast_fields(raw: DataFrame) -> DataFrame:
     """Keep the first column as text and turn every other string column into a double.
 
-    A value that is not a number raises an error naming the column; null stays null.
+    A value that is not a number raises an error naming the column; null stays null.  ``12d`` and
+    ``1f``, which a cast would take for numbers, are none.
     """
     first, rest = raw.columns[0], raw.columns[1:]
     typed = [f"CAST({quoted(first)} AS STRING) AS {quoted(first)}"]
@@ -60,7 +61,7 @@ def cast_fields(raw: DataFrame) -> DataFrame:
         col, value = quoted(c), f"try_cast({quoted(c)} AS DOUBLE)"
         message = sql_string(f"not a number in column {c}: ")
         typed.append(
-            f"CASE WHEN {col} IS NOT NULL AND {value} IS NULL"
+            f"CASE WHEN {value} IS NULL AND {col} IS NOT NULL OR {col} RLIKE '[dDfF] *$'"
             f" THEN CAST(raise_error(concat({message}, {col})) AS DOUBLE)"
             f" ELSE {value} END AS {col}"
         )

@@ -215,3 +215,10 @@ def test_audit_struct_rows_keep_types(spark):
     )
     got = {r.tucaseid: (r.n_rows, r.n_versions) for r in ops.survey_quality_audit(survey).collect()}
     assert got == {"a": (2, 2), "b": (1, 1)}
+
+
+@pytest.mark.parametrize("value", ["12d", "1F", "x"])
+def test_cast_fields_rejects_numbers_with_a_type_suffix(spark, value):
+    raw = spark.createDataFrame([("1", value)], "id string, a string")
+    with pytest.raises(Exception, match="not a number in column a"):
+        cast_fields(raw).collect()
