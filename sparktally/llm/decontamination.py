@@ -23,6 +23,10 @@ MIN_COSINE = 0.35
 MIN_OVERLAP, MIN_ANSWER = 0.7, 0.5
 #: Benchmark items that are searched for in one pass over the documents.
 BLOCK_ITEMS = 10_000
+#: Windows of a document that are compared with the benchmark at once, which bounds memory.
+_SEARCHED = 1024
+#: Benchmark passages that one task multiplies.
+_MULTIPLIED = 2048
 _SIGNS = b".,;:!?\"'()[]"
 
 
@@ -115,7 +119,7 @@ class BenchmarkIndex:
 
     forms: dict[bytes, int]
     weights: np.ndarray
-    basis: np.ndarray
+    latent: np.ndarray  # of each word; the last row, all zero, is that of words the benchmark lacks
     vectors: np.ndarray
     owner: np.ndarray
     items: list[tuple[int, list[bytes], list[bytes]]]
@@ -134,26 +138,37 @@ class BenchmarkIndex:
         norm = whole[ends] - whole[starts]
         # No cosine is higher than the part that the benchmark's words have in a passage.
         near = np.flatnonzero(shared[ends] - shared[starts] >= MIN_COSINE**2 * norm)
-        if not len(near):
-            return {}
-        latent = np.array([self._latent(at[starts[i] : ends[i]]) for i in near])
-        cosines = latent @ self.vectors.T / np.maximum(norm[near], 1e-9)[:, None] ** 0.5
-        windows, passages = np.nonzero(cosines >= MIN_COSINE)
         found: dict[int, tuple[float, float]] = {}
-        for k in np.argsort(-cosines[windows, passages], kind="stable"):
-            item_id, item, answer = self.items[self.owner[passages[k]]]
-            if item_id in found:
-                continue
-            i = near[windows[k]]
-            around = [w.strip(_SIGNS) for w in words[max(0, starts[i] - len(item)) : ends[i] + len(item)]]
-            overlap = common_subsequence(item, around) / len(item)
-            if overlap >= MIN_OVERLAP and common_subsequence(answer, around) >= MIN_ANSWER * len(answer):
-                found[item_id] = (float(cosines[windows[k], passages[k]]), overlap)
+        plain: list[bytes] = []
+        for part in np.array_split(near, -(-len(near) // _SEARCHED)) if len(near) else ():
+            lengths = np.sqrt(np.maximum(norm[part], 1e-9)).astype(np.float32)
+            cosines = (self._latent(at, starts[part]) / lengths[:, None]) @ self.vectors.T
+            windows, passages = np.nonzero(cosines >= MIN_COSINE)
+            if len(windows) and not plain:
+                plain = [w.strip(_SIGNS) for w in words]
+            for i, passage in zip(windows.tolist(), passages.tolist()):
+                item_id, item, answer = self.items[self.owner[passage]]
+                cosine, k = float(cosines[i, passage]), part[i]
+                if item_id in found and found[item_id][0] >= cosine:
+                    continue
+                around = plain[max(0, starts[k] - len(item)) : ends[k] + len(item)]
+                # A common sequence is no longer than the number of words that are there at all.
+                if sum(map(set(around).__contains__, item)) < MIN_OVERLAP * len(item):
+                    continue
+                overlap = common_subsequence(item, around) / len(item)
+                if overlap >= MIN_OVERLAP and common_subsequence(answer, around) >= MIN_ANSWER * len(answer):
+                    found[item_id] = (cosine, overlap)
         return found
 
-    def _latent(self, places: np.ndarray) -> np.ndarray:
-        places = places[places < len(self.basis)]
-        return self.weights[places] @ self.basis[places]
+    def _latent(self, places: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The windows at ``starts`` in latent space, each the sum of its strides, which overlap."""
+        strides, at = np.unique(starts[:, None] // STRIDE + np.arange(WINDOW // STRIDE), return_inverse=True)
+        words = strides[:, None] * STRIDE + np.arange(STRIDE)
+        words = np.where(words < len(places), places[np.minimum(words, len(places) - 1)], len(self.latent) - 1)
+        sums = np.zeros((len(strides), self.latent.shape[1]), np.float32)
+        for column in words.T:
+            sums += self.latent[column]
+        return sums[at.reshape(len(starts), -1)].sum(axis=1)
 
 
 def _index(docs: DataFrame, benchmark: DataFrame) -> BenchmarkIndex | None:
@@ -175,10 +190,13 @@ def _index(docs: DataFrame, benchmark: DataFrame) -> BenchmarkIndex | None:
     forms, weights = _forms(vocabulary), word_weights(docs, vocabulary)
     places = [_places(words, forms) for _, words in passages]
     frame = benchmark.sparkSession.createDataFrame(pd.DataFrame({"places": [p.tolist() for p in places]}), "places array<long>")
+    # Each partition returns a product as large as the basis, so they are few.
+    frame = frame.coalesce(-(-len(places) // _MULTIPLIED))
     basis = latent_space(frame, weights)
     vectors = _vectors(places, weights) @ basis
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    return BenchmarkIndex(forms, weights, basis, vectors, np.array([i for i, _ in passages]), items)
+    latent = np.vstack([weights[:-1, None] * basis, np.zeros(basis.shape[1])]).astype(np.float32)
+    return BenchmarkIndex(forms, weights, latent, vectors.astype(np.float32), np.array([i for i, _ in passages]), items)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
