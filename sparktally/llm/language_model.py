@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,8 @@ ORDER = 8
 MAX_CONTEXTS = 1 << 20
 #: The commonest words, whose costs every task holds; the costs of other words are joined.
 COMMON_WORDS = 200_000
+#: Pairs of common words that serve as contexts at most: each holds this share of the corpus or more.
+MAX_PAIRS = 1 << 23
 #: What ends a text; no word can hold it.
 END = b"\n"
 _GATHERED = 1_000_000
@@ -68,6 +71,73 @@ class ByteTrie:
         return total - math.log10(256 - len(ruled_out))
 
 
+def _common_places(text: str | None, place: dict[bytes, int]) -> tuple[list[bytes], np.ndarray]:
+    """The tokens of ``text``, and the place of each among the common words or -1."""
+    tokens = [*lower_words(text), END]
+    return tokens, np.fromiter(map(place.get, tokens, repeat(-1)), np.int64, len(tokens))
+
+
+def _after(at: np.ndarray, end: int) -> np.ndarray:
+    """For each token the place of the one before it; texts begin as if after an end."""
+    return np.concatenate([[end], at[:-1]])
+
+
+class WordContexts:
+    """What follows whole words: the contexts that are tried before those inside a word.
+
+    ``keys`` are pairs of places (context * ``width`` + word) and ``n`` how often each was counted.
+    As in the trie, a context keeps one count for each word it knows in case that another follows;
+    then the bytes decide, without the words that the context has ruled out.
+    """
+
+    def __init__(self, keys: np.ndarray, n: np.ndarray, times: np.ndarray, costs: np.ndarray) -> None:
+        order = np.argsort(keys)
+        self.width, self.keys, n = len(times), keys[order], n[order]
+        context, word = np.divmod(self.keys, max(self.width, 1))
+        sums = lambda x=None: np.bincount(context, x, self.width)
+        weight = times + sums()
+        ruled_out = np.minimum(sums(10.0 ** costs[word]), 0.999)
+        escape = (weight - sums(n)) / np.maximum(weight, 1)
+        # The last entry is that of contexts beyond the common words, which know nothing.
+        self.escape = np.append(np.where(sums() > 0, np.log10(np.maximum(escape, 1e-12) / (1 - ruled_out)), 0), 0)
+        self.found = np.log10(n / weight[context])
+
+    def log10(self, before: np.ndarray, at: np.ndarray, costs: np.ndarray) -> np.ndarray:
+        """The log10 probability of the words ``at``, whose bytes alone cost ``costs``."""
+        escaped = self.escape[before] + costs
+        if not len(self.keys):
+            return escaped
+        keys = np.where((before >= 0) & (at >= 0), before * self.width + at, -1)
+        i = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[i] == keys, self.found[i], escaped)
+
+
+def _pair_counts(docs: DataFrame, place: dict[bytes, int]) -> DataFrame:
+    """How often each common word follows another in the learned texts (``pair``, ``n``)."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        gathered, n = [], 0
+
+        def counted() -> pd.DataFrame:
+            pair, times = np.unique(np.concatenate(gathered), return_counts=True)
+            return pd.DataFrame({"pair": pair, "n": times})
+
+        for batch in batches:
+            for text in batch["text"]:
+                at = _common_places(text, place)[1]
+                before = _after(at, place.get(END, -1))
+                gathered.append((before * len(place) + at)[(before >= 0) & (at >= 0)])
+                n += len(at)
+                if n > 4 * _GATHERED:
+                    yield counted()
+                    gathered, n = [], 0
+        if gathered:
+            yield counted()
+
+    pairs = docs.where("learned").select("text").mapInPandas(count, "pair long, n long")
+    return pairs.groupBy("pair").agg(F.sum("n").alias("n"))
+
+
 def _word_counts(docs: DataFrame) -> DataFrame:
     """How often each word of ``docs`` occurs in all texts (``n_all``) and the learned (``n``)."""
 
@@ -130,10 +200,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     of the byte model).  White space and the case of A-Z don't count.  Null and empty texts
     consist of their end alone.
 
-    A word's bytes are coded in the context of the bytes before them in the word, so each distinct
-    word has one cost, found once for the whole corpus.  Tasks hold the costs of the commonest
-    words; other words are joined with theirs and summed up, which spreads well, as none of them
-    is common.
+    The longest context is the whole word before.  If it knows the next word, that settles all its
+    bytes at once.  If not, they are coded in the context of the bytes before them in the word, so
+    each distinct word has one such cost, found once for the whole corpus.  Tasks hold the costs of
+    the commonest words and their pairs; other words are joined with theirs and summed up, which
+    spreads well, as none of them is common.
     """
     words = staged(_word_counts(docs), "language-model")
     total, kinds = words.agg(F.sum("n"), F.sum((F.col("n") > 0).cast("long"))).first()
@@ -149,7 +220,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     base = F.log10((F.col("n") + 0.5) / (total + 0.5 * (kinds + 1)))
     costs = staged(
         words.mapInPandas(cost, "word binary, n long, n_all long, cost double").select(
-            "word", "n_all", (F.col("n") > 0).cast("int").alias("known"), base.alias("base"), "cost"
+            "word", "n", "n_all", (F.col("n") > 0).cast("int").alias("known"), base.alias("base"), "cost"
         ),
         "language-model",
     )
@@ -157,15 +228,19 @@ def score_texts(docs: DataFrame) -> DataFrame:
     place = {word: i for i, word in enumerate(common["word"].to_pylist())}
     values = np.array([common[c].to_numpy() for c in ("known", "base", "cost")], float).T
     values = np.vstack([values, np.zeros(3)])  # other words are added later
+    if place:
+        pairs = _pair_counts(docs, place).where(F.col("n") * MAX_PAIRS >= total).toArrow()
+        pairs = [pairs[c].to_numpy() for c in ("pair", "n")]
+        contexts = WordContexts(*pairs, common["n"].to_numpy(), values[:-1, 2])
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for text in batch.pop("text"):
-                tokens = [*lower_words(text), END]
-                at = np.array([place.get(word, -1) for word in tokens])
-                known, base, score = values[at].sum(axis=0)
-                rows.append((len(tokens), int(known), base, score, [tokens[i] for i in np.flatnonzero(at < 0)]))
+                tokens, at = _common_places(text, place)
+                known, base, cost = values[at].T
+                score = contexts.log10(_after(at, place.get(END, -1)), at, cost).sum()
+                rows.append((len(tokens), int(known.sum()), base.sum(), score, [tokens[i] for i in np.flatnonzero(at < 0)]))
             columns = ["n_tokens", "n_known", "base_score", "score", "others"]
             yield batch.reset_index(drop=True).join(pd.DataFrame(rows, columns=columns))
 
@@ -175,7 +250,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     scored = staged(scored.withColumn("row", F.monotonically_increasing_id()), "language-model")
     others = (
         scored.select("row", F.explode("others").alias("word"))
-        .join(costs.drop("n_all"), "word")
+        .join(costs.drop("n", "n_all"), "word")
         .groupBy("row")
         .agg(*[F.sum(c).alias(f"other_{c}") for c in ("known", "base", "cost")])
     )

@@ -11,6 +11,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from sparktally.llm import (
@@ -180,3 +181,14 @@ def test_language_model(spark, odd_docs, no_docs):
 def test_byte_model_gives_probabilities():
     trie = language_model.ByteTrie({b"a": 5, b"b": 2, b" a": 3, b"  a": 1})
     assert sum(10 ** trie.log10(b"  " + bytes([b])) for b in range(256)) == pytest.approx(1)
+
+
+def test_word_contexts_give_probabilities():
+    """After each word, those that the context knows and those that it leaves to the bytes add up to 1."""
+    costs = np.log10(np.array([0.5, 0.3, 0.2]))
+    contexts = language_model.WordContexts(np.array([1, 0, 5]), np.array([2, 3, 4]), np.array([9, 4, 1]), costs)
+    for before in (0, 1, 2, -1):
+        at = np.arange(3)
+        logs = contexts.log10(np.full(3, before), at, costs)
+        assert np.isclose((10**logs).sum(), 1)
+    assert contexts.log10(np.array([1]), np.array([2]), costs[2:])[0] > costs[2]
