@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -39,7 +39,7 @@ def _forms(vocabulary: list[bytes]) -> dict[bytes, int]:
     return {word + end: i for i, word in enumerate(vocabulary) for end in (b"", b".", b",", b";", b":", b"!", b"?")}
 
 
-def _places(words: list[bytes], forms: dict[bytes, int]) -> np.ndarray:
+def _places(words: Collection[bytes], forms: dict[bytes, int]) -> np.ndarray:
     """The place of each word, that after the last for words that the benchmark lacks."""
     return np.fromiter(map(forms.get, words, repeat(len(forms) // 7)), np.int64, len(words))
 
@@ -55,7 +55,7 @@ def word_weights(docs: DataFrame, vocabulary: list[bytes]) -> np.ndarray:
         found = np.zeros(len(vocabulary) + 1, np.int64)
         for batch in batches:
             for text in batch["text"]:
-                found[np.unique(_places(lower_words(text), forms))] += 1
+                found[np.unique(_places(set(lower_words(text)), forms))] += 1
         held = np.flatnonzero(found[:-1])
         yield pd.DataFrame({"place": held, "n": found[held]})
 
@@ -162,13 +162,16 @@ class BenchmarkIndex:
 
     def _latent(self, places: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The windows at ``starts`` in latent space, each the sum of its strides, which overlap."""
-        strides, at = np.unique(starts[:, None] // STRIDE + np.arange(WINDOW // STRIDE), return_inverse=True)
+        each = starts[:, None] // STRIDE + np.arange(WINDOW // STRIDE)
+        used = np.zeros(each[-1, -1] + 1, bool)
+        used[each] = True
+        strides, at = np.flatnonzero(used), np.cumsum(used) - 1
         words = strides[:, None] * STRIDE + np.arange(STRIDE)
         words = np.where(words < len(places), places[np.minimum(words, len(places) - 1)], len(self.latent) - 1)
         sums = np.zeros((len(strides), self.latent.shape[1]), np.float32)
         for column in words.T:
             sums += self.latent[column]
-        return sums[at.reshape(len(starts), -1)].sum(axis=1)
+        return sum(sums[at[column]] for column in each.T)
 
 
 def _index(docs: DataFrame, benchmark: DataFrame) -> BenchmarkIndex | None:
