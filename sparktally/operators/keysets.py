@@ -13,7 +13,6 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparktally.functions.sqltext import sql_string
 
 KeyPredicate = Callable[[Column], Column]
 
@@ -103,6 +102,12 @@ def keys_diff(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.select("k").subtract(b.select("k"))
 
 
+def keys_symmetric_diff(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Keys in exactly one of the sets."""
+    both = a.select("k", F.lit(1).alias("side")).union(b.select("k", F.lit(2)))
+    return both.groupBy("k").agg(F.bit_or("side").alias("sides")).where("sides <> 3").select("k")
+
+
 def keys_render(members: DataFrame, bounds: tuple[int, int] | None = None,
                 set_col: str = "set_name") -> DataFrame:
     """Per set, its members as ``{m1,m2,...}`` in ascending order; ``{}`` when empty.
@@ -123,44 +128,32 @@ def set_overlap_matrix(members: DataFrame, names: Sequence[str],
                        set_col: str = "set_name") -> DataFrame:
     """Sizes, intersections and unions for every pair ``set_a < set_b`` of ``names``.
 
-    Each key gets a bit mask of the named sets holding it; masks are counted, and every pair's
-    figures are sums over that table of at most 2^len(names) rows.  No key pairs are formed.
-    The per-pair sums are written as SQL text, one parse for all of them.
+    Keys are counted by the list of named sets that hold them, and all figures are sums over those
+    lists, so no pairs of keys are formed.
     """
     names = sorted(set(names))
-    if len(names) > 62:
-        raise ValueError("at most 62 sets fit one mask")
-    bit = F.lit(0).cast("long")
-    for i, n in enumerate(names):
-        bit = F.when(F.col(set_col) == n, F.lit(1 << i).cast("long")).otherwise(bit)
-    masks = (
+    spark = members.sparkSession
+    held = (
         members.where(F.col(set_col).isin(names) & F.col("k").isNotNull())
         .groupBy("k")
-        .agg(F.bit_or(bit).alias("mask"))
-        .groupBy("mask")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sort_array(F.collect_set(set_col)).alias("held"))
+        .groupBy("held")
+        .agg(F.count("*").alias("n"))
     )
-
-    pairs = list(combinations(range(len(names)), 2))
-    if not pairs:
-        return members.sparkSession.createDataFrame(
-            [], "set_a string, set_b string, n_a bigint, n_b bigint, n_both bigint, n_either bigint"
-        )
-
-    def holds(i: int) -> str:
-        return f"(mask & {1 << i}) != 0"
-
-    sizes = [f"sum(CASE WHEN {holds(i)} THEN n ELSE 0 END) AS s{i}" for i in range(len(names))]
-    both = [
-        f"sum(CASE WHEN {holds(i)} AND {holds(j)} THEN n ELSE 0 END) AS b{i}_{j}"
-        for i, j in pairs
-    ]
-    totals = masks.selectExpr(*sizes, *both)
-    rows = ", ".join(
-        f"struct({sql_string(names[i])} AS set_a, {sql_string(names[j])} AS set_b,"
-        f" CAST(coalesce(s{i}, 0) AS BIGINT) AS n_a, CAST(coalesce(s{j}, 0) AS BIGINT) AS n_b,"
-        f" CAST(coalesce(b{i}_{j}, 0) AS BIGINT) AS n_both)"
-        for i, j in pairs
+    first = held.select("held", "n", F.explode("held").alias("set_a"))
+    # A set paired with itself gives its own size.
+    sums = (
+        first.select("set_a", F.explode(F.filter("held", lambda x: x >= F.col("set_a"))).alias("set_b"), "n")
+        .groupBy("set_a", "set_b")
+        .agg(F.sum("n").alias("n"))
+    )
+    sizes = sums.where("set_a = set_b")
+    pairs = spark.createDataFrame(list(combinations(names, 2)), "set_a string, set_b string")
+    n = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+    return (
+        pairs.join(sizes.select("set_a", F.col("n").alias("n_a")), "set_a", "left")
+        .join(sizes.select("set_b", F.col("n").alias("n_b")), "set_b", "left")
+        .join(sums.withColumnRenamed("n", "n_both"), ["set_a", "set_b"], "left")
+        .select("set_a", "set_b", n("n_a"), n("n_b"), n("n_both"))
+        .withColumn("n_either", F.col("n_a") + F.col("n_b") - F.col("n_both"))
     )
-    out = totals.selectExpr(f"inline(array({rows}))")
-    return out.withColumn("n_either", F.col("n_a") + F.col("n_b") - F.col("n_both"))

@@ -55,8 +55,8 @@ def activity_hours(survey: DataFrame, keep: tuple[str, ...] = ("tucaseid",)) ->
     )
 
 
-def survey_summary(survey: DataFrame) -> DataFrame:
-    """The six-field summary of every eligible row."""
+def survey_summary(survey: DataFrame, *more: str) -> DataFrame:
+    """The six-field summary of every eligible row, followed by the columns ``more``."""
     classes = classify(survey.columns)
     return labor_force_filter(survey).select(
         working_status("telfs").alias("working"),
@@ -65,6 +65,7 @@ def survey_summary(survey: DataFrame) -> DataFrame:
         hours(classes["primary"]).alias("primaryNeeds"),
         hours(classes["work"]).alias("work"),
         hours(classes["other"]).alias("other"),
+        *more,
     )
 
 
@@ -92,6 +93,20 @@ def cohort_averages(summary: DataFrame) -> DataFrame:
     )
 
 
+def weighted_cohort_averages(survey: DataFrame, weight: str) -> DataFrame:
+    """Mean of each measure per cohort, each row counting by its ``weight``; not rounded.
+
+    Rows without a positive weight are left out, and a measure's nulls count in neither sum.
+    """
+    w = F.col(weight)
+    means = [F.sum(w * F.col(m)) / F.sum(F.when(F.col(m).isNotNull(), w)) for m in MEASURES]
+    return (
+        survey_summary(survey.where(w > 0), weight)
+        .groupBy(*KEYS)
+        .agg(*[mean.alias(m) for mean, m in zip(means, MEASURES)])
+    )
+
+
 COHORT_AVERAGES_SQL = """
 SELECT working, sex, age,
        ROUND(AVG(primaryNeeds), 1) AS primaryNeeds,

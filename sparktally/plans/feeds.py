@@ -10,7 +10,7 @@ from sparktally.functions.posts import display_line
 from sparktally.operators import posts as post_ops
 from sparktally.operators.ordering import number_rows
 from sparktally.session import read_table, run_dir
-from sparktally.sources.feeds import json_objects_to_maps, stage_feed_posts
+from sparktally.sources.feeds import json_objects_to_maps, quarantine_report, stage_feed_posts
 from sparktally.sources.terms import load_terms
 
 KEYWORD_LISTS = ("google", "apple")
@@ -127,6 +127,11 @@ def ingest_feed_pages(feed_pages: DataFrame, store: str) -> DataFrame:
     return spark.read.parquet(f"{store}/stored")
 
 
+def feed_quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many crawled pages of each site can't be read, by kind of problem."""
+    return quarantine_report(pages(spark, folder))
+
+
 def feed_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     store = run_dir(spark, "feed_ingest_job")
     stored = ingest_feed_pages(pages(spark, folder), store)

@@ -49,7 +49,8 @@ def term_ranking_job(
     )
     articles = stage_parse(lines, f"{out}/parsed").rows
     corpus.term_doc_pairs(articles, terms).write.partitionBy("term").parquet(f"{out}/index")
-    index = spark.read.parquet(f"{out}/index")
+    # With its types given, numeric terms stay text and an index without postings can be read.
+    index = spark.read.schema("line_no long, title string, term string").parquet(f"{out}/index")
 
     with_zeros, t_counts = _timed(corpus.rank_terms(articles, terms))
     from_index, t_index = _timed(corpus.rank_terms_from_postings(index))

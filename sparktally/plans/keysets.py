@@ -67,6 +67,11 @@ def keys_diff(spark: SparkSession, folder: str) -> DataFrame:
     return ks.keys_diff(ks.key_set(m, "active"), ks.key_set(m, "flagged"))
 
 
+def keys_symmetric_diff(spark: SparkSession, folder: str) -> DataFrame:
+    m = members(spark, folder)
+    return ks.keys_symmetric_diff(ks.key_set(m, "active"), ks.key_set(m, "flagged"))
+
+
 def keys_render(spark: SparkSession, folder: str) -> DataFrame:
     return ks.keys_render(members(spark, folder))
 

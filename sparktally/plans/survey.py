@@ -3,17 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sparktally.operators import survey as ops
 from sparktally.session import read_table, run_dir
 from sparktally.functions.survey import age_band, sex_label, working_status
 
 
-# Failing respondent ids broadcast to the quarantine join at most; about 30 MB of ids.
-BROADCAST_IDS = 1_000_000
-
-
 def responses(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "survey_responses")
 
@@ -70,6 +65,11 @@ def activity_column_means(spark: SparkSession, folder: str) -> DataFrame:
     return ops.activity_column_means(responses(spark, folder))
 
 
+def survey_weighted_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """Average daily hours per cohort as time-use estimates are published: by the final weight."""
+    return ops.weighted_cohort_averages(responses(spark, folder), "tufnwgtp")
+
+
 def survey_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Audit the survey; rows of failing ids go to a quarantine table, passing ids to a clean
     table with their single version.
@@ -83,21 +83,18 @@ def audit_survey(survey: DataFrame, out: str) -> DataFrame:
 
     The distinct rows are grouped once and written, so the audit and the clean table read them
     back instead of grouping the wide rows again.  The quarantine is a semi-join of the survey
-    with the failing ids: when at most ``BROADCAST_IDS`` ids fail (counted first, on the narrow
-    audit table) they are broadcast and the wide survey rows are not shuffled at all; beyond
-    that both sides are shuffled by id.
+    with the failing ids and the clean table an anti-join.  Those ids are written first, so Spark
+    knows how many there are and shuffles the wide rows only when the ids are too many to broadcast.
     """
     spark = survey.sparkSession
     ops.survey_versions(survey).write.parquet(f"{out}/versions")
     versions = spark.read.parquet(f"{out}/versions")
     ops.audit_versions(versions).write.parquet(f"{out}/audit")
     audit = spark.read.parquet(f"{out}/audit")
-    failing = audit.where(~ops.passes_audit()).select("tucaseid")
-    passing = audit.where(ops.passes_audit()).select("tucaseid")
-    if failing.count() <= BROADCAST_IDS:
-        failing = F.broadcast(failing)
+    audit.where(~ops.passes_audit()).select("tucaseid").write.parquet(f"{out}/failing")
+    failing = spark.read.parquet(f"{out}/failing")
     survey.join(failing, "tucaseid", "left_semi").write.parquet(f"{out}/quarantine")
-    ops.unpack_row(versions.join(passing, "tucaseid", "left_semi"), survey).write.parquet(
+    ops.unpack_row(versions.join(failing, "tucaseid", "left_anti"), survey).write.parquet(
         f"{out}/clean"
     )
     return audit

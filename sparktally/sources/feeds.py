@@ -24,8 +24,7 @@ STRICT_JSON = {
     "allowUnquotedControlChars": "false",
     "allowComments": "false",
 }
-# The reader stops after the first value, so the payload must also be one bracketed value.
-ARRAY_ENVELOPE = r"^[ \t\n\r]*\[[\s\S]*\][ \t\n\r]*$"
+ARRAY_START = r"^[ \t\n\r]*\["
 # A JSON number, for scores written as strings.
 JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 NUMERIC_VARIANTS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
@@ -43,34 +42,69 @@ def _elements(payload: Column) -> Column:
     return F.from_json(payload, "array<string>", STRICT_JSON)
 
 
+def _are_objects(payload: Column) -> Column:
+    """For each element whether it is an object, which the text of a string may only look like."""
+    values = F.from_json(payload, "array<variant>", STRICT_JSON)
+    return F.transform(values, lambda v: F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)))
+
+
+def is_one_json_value(payload: Column) -> Column:
+    """Whether ``payload`` is exactly one strict JSON value; false for null.
+
+    The reader stops after the first value, so the payload is read as the only element of an array
+    and as the only field of an object: nothing but a single value fits both.
+    """
+    alone = F.size(_elements(F.concat(F.lit("["), payload, F.lit("]")))) == 1
+    field = F.from_json(F.concat(F.lit('{"v":'), payload, F.lit("}")), "map<string,string>", STRICT_JSON)
+    return F.coalesce(alone & (F.size(field) == 1), F.lit(False))
+
+
 def page_is_good(payload: Column | str = "payload") -> Column:
     p = F.col(payload) if isinstance(payload, str) else payload
-    return F.coalesce(p.rlike(ARRAY_ENVELOPE) & _elements(p).isNotNull(), F.lit(False))
+    return F.coalesce(p.rlike(ARRAY_START) & is_one_json_value(p), F.lit(False))
 
 
 def page_problem(payload: Column | str = "payload") -> Column:
     """Why a page is bad: a null payload, JSON that is not an array, or not strict JSON."""
     p = F.col(payload) if isinstance(payload, str) else payload
-    kind = F.schema_of_variant(F.try_parse_json(p))
     return (
         F.when(p.isNull(), F.lit("null payload"))
-        .when(kind.isNotNull() & ~kind.startswith("ARRAY"), F.lit("not an array"))
+        .when(is_one_json_value(p), F.lit("not an array"))
         .otherwise(F.lit("not strict JSON"))
     )
 
 
+def quarantine_report(pages: DataFrame) -> DataFrame:
+    """Per site and problem (``missing``, ``not_json`` or ``not_array``) the number of bad pages
+    and the id of one of them."""
+    problem = (
+        F.when(F.col("payload").isNull(), F.lit("missing"))
+        .when(~is_one_json_value(F.col("payload")), F.lit("not_json"))
+        .when(~F.col("payload").rlike(ARRAY_START), F.lit("not_array"))
+    )
+    return (
+        pages.select("site", "page_id", problem.alias("problem"))
+        .where(F.col("problem").isNotNull())
+        .groupBy("site", "problem")
+        .agg(F.count("*").alias("n_pages"), F.min("page_id").alias("example_page_id"))
+    )
+
+
 def feed_elements(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(elements, bad pages): one row per array element of every good page, as raw JSON text
-    for objects and arrays; bad pages with a reason."""
+    for objects and arrays, with ``is_object``; bad pages with a reason."""
     ok = page_is_good("payload")
     bad = pages.where(~ok).select(
         "page_id", "site", "format", page_problem("payload").alias("reason")
     )
     elements = pages.where(ok).select(
         "page_id", "site", "format", "fetched_at",
-        F.posexplode(_elements(F.col("payload"))).alias("pos", "element"),
+        F.posexplode(F.arrays_zip(_elements(F.col("payload")).alias("text"), _are_objects(F.col("payload")).alias("is_object"))),
     )
-    return elements.withColumn("pos", F.col("pos").cast("int")), bad
+    return elements.select(
+        "page_id", "site", "format", "fetched_at", F.col("pos").cast("int").alias("pos"),
+        F.col("col.text").alias("element"), F.col("col.is_object").alias("is_object"),
+    ), bad
 
 
 def _score(value: Column) -> tuple[Column, Column]:
@@ -88,7 +122,6 @@ def _checked_elements(elements: DataFrame, score_field: str | None) -> DataFrame
     """Every element with its text, score and the outcome of each check (``__obj``,
     ``__text``, ``__score``); the raw element is kept only where a check fails."""
     v = F.try_parse_json(F.col("element"))
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     text_v = F.variant_get(v, "$.text", "variant")
     has_text = F.coalesce(F.schema_of_variant(text_v) == "STRING", F.lit(False))
     if score_field is None:
@@ -100,7 +133,7 @@ def _checked_elements(elements: DataFrame, score_field: str | None) -> DataFrame
     score, readable = _score(score_v)
     checked = elements.select(
         "page_id", "site", "format", "fetched_at", "pos", "element",
-        is_object.alias("__obj"), has_text.alias("__text"), readable.alias("__score"),
+        F.col("is_object").alias("__obj"), has_text.alias("__text"), readable.alias("__score"),
         F.try_variant_get(v, "$.text", "string").alias("text"),
         score.alias("score"),
     )
@@ -153,14 +186,11 @@ def stage_feed_posts(pages: DataFrame, staging: str, score_field: str | None = N
 def json_objects_to_maps(pages: DataFrame) -> DataFrame:
     """Each object element of every good page as a map of its top-level fields.
 
-    Object elements are recognised by their raw JSON text, which starts with ``{``.
-
     String values are decoded; numbers, booleans, nested objects and arrays keep their JSON
     text; JSON null maps to null.
     """
     elements, _ = feed_elements(pages)
-    is_object = F.coalesce(F.col("element").startswith("{"), F.lit(False))
     fields = F.from_json(F.col("element"), "map<string,string>", STRICT_JSON)
-    return elements.where(is_object).select("page_id", "pos", fields.alias("fields")).where(
+    return elements.where("is_object").select("page_id", "pos", fields.alias("fields")).where(
         F.col("fields").isNotNull()
     )

@@ -26,17 +26,18 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a wide CSV into typed columns named by its header.
 
     Quotes are stripped, empty fields are null and a non-numeric value in any column that the
-    plan reads fails the job (FAILFAST).  A missing path fails at once.  Spark parses only the
+    plan reads fails the job.  A missing path fails at once.  Spark parses only the
     columns a plan uses; :func:`stage_wide_csv` checks every field.
     """
-    schema = wide_schema(header_columns(spark, path))
-    return (
-        spark.read.schema(schema)
+    names = [field.name for field in wide_schema(header_columns(spark, path))]
+    fields = (
+        spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("nullValue", "")
         .csv(path)
     )
+    return cast_fields(fields)
 
 
 def stage_wide_csv(spark: SparkSession, path: str, out: str) -> DataFrame:

@@ -10,7 +10,7 @@ import re
 import pytest
 
 from sparktally.plans import feeds as plans
-from sparktally.sources.feeds import feed_posts, json_objects_to_maps, stage_feed_posts
+from sparktally.sources.feeds import feed_posts, json_objects_to_maps, quarantine_report, stage_feed_posts
 
 NUMBER = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
 PAGE_SCHEMA = "page_id long, site string, page_no int, format string, fetched_at timestamp, payload string"
@@ -175,3 +175,17 @@ def test_ingest_is_idempotent(spark, sf001, scratch):
     assert len(texts) == len(set(texts))
     quarantined = spark.read.parquet(f"{store}/quarantine_pages").count()
     assert quarantined == sum(1 for r in pages.collect() if strict_array(r.payload) is None)
+
+
+def test_strict_pages(spark):
+    """Made-up payloads: strings that look like posts are none, and a page is one JSON value."""
+    post = '{"text":"x","retweets":1}'
+    payloads = [f"[{post}]", '["{\\"text\\":\\"x\\",\\"retweets\\":1}"]', f"[{post}] [2]", f"[{post}],[2]", f"[{post},]", "{}", "", None, " [] ", "[1]],[[2]"]
+    rows = [(i, "s", "data", p) for i, p in enumerate(payloads)]
+    pages = spark.createDataFrame(rows, "page_id long, site string, format string, payload string")
+    parsed = feed_posts(pages.selectExpr("*", "timestamp'2024-03-01' AS fetched_at"))
+    assert [r.page_id for r in parsed.posts.collect()] == [0]
+    assert [(r.page_id, r.reason) for r in parsed.bad_posts.collect()] == [(1, "not an object")]
+    assert sorted(r.page_id for r in parsed.bad_pages.collect()) == [2, 3, 4, 5, 6, 7, 9]
+    report = {r.problem: (r.n_pages, r.example_page_id) for r in quarantine_report(pages).collect()}
+    assert report == {"missing": (1, 7), "not_json": (5, 2), "not_array": (1, 5)}

@@ -85,3 +85,17 @@ def test_overlap_matrix_shape(spark, sf001):
     df = plans.set_overlap_matrix(spark, sf001)
     assert df.count() == 66
     assert df.where(F.col("set_a") >= F.col("set_b")).count() == 0
+
+
+def test_overlaps_of_many_sets(spark):
+    names = [f"s{i:02}" for i in range(70)]
+    rows = [(name, k) for i, name in enumerate(names) for k in (i, i + 1, i + 1, None)]
+    members = spark.createDataFrame(rows, "set_name string, k long")
+    got = {(r.set_a, r.set_b): tuple(r)[2:] for r in ks.set_overlap_matrix(members, [*names, "none"]).collect()}
+    assert len(got) == 71 * 70 // 2
+    assert got["s68", "s69"] == (2, 2, 1, 3) and got["s00", "s69"] == (2, 2, 0, 4) and got["none", "s05"] == (0, 2, 0, 2)
+
+
+def test_symmetric_difference(spark):
+    a, b = (spark.createDataFrame([(k,) for k in keys], "k long") for keys in ((1, 2, 2, 3), (3, 4)))
+    assert sorted(r.k for r in ks.keys_symmetric_diff(a, b).collect()) == [1, 2, 4]

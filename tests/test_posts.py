@@ -25,27 +25,23 @@ def frame(spark, rows):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def test_reference_examples(spark):
-    four = frame(
+def test_filter_union_and_rank(spark):
+    log = frame(
         spark,
         [
-            (1, "s", "a", "a body", 20, at(1)),
-            (2, "s", "b", "b body", 20, at(2)),
-            (3, "s", "c", "c body", 7, at(3)),
-            (4, "s", "d", "d body", 9, at(4)),
+            (21, "north", "ida", "late bus", 4, at(3)),
+            (22, "north", "bo", "early bus", None, at(1)),
+            (23, "south", "ida", "full bus", 0, at(2)),
+            (24, "south", "cy", "fast bus", 4, at(4)),
         ],
     )
-    assert ops.filter_posts(four, F.col("user") == "a").count() == 1
-    assert ops.filter_posts(four.limit(0), F.col("user") == "a").count() == 0
-    assert ops.filter_posts(four, F.col("score") == 20).count() == 2
-    abc = four.where(F.col("user") != "d")
-    abd = four.where(F.col("user") != "c")
-    assert ops.union_posts(abc, abd).count() == 4
-    assert ops.union_posts(four, four.limit(0)).count() == 4
-    assert ops.union_posts(four.limit(0), four).count() == 4
-    ranked = ops.rank_posts(four).orderBy("position").collect()
-    assert [r.user for r in ranked] == ["a", "b", "d", "c"]
-    assert [r.position for r in ranked] == [1, 2, 3, 4]
+    assert ops.filter_posts(log, F.col("score") == 4).count() == 2  # a null score is no match
+    north, south = log.where("site = 'north'"), log.where("site = 'south'")
+    assert ops.union_posts(north, south).count() == 4
+    assert ops.union_posts(log, north).count() == 4
+    assert ops.union_posts(log.limit(0), south).count() == 2
+    ranked = ops.rank_posts(log).orderBy("position").collect()
+    assert [r.text for r in ranked] == ["fast bus", "late bus", "full bus", "early bus"]
 
 
 def test_collision_and_arrival(spark):

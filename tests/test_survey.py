@@ -19,19 +19,21 @@ from sparktally.plans import survey as plans
 from sparktally.plans.sql import reference_sql
 from sparktally.sources.survey_csv import cast_fields, read_wide_csv, stage_wide_csv
 
-SAMPLE_COLS = ["t010101", "t010201", "t020104", "t020201", "t020203", "t030101", "t070101",
-               "t110101", "t120101", "t120303", "t130124", "t169989", "t180701", "t181201"]
+SAMPLE_SCHEMA = (
+    "tucaseid string, teage double, telfs double, tesex double, weight double,"
+    " t010101 double, t050101 double, t120303 double, t180501 double, t500101 double"
+)
 
 
 def sample(spark):
     rows = [
-        ("20030100013280", 60.0, 2.0, 1.0, {"t010101": 870, "t010201": 40, "t110101": 5, "t120303": 325, "t130124": 200}),
-        ("20030100013344", 41.0, 1.0, 2.0, {"t010101": 620, "t010201": 60, "t030101": 60, "t110101": 90, "t120101": 530, "t120303": 60, "t181201": 20}),
-        ("20030100013352", 26.0, 2.0, 2.0, {"t010101": 560, "t010201": 80, "t020104": 15, "t020201": 180, "t020203": 60, "t070101": 60, "t110101": 75, "t120101": 220, "t120303": 120, "t169989": 60, "t180701": 10}),
+        ("a1", 19.0, 1.0, 1.0, 1.0, 600.0, 120.0, 60.0, 60.0, 600.0),
+        ("a2", 21.0, 2.0, 1.0, 3.0, 480.0, 0.0, 300.0, 0.0, 660.0),
+        ("a3", 70.0, 3.0, 2.0, 0.0, 720.0, 0.0, 0.0, 0.0, 720.0),
+        ("a4", 30.0, 5.0, 2.0, 2.0, 60.0, 0.0, 0.0, 0.0, 0.0),
+        ("a5", 22.0, 1.0, 1.0, 2.0, 540.0, None, 0.0, 0.0, 0.0),
     ]
-    data = [(i, a, l, s, *[float(acts.get(c, 0)) for c in SAMPLE_COLS]) for i, a, l, s, acts in rows]
-    schema = "tucaseid string, teage double, telfs double, tesex double, " + ", ".join(f"{c} double" for c in SAMPLE_COLS)
-    return spark.createDataFrame(data, schema)
+    return spark.createDataFrame(rows, SAMPLE_SCHEMA)
 
 
 def test_prefix_rule():
@@ -43,10 +45,16 @@ def test_prefix_rule():
 
 
 def test_sample_rows(spark):
-    hours = {r.tucaseid: (r.primaryNeeds * 60, r.work * 60, r.other * 60) for r in ops.activity_hours(sample(spark)).collect()}
-    assert hours == {"20030100013280": (915, 0, 525), "20030100013344": (830, 0, 610), "20030100013352": (715, 0, 725)}
+    hours = {r.tucaseid: (r.primaryNeeds, r.work, r.other) for r in ops.activity_hours(sample(spark)).collect()}
+    assert hours["a1"] == (10, 3, 1) and hours["a5"] == (9, None, 0)
     got = [tuple(r) for r in ops.cohort_averages(ops.survey_summary(sample(spark))).collect()]
-    assert got == [("working", "female", "active", 12.9, 0.0, 11.1), ("working", "male", "elder", 15.3, 0.0, 8.8)]
+    assert got == [("not working", "female", "elder", 12, 0, 0), ("working", "male", "young", 9, 1.5, 2)]
+
+
+def test_weighted_averages(spark):
+    (row,) = ops.weighted_cohort_averages(sample(spark), "weight").collect()  # a3 has no weight
+    assert tuple(row)[:3] == ("working", "male", "young")
+    assert tuple(row)[3:] == pytest.approx(((10 + 3 * 8 + 2 * 9) / 6, 3 / 4, (1 + 3 * 5) / 6))
 
 
 def test_labels_and_eligibility(spark):
@@ -165,9 +173,7 @@ def test_medians_within_rank_bounds(spark, sf001):
             assert ranks and any(abs(r - n / 2) <= tol for r in range(ranks[0], ranks[-1] + 1))
 
 
-@pytest.mark.parametrize("broadcast_ids", [0, 1_000_000])
-def test_audit_splits_quarantine_and_clean(spark, scratch, monkeypatch, broadcast_ids):
-    monkeypatch.setattr(plans, "BROADCAST_IDS", broadcast_ids)
+def test_audit_splits_quarantine_and_clean(spark, scratch):
     cols = "tucaseid string, teage double, t010101 double, t050101 double"
     rows = [
         ("a", 30.0, 1000.0, 440.0),  # passes
