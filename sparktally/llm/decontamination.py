@@ -120,6 +120,7 @@ class BenchmarkIndex:
     forms: dict[bytes, int]
     weights: np.ndarray
     latent: np.ndarray  # of each word; the last row, all zero, is that of words the benchmark lacks
+    lengths: np.ndarray  # of each word's row in ``latent``
     vectors: np.ndarray
     owner: np.ndarray
     items: list[tuple[int, list[bytes], list[bytes]]]
@@ -130,19 +131,24 @@ class BenchmarkIndex:
         if not words:
             return {}
         at = _places(words, self.forms)
-        square = self.weights[at] ** 2
-        whole = np.concatenate([[0], np.cumsum(square)])
-        shared = np.concatenate([[0], np.cumsum(np.where(at < len(self.weights) - 1, square, 0))])
+        whole = np.concatenate([[0], np.cumsum(self.weights[at] ** 2)])
+        reach = np.concatenate([[0], np.cumsum(self.lengths[at])])
         starts = np.arange(0, max(len(words) - WINDOW + STRIDE, 1), STRIDE)
         ends = np.minimum(starts + WINDOW, len(words))
         norm = whole[ends] - whole[starts]
-        # No cosine is higher than the part that the benchmark's words have in a passage.
-        near = np.flatnonzero(shared[ends] - shared[starts] >= MIN_COSINE**2 * norm)
+        # In latent space a passage is no longer than its words together, and no cosine is higher
+        # than the part of its length that it keeps there.
+        near = np.flatnonzero((reach[ends] - reach[starts]) ** 2 >= MIN_COSINE**2 * norm)
         found: dict[int, tuple[float, float]] = {}
         plain: list[bytes] = []
         for part in np.array_split(near, -(-len(near) // _SEARCHED)) if len(near) else ():
+            latent = self._latent(at, starts[part])
+            kept = np.flatnonzero(np.einsum("ij,ij->i", latent, latent) >= MIN_COSINE**2 * norm[part])
+            if not len(kept):
+                continue
+            part, latent = part[kept], latent[kept]
             lengths = np.sqrt(np.maximum(norm[part], 1e-9)).astype(np.float32)
-            cosines = (self._latent(at, starts[part]) / lengths[:, None]) @ self.vectors.T
+            cosines = (latent / lengths[:, None]) @ self.vectors.T
             windows, passages = np.nonzero(cosines >= MIN_COSINE)
             if len(windows) and not plain:
                 plain = [w.strip(_SIGNS) for w in words]
@@ -199,7 +205,8 @@ def _index(docs: DataFrame, benchmark: DataFrame) -> BenchmarkIndex | None:
     vectors = _vectors(places, weights) @ basis
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     latent = np.vstack([weights[:-1, None] * basis, np.zeros(basis.shape[1])]).astype(np.float32)
-    return BenchmarkIndex(forms, weights, latent, vectors.astype(np.float32), np.array([i for i, _ in passages]), items)
+    owner = np.array([i for i, _ in passages])
+    return BenchmarkIndex(forms, weights, latent, np.linalg.norm(latent, axis=1), vectors.astype(np.float32), owner, items)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
