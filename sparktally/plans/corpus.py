@@ -51,7 +51,7 @@ def rank_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_terms_from_index(spark: SparkSession, folder: str) -> DataFrame:
-    return corpus.rank_terms_from_index(inverted_index(spark, folder))
+    return corpus.rank_terms_from_postings(term_doc_pairs(spark, folder))
 
 
 def rank_mentioned_terms(spark: SparkSession, folder: str) -> DataFrame:

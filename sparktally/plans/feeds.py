@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktally.functions.posts import display_line
 from sparktally.operators import posts as post_ops
 from sparktally.operators.ordering import number_rows
-from sparktally.session import read_table, run_dir
+from sparktally.session import read_if_written, read_table, run_dir
 from sparktally.sources.feeds import json_objects_to_maps, quarantine_report, stage_feed_posts
 from sparktally.sources.terms import load_terms
 
@@ -83,14 +82,7 @@ def trending_feed_job(spark: SparkSession, folder: str) -> DataFrame:
     lists = read_table(spark, folder, "term_lists")
     words = sorted({w for name in KEYWORD_LISTS for w in load_terms(lists, name)})
     out = run_dir(spark, "trending_feed_job")
-    return trending_feed_posts(pages(spark, folder), words, out).orderBy("position")
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return trending_feed_posts(pages(spark, folder), words, out)
 
 
 STORED_SCHEMA = "text string, site string, score int, page_id bigint, pos int, fetched_at timestamp"
@@ -108,18 +100,18 @@ def ingest_feed_pages(feed_pages: DataFrame, store: str) -> DataFrame:
     """
     spark = feed_pages.sparkSession
     parsed = stage_feed_posts(feed_pages, run_dir(spark, "feed_ingest_staging"))
-    bad_pages_old = _read_or_empty(spark, f"{store}/quarantine_pages",
+    bad_pages_old = read_if_written(spark, f"{store}/quarantine_pages",
                                    "page_id bigint, site string, format string, reason string")
     parsed.bad_pages.join(bad_pages_old.select("page_id"), "page_id", "left_anti").write.mode(
         "append").parquet(f"{store}/quarantine_pages")
-    bad_posts_old = _read_or_empty(spark, f"{store}/quarantine_posts",
+    bad_posts_old = read_if_written(spark, f"{store}/quarantine_posts",
                                    "page_id bigint, pos int, site string, element string, reason string")
     parsed.bad_posts.join(bad_posts_old.select("page_id", "pos"), ["page_id", "pos"],
                           "left_anti").write.mode("append").parquet(f"{store}/quarantine_posts")
-    posts_old = _read_or_empty(spark, f"{store}/posts", POSTS_SCHEMA)
+    posts_old = read_if_written(spark, f"{store}/posts", POSTS_SCHEMA)
     parsed.posts.join(posts_old.select("page_id", "pos"), ["page_id", "pos"], "left_anti").write.mode(
         "append").parquet(f"{store}/posts")
-    stored_old = _read_or_empty(spark, f"{store}/stored", STORED_SCHEMA)
+    stored_old = read_if_written(spark, f"{store}/stored", STORED_SCHEMA)
     firsts = post_ops.dedupe(parsed.posts, ("text",), feed_arrival())
     fresh = firsts.join(stored_old.select("text"), "text", "left_anti")
     fresh.select("text", "site", "score", "page_id", "pos", "fetched_at").write.mode(

@@ -48,7 +48,9 @@ def term_ranking_job(
         "line_no", F.monotonically_increasing_id()
     )
     articles = stage_parse(lines, f"{out}/parsed").rows
-    corpus.term_doc_pairs(articles, terms).write.partitionBy("term").parquet(f"{out}/index")
+    # Few files per term, and several tasks for a term that most articles mention.
+    postings = corpus.term_doc_pairs(articles, terms).hint("rebalance", "term")
+    postings.write.partitionBy("term").parquet(f"{out}/index")
     # With its types given, numeric terms stay text and an index without postings can be read.
     index = spark.read.schema("line_no long, title string, term string").parquet(f"{out}/index")
 

@@ -76,14 +76,12 @@ def top_post(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_posts(spark: SparkSession, folder: str) -> DataFrame:
-    ranked = ops.rank_posts(deduplicated(spark, folder).select(*ops.POST_COLUMNS))
-    return ranked.orderBy("position")
+    return ops.rank_posts(deduplicated(spark, folder).select(*ops.POST_COLUMNS))
 
 
 def trending_posts(spark: SparkSession, folder: str) -> DataFrame:
     lists = keyword_lists(spark, folder)
-    ranked = ops.trending(deduplicated(spark, folder).select(*ops.POST_COLUMNS), lists)
-    return ranked.orderBy("position")
+    return ops.trending(deduplicated(spark, folder).select(*ops.POST_COLUMNS), lists)
 
 
 def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -41,3 +42,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from ``folder``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one with ``schema`` before its first row.
+
+    Any other reason why it can't be read is raised: a store taken for empty would be filled twice.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], schema)

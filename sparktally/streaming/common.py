@@ -8,9 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from sparktally.session import read_if_written
+
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def file_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -36,10 +41,21 @@ def epoch_appender(path: str, before: Callable[[DataFrame, int], None] | None =
 
 def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Rows appended by :func:`epoch_appender`, or an empty frame before the first batch."""
+    return read_if_written(spark, path, schema + ", epoch bigint")
+
+
+def start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query that keeps its state in RocksDB, off the executors' heap.
+
+    The setting holds for this query alone.  One restarted from a checkpoint keeps the kind of
+    store that it began with.
+    """
+    before = spark.conf.get(STATE_STORE_CONF)
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB)
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema + ", epoch bigint")
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE_CONF, before)
 
 
 def run_until_drained(*queries) -> None:

@@ -21,7 +21,13 @@ from pyspark.sql import functions as F
 
 from sparktally.functions.posts import contains_any, truncated_score
 from sparktally.operators.ordering import number_rows
-from sparktally.streaming.common import epoch_appender, file_stream, read_appended, run_until_drained
+from sparktally.streaming.common import (
+    epoch_appender,
+    file_stream,
+    read_appended,
+    run_until_drained,
+    start_with_state_on_disk,
+)
 
 POST_SCHEMA = (
     "tweet_id bigint, site string, user string, text string, score int, arrived_at timestamp"
@@ -56,36 +62,26 @@ def stream_posts(tweets: DataFrame) -> DataFrame:
 
 
 def stream_upsert_posts(
-    spark: SparkSession, source_dir: str, out: str, checkpoint: str, files_per_batch: int = 1,
-    keywords: Sequence[str] | None = None,
+    spark: SparkSession, source_dir: str, out: str, checkpoint: str, files_per_batch: int = 1
 ) -> DataFrame:
     """Merge the post log landing in ``source_dir`` into the store at ``out``/stored.
 
     Each batch appends, per text not yet stored, its first-arriving row; stored rows are never
-    rewritten.  With ``keywords``, new winners holding any keyword are also appended to
-    ``out``/trending in the same batch.  Returns the stored set.
+    rewritten.  Returns the stored set.
     """
     winners = first_arrivals(stream_posts(file_stream(spark, source_dir, files_per_batch)))
     store = epoch_appender(f"{out}/stored")
-    hot_store = epoch_appender(f"{out}/trending")
 
     def append(batch: DataFrame, epoch_id: int) -> None:
-        fresh = new_winners(batch).persist()
-        try:
-            store(fresh, epoch_id)
-            if keywords:
-                hot_store(fresh.where(contains_any("text", keywords)), epoch_id)
-        finally:
-            fresh.unpersist()
-
-    query = (
+        store(new_winners(batch), epoch_id)
+
+    writer = (
         winners.writeStream.outputMode("update")
         .foreachBatch(append)
         .option("checkpointLocation", f"{checkpoint}/stored")
         .trigger(availableNow=True)
-        .start()
     )
-    run_until_drained(query)
+    run_until_drained(start_with_state_on_disk(spark, writer))
     return stored_posts(spark, f"{out}/stored")
 
 
@@ -102,8 +98,9 @@ def stream_trending(
 ) -> DataFrame:
     """Maintain the trending list while the post log lands in ``source_dir``.
 
-    Returns the trending posts numbered by score (nulls last), then text.
+    Returns the trending posts numbered by score (nulls last), then text.  They are read from the
+    stored set, so posts stored before a keyword was asked for count too.
     """
-    stream_upsert_posts(spark, source_dir, out, checkpoint, files_per_batch, keywords)
-    hot = stored_posts(spark, f"{out}/trending")
+    stream_upsert_posts(spark, source_dir, out, checkpoint, files_per_batch)
+    hot = stored_posts(spark, f"{out}/stored").where(contains_any("text", keywords))
     return number_rows(hot, [F.col("score").desc_nulls_last(), F.col("text").asc()])

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktally.streaming.common import epoch_appender, file_stream, read_appended, run_until_drained
+from sparktally.streaming.common import (
+    epoch_appender,
+    file_stream,
+    read_appended,
+    run_until_drained,
+    start_with_state_on_disk,
+)
 
 COUNT_SCHEMA = "site string, window_start timestamp, n_posts bigint"
 
@@ -27,14 +33,13 @@ def stream_posts_per_hour(
         .agg(F.count(F.lit(1)).cast("long").alias("n_posts"))
         .select("site", F.col("w.start").alias("window_start"), "n_posts")
     )
-    query = (
+    writer = (
         counts.writeStream.outputMode("update")
         .foreachBatch(epoch_appender(f"{out}/counts"))
         .option("checkpointLocation", f"{checkpoint}/counts")
         .trigger(availableNow=True)
-        .start()
     )
-    run_until_drained(query)
+    run_until_drained(start_with_state_on_disk(spark, writer))
     return hourly_counts(spark, f"{out}/counts")
 
 

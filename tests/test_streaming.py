@@ -71,10 +71,14 @@ def test_first_arrival_store_and_trending(spark, scratch):
     stored = first_arrival.stream_upsert_posts(spark, src, out, ck)
     assert sorted(r.tweet_id for r in stored.collect()) == [1, 2]
     land(spark, b2, TWEETS, src)
-    stored = first_arrival.stream_upsert_posts(spark, src, out, ck, keywords=["iPhone", "android", "ipad"])
+    words = ["iPhone", "android", "plain"]
+    trending = first_arrival.stream_trending(spark, src, words, out, ck)
+    stored = first_arrival.stored_posts(spark, f"{out}/stored")
     log = spark.createDataFrame(b1 + b2, TWEETS)
     want = post_ops.dedupe(post_ops.posts_from_log(log)).select(*post_ops.POST_COLUMNS)
     assert sorted(tuple(r) for r in stored.collect()) == sorted(tuple(r) for r in want.collect())
+    # Posts stored before the keywords were given are in the list too.
+    assert sorted(map(tuple, trending.collect())) == sorted(map(tuple, post_ops.trending(want, {"k": words}).collect()))
 
 
 def test_trending_stream_matches_batch(spark, scratch):
