@@ -19,6 +19,9 @@ WINDOW, STRIDE = 16, 8
 RANK = 256
 #: Cosine between a passage and a benchmark passage from which their words are compared.
 MIN_COSINE = 0.35
+#: Part of its length that a benchmark passage keeps in the latent space it is searched in.  The
+#: rest is lost to its cosines, those with its own copies included.
+MIN_KEPT = 0.98
 #: Part of an item's words, and of its answer's, that a document holds in the same order.
 MIN_OVERLAP, MIN_ANSWER = 0.7, 0.5
 #: Benchmark items that are searched for in one pass over the documents.
@@ -27,6 +30,8 @@ BLOCK_ITEMS = 10_000
 _SEARCHED = 1024
 #: Benchmark passages that one task multiplies.
 _MULTIPLIED = 2048
+#: Benchmark passages whose vectors are held at once, and that share a space that loses nothing.
+_HELD = 128
 _SIGNS = b".,;:!?\"'()[]"
 
 
@@ -66,12 +71,14 @@ def word_weights(docs: DataFrame, vocabulary: list[bytes]) -> np.ndarray:
     return np.append(weights, weights.mean())
 
 
-def _vectors(places: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
-    """The TF-IDF vectors of passages over the benchmark's words, each of length 1."""
-    found = np.zeros((len(places), len(weights) - 1))
-    for row, each in zip(found, places):
-        np.add.at(row, each, weights[each])
-    return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
+def _vectors(places: list[np.ndarray], weights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The TF-IDF vectors of passages, each of length 1, some at a time with the words they cover."""
+    for start in range(0, len(places), _HELD):
+        part = places[start : start + _HELD]
+        words, at = np.unique(np.concatenate(part), return_inverse=True)
+        found = np.zeros((len(part), len(words)))
+        np.add.at(found, (np.repeat(np.arange(len(part)), [len(each) for each in part]), at), weights[words[at]])
+        yield words, found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
 
 
 def latent_space(passages: DataFrame, weights: np.ndarray, rounds: int = 3) -> np.ndarray:
@@ -88,8 +95,8 @@ def latent_space(passages: DataFrame, weights: np.ndarray, rounds: int = 3) -> n
         def multiply(batches: Iterator[pd.DataFrame], basis: np.ndarray = basis) -> Iterator[pd.DataFrame]:
             total = np.zeros_like(basis)
             for batch in batches:
-                rows = _vectors(list(batch["places"]), weights)
-                total += rows.T @ (rows @ basis)
+                for words, rows in _vectors(list(batch["places"]), weights):
+                    total[words] += rows.T @ (rows @ basis[words])
             yield pd.DataFrame({"row": np.arange(len(total)), "product": list(total)})
 
         parts = passages.mapInPandas(multiply, "row int, product array<double>")
@@ -113,16 +120,64 @@ def common_subsequence(a: list[bytes], b: list[bytes]) -> int:
     return len(a) - open_.bit_count()
 
 
+@dataclass
+class LatentSpace:
+    """Some benchmark passages in a latent space that keeps nearly their full length."""
+
+    rows: np.ndarray  # the row in ``latent`` of each place
+    latent: np.ndarray  # of each word; the last row, all zero, is that of words the space lacks
+    lengths: np.ndarray  # of each row of ``latent``
+    vectors: np.ndarray
+    owner: np.ndarray
+
+    @classmethod
+    def of(cls, words: np.ndarray, basis: np.ndarray, weights: np.ndarray, vectors: np.ndarray, owner: np.ndarray) -> LatentSpace:
+        """The space that ``basis`` spans over ``words``, with passages of ``vectors`` in it."""
+        rows = np.full(len(weights), len(words))
+        rows[words] = np.arange(len(words))
+        latent = np.vstack([weights[words, None] * basis, np.zeros(basis.shape[1])]).astype(np.float32)
+        vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+        return cls(rows, latent, np.linalg.norm(latent, axis=1), vectors.astype(np.float32), owner)
+
+    def near(self, places: np.ndarray, starts: np.ndarray, ends: np.ndarray, norm: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Each window, of squared length ``norm``, that is near a passage: its number, the item, the cosine."""
+        at = self.rows[places]
+        reach = np.concatenate([[0], np.cumsum(self.lengths[at])])
+        # In latent space a passage is no longer than its words together, and no cosine is higher
+        # than the part of its length that it keeps there.
+        near = np.flatnonzero((reach[ends] - reach[starts]) ** 2 >= MIN_COSINE**2 * norm)
+        for part in np.array_split(near, -(-len(near) // _SEARCHED)) if len(near) else ():
+            latent = self._latent(at, starts[part])
+            kept = np.flatnonzero(np.einsum("ij,ij->i", latent, latent) >= MIN_COSINE**2 * norm[part])
+            if not len(kept):
+                continue
+            part, latent = part[kept], latent[kept]
+            lengths = np.sqrt(np.maximum(norm[part], 1e-9)).astype(np.float32)
+            cosines = (latent / lengths[:, None]) @ self.vectors.T
+            windows, passages = np.nonzero(cosines >= MIN_COSINE)
+            yield from zip(part[windows].tolist(), self.owner[passages].tolist(), cosines[windows, passages].tolist())
+
+    def _latent(self, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The windows at ``starts`` in latent space, each the sum of its strides, which overlap."""
+        each = starts[:, None] // STRIDE + np.arange(WINDOW // STRIDE)
+        used = np.zeros(each[-1, -1] + 1, bool)
+        used[each] = True
+        strides, at = np.flatnonzero(used), np.cumsum(used) - 1
+        words = strides[:, None] * STRIDE + np.arange(STRIDE)
+        words = np.where(words < len(rows), rows[np.minimum(words, len(rows) - 1)], len(self.latent) - 1)
+        sums = np.zeros((len(strides), self.latent.shape[1]), np.float32)
+        for column in words.T:
+            sums += self.latent[column]
+        return sum(sums[at[column]] for column in each.T)
+
+
 @dataclass
 class BenchmarkIndex:
-    """The passages of some benchmark items in latent space, and what to compare with them."""
+    """Some benchmark items, the latent spaces that hold their passages, and what to compare."""
 
     forms: dict[bytes, int]
     weights: np.ndarray
-    latent: np.ndarray  # of each word; the last row, all zero, is that of words the benchmark lacks
-    lengths: np.ndarray  # of each word's row in ``latent``
-    vectors: np.ndarray
-    owner: np.ndarray
+    spaces: list[LatentSpace]
     items: list[tuple[int, list[bytes], list[bytes]]]
 
     def leaks(self, text: str | None) -> dict[int, tuple[float, float]]:
@@ -132,29 +187,15 @@ class BenchmarkIndex:
             return {}
         at = _places(words, self.forms)
         whole = np.concatenate([[0], np.cumsum(self.weights[at] ** 2)])
-        reach = np.concatenate([[0], np.cumsum(self.lengths[at])])
         starts = np.arange(0, max(len(words) - WINDOW + STRIDE, 1), STRIDE)
         ends = np.minimum(starts + WINDOW, len(words))
         norm = whole[ends] - whole[starts]
-        # In latent space a passage is no longer than its words together, and no cosine is higher
-        # than the part of its length that it keeps there.
-        near = np.flatnonzero((reach[ends] - reach[starts]) ** 2 >= MIN_COSINE**2 * norm)
         found: dict[int, tuple[float, float]] = {}
         plain: list[bytes] = []
-        for part in np.array_split(near, -(-len(near) // _SEARCHED)) if len(near) else ():
-            latent = self._latent(at, starts[part])
-            kept = np.flatnonzero(np.einsum("ij,ij->i", latent, latent) >= MIN_COSINE**2 * norm[part])
-            if not len(kept):
-                continue
-            part, latent = part[kept], latent[kept]
-            lengths = np.sqrt(np.maximum(norm[part], 1e-9)).astype(np.float32)
-            cosines = (latent / lengths[:, None]) @ self.vectors.T
-            windows, passages = np.nonzero(cosines >= MIN_COSINE)
-            if len(windows) and not plain:
-                plain = [w.strip(_SIGNS) for w in words]
-            for i, passage in zip(windows.tolist(), passages.tolist()):
-                item_id, item, answer = self.items[self.owner[passage]]
-                cosine, k = float(cosines[i, passage]), part[i]
+        for space in self.spaces:
+            for k, owner, cosine in space.near(at, starts, ends, norm):
+                plain = plain or [w.strip(_SIGNS) for w in words]
+                item_id, item, answer = self.items[owner]
                 if item_id in found and found[item_id][0] >= cosine:
                     continue
                 around = plain[max(0, starts[k] - len(item)) : ends[k] + len(item)]
@@ -166,18 +207,23 @@ class BenchmarkIndex:
                     found[item_id] = (cosine, overlap)
         return found
 
-    def _latent(self, places: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The windows at ``starts`` in latent space, each the sum of its strides, which overlap."""
-        each = starts[:, None] // STRIDE + np.arange(WINDOW // STRIDE)
-        used = np.zeros(each[-1, -1] + 1, bool)
-        used[each] = True
-        strides, at = np.flatnonzero(used), np.cumsum(used) - 1
-        words = strides[:, None] * STRIDE + np.arange(STRIDE)
-        words = np.where(words < len(places), places[np.minimum(words, len(places) - 1)], len(self.latent) - 1)
-        sums = np.zeros((len(strides), self.latent.shape[1]), np.float32)
-        for column in words.T:
-            sums += self.latent[column]
-        return sum(sums[at[column]] for column in each.T)
+
+def _spaces(places: list[np.ndarray], owner: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> list[LatentSpace]:
+    """The space of ``basis`` with the passages it keeps, and further ones for all others.
+
+    Many passages with few words in common need more dimensions than one space has.  Those that
+    it would cut short are dealt out to small spaces, each spanned by its own passages.
+    """
+    vectors = np.vstack([rows @ basis[words] for words, rows in _vectors(places, weights)])
+    kept = np.linalg.norm(vectors, axis=1) >= MIN_KEPT
+    spaces = []
+    if kept.any():
+        spaces.append(LatentSpace.of(np.arange(len(basis)), basis, weights, vectors[kept], owner[kept]))
+    others = np.flatnonzero(~kept)
+    for start, (words, rows) in enumerate(_vectors([places[i] for i in others], weights)):
+        own = np.linalg.qr(rows.T)[0]
+        spaces.append(LatentSpace.of(words, own, weights, rows @ own, owner[others[start * _HELD :][:_HELD]]))
+    return spaces
 
 
 def _index(docs: DataFrame, benchmark: DataFrame) -> BenchmarkIndex | None:
@@ -202,11 +248,8 @@ def _index(docs: DataFrame, benchmark: DataFrame) -> BenchmarkIndex | None:
     # Each partition returns a product as large as the basis, so they are few.
     frame = frame.coalesce(-(-len(places) // _MULTIPLIED))
     basis = latent_space(frame, weights)
-    vectors = _vectors(places, weights) @ basis
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    latent = np.vstack([weights[:-1, None] * basis, np.zeros(basis.shape[1])]).astype(np.float32)
     owner = np.array([i for i, _ in passages])
-    return BenchmarkIndex(forms, weights, latent, np.linalg.norm(latent, axis=1), vectors.astype(np.float32), owner, items)
+    return BenchmarkIndex(forms, weights, _spaces(places, owner, weights, basis), items)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

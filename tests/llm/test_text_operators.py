@@ -167,6 +167,15 @@ def test_leaks(spark, odd_docs, no_docs):
     assert decontamination.find_leaks(no_docs, benchmark).count() == 0
 
 
+def test_copies_of_many_distinct_items_are_found(spark):
+    """Passages with few words in common need more dimensions than one latent space has."""
+    words = np.random.default_rng(1).integers(0, 10_000, (5_000, 24))
+    items = [(i, " ".join(f"w{w}" for w in row)) for i, row in enumerate(words.tolist())]
+    docs = [(k, " so it went on ".join(text for _, text in items[k * 50 : k * 50 + 50])) for k in range(100)]
+    found = decontamination.find_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i // 50, i) for i in range(5_000)}
+
+
 def test_language_model(spark, odd_docs, no_docs):
     docs = odd_docs.selectExpr("*", "coalesce(doc_id, 0) % 3 > 0 as learned")
     counts = Counter(w for r in docs.where("learned").collect() for w in [*(r.text or "").lower().split(), "\n"])
