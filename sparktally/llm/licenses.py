@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import re
+from importlib import resources
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +41,18 @@ KNOWN_NOTICES = {
     "All rights reserved": ["All rights reserved."],
 }
 
+#: Titles that the full texts in ``license_texts`` go by, besides none.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD", "BSD Zero Clause License (0BSD)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License'],
+    "Zlib": ["zlib License", "The zlib License"],
+    "Unlicense": ["The Unlicense"],
+    "BSL-1.0": ["Boost Software License - Version 1.0 - August 17th, 2003"],
+}
+
 #: Spellings, in canonical text, that mean the same as another in a license.
 SAME_SPELLING = {
     "licence": "license",
@@ -54,10 +68,17 @@ SAME_SPELLING = {
 _ASCII_SIGNS = bytes(b if b == 10 or chr(b).isalnum() or b > 127 else 32 for b in range(256))
 _OTHER_SIGNS = "©®™«»·–—‘’“”•…\u00a0"
 _COPYRIGHT = ("copyright", "(c)", "©")
+#: A copyright mark, unless it goes on as the terms of a license do when a line breaks before it.
+_COPYRIGHT_LINE = re.compile(
+    r"""[ \t*#/;-]*(?:©|\(c\)(?!\ (?:you\ must|under|affirmer|prominently|accompany|if|for)\b)
+    |copyright\b(?!-)(?![ ,;.:"')]*(?:$|(?:notice|patent|holder|owner|law|disclaimer|interest|statement|permission|treaty|doctrine)
+    |(?:and|or|of|on|in|are|is|if|those|resulting|the\ (?:software|library|program))\b)))""",
+    re.VERBOSE,
+)
 
 
 def _is_copyright(line: str) -> bool:
-    return line.lstrip(" \t*#/;-").startswith(_COPYRIGHT) and "licen" not in line
+    return "licen" not in line and _COPYRIGHT_LINE.match(line) is not None
 
 
 def canonical_lines(text: str | None) -> list[bytes]:
@@ -87,10 +108,26 @@ def _license_digests(texts: pd.Series) -> pd.Series:
     return pd.Series(found, dtype=object)
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """The complete licenses, each in the forms it is handed out in: (license, text)."""
+    found = []
+    for file in resources.files("sparktally.llm").joinpath("license_texts").iterdir():
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        bodies = [text]
+        if name == "Apache-2.0":  # often without the appendix on how to apply it
+            terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+            bodies += [terms, terms + end]
+        if name.startswith("BSD-"):  # with bullets for numbers, and after a line on reserved rights
+            bodies.append(re.sub(r"(?m)^\s*\d\. ", "* ", text))
+            bodies += ["All rights reserved.\n" + body for body in bodies]
+        found += [(name, f"{title}\n{body}") for title in ["", *TITLES.get(name, [])] for body in bodies]
+    return found
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in notices as rows of ``license`` and ``text``."""
+    """The built-in notices and complete licenses as rows of ``license`` and ``text``."""
     rows = [(name, text) for name, texts in KNOWN_NOTICES.items() for text in texts]
-    return spark.createDataFrame(rows, "license string, text string")
+    return spark.createDataFrame(rows + full_texts(), "license string, text string")
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:

@@ -9,6 +9,7 @@ import hashlib
 import math
 import os
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -147,6 +148,17 @@ def test_licenses(spark, odd_docs):
     assert licenses.scan_licenses(odd_docs, known).count() == 0
 
 
+def test_complete_licenses(spark):
+    """Neither other line breaks nor another copyright line hide a license."""
+    texts = dict(licenses.full_texts())
+    names = ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Zlib", "Apache-2.0"]
+    wraps = [(name, width) for name in names for width in range(30, 100, 3)]
+    # The holder is made up for the test.
+    rows = [(i, "Copyright (c) 2021 A. Writer\n\n" + textwrap.fill(texts[name], width)) for i, (name, width) in enumerate(wraps)]
+    got = licenses.scan_licenses(spark.createDataFrame(rows, DOCS), licenses.known_licenses(spark)).where("unit = 0")
+    assert {(r.doc_id, r.license) for r in got.collect()} == {(i, name) for i, (name, _) in enumerate(wraps)}
+
+
 def test_snapshots_of_longer_conversations_go(spark):
     # Chat turns made up for the test.
     turns = [("user", "hello"), ("assistant", "hi <|im_end|>"), ("user", None), (None, "bye")]
