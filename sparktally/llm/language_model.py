@@ -9,6 +9,7 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +17,11 @@ from sparktally.llm.common import PerWord, lower_words, staged
 
 #: Bytes of context at most.
 ORDER = 8
-#: Contexts of one length that are used at most: each holds this share of the corpus or more.
+#: Contexts of one length that tasks hold at most: each has this share of the corpus or more.
 MAX_CONTEXTS = 1 << 20
 #: The commonest words, whose costs every task holds; the costs of other words are joined.
 COMMON_WORDS = 200_000
-#: Pairs of common words that serve as contexts at most: each holds this share of the corpus or more.
+#: Pairs of common words that tasks hold at most: each has this share of the corpus or more.
 MAX_PAIRS = 1 << 23
 #: What ends a text; no word can hold it.
 END = b"\n"
@@ -47,8 +48,9 @@ class ByteTrie:
     all are equally likely.
     """
 
-    def __init__(self, counts: dict[bytes, int]) -> None:
+    def __init__(self, counts: dict[bytes, int], common: ByteTrie | None = None) -> None:
         self.next: dict[bytes, dict[int, int]] = {}
+        self.common = common.next if common else {}  # further contexts
         for sequence, n in counts.items():
             self.next.setdefault(sequence[:-1], {})[sequence[-1]] = n
 
@@ -57,7 +59,7 @@ class ByteTrie:
         context, byte = sequence[:-1], sequence[-1]
         total, ruled_out = 0.0, {}
         for start in range(len(context) + 1):
-            seen = self.next.get(context[start:])
+            seen = self.next.get(context[start:]) or self.common.get(context[start:])
             if not seen:
                 continue
             kinds = len(seen) - len(ruled_out)
@@ -70,6 +72,12 @@ class ByteTrie:
             ruled_out = seen
         return total - math.log10(256 - len(ruled_out))
 
+    def lacks(self, context: bytes) -> bytes | None:
+        """The shortest end of ``context`` that is no context here; none if all are."""
+        if context in self.next:
+            return None
+        return next((end for k in range(len(context) - 1, -1, -1) if (end := context[k:]) not in self.next), None)
+
 
 def _common_places(text: str | None, place: dict[bytes, int]) -> tuple[list[bytes], np.ndarray]:
     """The tokens of ``text``, and the place of each among the common words or -1."""
@@ -82,60 +90,40 @@ def _after(at: np.ndarray, end: int) -> np.ndarray:
     return np.concatenate([[end], at[:-1]])
 
 
-class WordContexts:
-    """What follows whole words: the contexts that are tried before those inside a word.
-
-    ``keys`` are pairs of places (context * ``width`` + word) and ``n`` how often each was counted.
-    As in the trie, a context keeps one count for each word it knows in case that another follows;
-    then the bytes decide, without the words that the context has ruled out.
-    """
-
-    def __init__(self, keys: np.ndarray, n: np.ndarray, times: np.ndarray, costs: np.ndarray) -> None:
-        order = np.argsort(keys)
-        self.width, self.keys, n = len(times), keys[order], n[order]
-        context, word = np.divmod(self.keys, max(self.width, 1))
-        sums = lambda x=None: np.bincount(context, x, self.width)
-        weight = times + sums()
-        ruled_out = np.minimum(sums(10.0 ** costs[word]), 0.999)
-        escape = (weight - sums(n)) / np.maximum(weight, 1)
-        # The last entry is that of contexts beyond the common words, which know nothing.
-        self.escape = np.append(np.where(sums() > 0, np.log10(np.maximum(escape, 1e-12) / (1 - ruled_out)), 0), 0)
-        self.found = np.log10(n / weight[context])
-
-    def log10(self, before: np.ndarray, at: np.ndarray, costs: np.ndarray) -> np.ndarray:
-        """The log10 probability of the words ``at``, whose bytes alone cost ``costs``."""
-        escaped = self.escape[before] + costs
-        if not len(self.keys):
-            return escaped
-        keys = np.where((before >= 0) & (at >= 0), before * self.width + at, -1)
-        i = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[i] == keys, self.found[i], escaped)
-
-
-def _pair_counts(docs: DataFrame, place: dict[bytes, int]) -> DataFrame:
-    """How often each common word follows another in the learned texts (``pair``, ``n``)."""
+def _pair_counts(docs: DataFrame) -> DataFrame:
+    """How often each ``word`` follows another (``before``) in the learned texts (``n``)."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        gathered, n = [], 0
+        counts: Counter = Counter()
 
-        def counted() -> pd.DataFrame:
-            pair, times = np.unique(np.concatenate(gathered), return_counts=True)
-            return pd.DataFrame({"pair": pair, "n": times})
+        def gathered() -> pd.DataFrame:
+            before, word = zip(*counts) if counts else ((), ())
+            frame = pd.DataFrame({"before": before, "word": word, "n": list(counts.values())})
+            counts.clear()
+            return frame
 
         for batch in batches:
             for text in batch["text"]:
-                at = _common_places(text, place)[1]
-                before = _after(at, place.get(END, -1))
-                gathered.append((before * len(place) + at)[(before >= 0) & (at >= 0)])
-                n += len(at)
-                if n > 4 * _GATHERED:
-                    yield counted()
-                    gathered, n = [], 0
-        if gathered:
-            yield counted()
+                tokens = [END, *lower_words(text), END]
+                counts.update(zip(tokens, tokens[1:]))
+                if len(counts) > _GATHERED:
+                    yield gathered()
+        yield gathered()
+
+    pairs = docs.where("learned").select("text").mapInPandas(count, "before binary, word binary, n long")
+    return pairs.groupBy("before", "word").agg(F.sum("n").alias("n"))
+
 
-    pairs = docs.where("learned").select("text").mapInPandas(count, "pair long, n long")
-    return pairs.groupBy("pair").agg(F.sum("n").alias("n"))
+def word_contexts(pairs: DataFrame) -> DataFrame:
+    """What each word (``before``) leaves to those that follow it, from ``pairs`` with their ``cost``.
+
+    As in the trie, a context keeps one count for each word it knows in case that another follows
+    (``escape``, a log10); then the bytes decide, without the words that the context has ruled out.
+    A word it knows has its share of ``weight``.
+    """
+    sums = pairs.groupBy("before").agg(F.sum("n").alias("n"), F.count("*").alias("kinds"), F.sum(F.expr("pow(10, cost)")).alias("ruled_out"))
+    escape = F.log10(F.expr("kinds / (n + kinds) / (1 - least(ruled_out, 0.999D))"))
+    return sums.select("before", F.expr("n + kinds").alias("weight"), escape.alias("escape"))
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
@@ -164,11 +152,12 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_all").alias("n_all"))
 
 
-def train(words: DataFrame) -> ByteTrie:
-    """The trie of all words (``word``, ``n``), counted in Spark and kept to a bounded size.
+def byte_costs(words: DataFrame) -> DataFrame:
+    """``words`` (``word``, ``n``, ``n_all``) with the ``cost`` of their bytes, as a log10.
 
-    Contexts too rare to matter, each holding less than one part in MAX_CONTEXTS of the corpus,
-    are dropped as a whole; shorter ones then decide.
+    Tasks hold the common contexts.  The others are dealt out by their shortest end that is not
+    common, together with the bytes to be coded after them, so all contexts of a byte meet in one
+    place.  No such group is large, as its contexts together are rare.
     """
 
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -188,7 +177,51 @@ def train(words: DataFrame) -> ByteTrie:
     total = all_orders.where("length(context) = 0").agg(F.sum("n")).first()[0] or 0
     kept = all_orders.groupBy("context").agg(F.sum("n").alias("in_context")).where(F.col("in_context") * MAX_CONTEXTS >= total)
     rows = all_orders.join(kept, "context", "left_semi").select("sequence", "n").toArrow()
-    return ByteTrie(dict(zip(rows["sequence"].to_pylist(), rows["n"].to_pylist())))
+    common = ByteTrie(dict(zip(rows["sequence"].to_pylist(), rows["n"].to_pylist())))
+
+    def begin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        logs, lacks = PerWord(common.log10), PerWord(common.lacks)
+        for batch in batches:
+            costs, groups, rare = [], [], []
+            for word in batch["word"]:
+                sequences = list(_sequences(bytes(word)))
+                ends = [lacks[sequence[:-1]] for sequence in sequences]
+                costs.append(sum(logs[q] for q, end in zip(sequences, ends) if end is None))
+                groups.append([end for end in ends if end is not None])
+                rare.append([q for q, end in zip(sequences, ends) if end is not None])
+            yield batch.assign(cost=costs, group=groups, rare=rare)
+
+    def group(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ends = [common.lacks(bytes(sequence)[:-1]) for sequence in batch["sequence"]]
+            yield batch.assign(group=ends)[[end is not None for end in ends]]
+
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        now, trie, logs = None, ByteTrie({}, common), {}
+        for batch in batches:
+            words, costs = [], []
+            for end, sequence, n, word in zip(batch["group"], batch["sequence"], batch["n"], batch["word"]):
+                if end != now:
+                    now, logs = end, {}
+                    trie.next.clear()
+                if word is None:
+                    trie.next.setdefault(sequence[:-1], {})[sequence[-1]] = int(n)
+                    continue
+                if sequence not in logs:
+                    logs[sequence] = trie.log10(sequence)
+                words.append(word)
+                costs.append(logs[sequence])
+            yield pd.DataFrame({"word": words, "more": costs})
+
+    begun = staged(words.mapInPandas(begin, "word binary, n long, n_all long, cost double, group array<binary>, rare array<binary>"), "language-model")
+    coded = begun.select("word", F.explode(F.arrays_zip("group", "rare")).alias("at"))
+    coded = coded.select("at.group", F.col("at.rare").alias("sequence"), F.lit(0).cast("long").alias("n"), "word")
+    learned = all_orders.select("sequence", "n").mapInPandas(group, "sequence binary, n long, group binary")
+    both = learned.select("group", "sequence", "n", F.lit(None).cast("binary").alias("word")).unionAll(coded)
+    # Nulls come first: what a group has learned precedes what is coded with it.
+    both = both.repartition("group").sortWithinPartitions("group", "word")
+    more = both.mapInPandas(finish, "word binary, more double").groupBy("word").agg(F.sum("more").alias("more"))
+    return begun.join(more, "word", "left").select("word", "n", "n_all", F.expr("cost + coalesce(more, 0)").alias("cost"))
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -202,36 +235,36 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     The longest context is the whole word before.  If it knows the next word, that settles all its
     bytes at once.  If not, they are coded in the context of the bytes before them in the word, so
-    each distinct word has one such cost, found once for the whole corpus.  Tasks hold the costs of
-    the commonest words and their pairs; other words are joined with theirs and summed up, which
-    spreads well, as none of them is common.
+    each distinct word has one such cost, found once for the whole corpus.  Every word of a text
+    adds this cost and that of leaving it as a context; pairs that were learned add what they gain
+    over that.  Tasks hold the commonest words and pairs; others are joined with theirs and summed
+    up, which spreads well, as none of them is common.
     """
     words = staged(_word_counts(docs), "language-model")
     total, kinds = words.agg(F.sum("n"), F.sum((F.col("n") > 0).cast("long"))).first()
     total, kinds = total or 0, kinds or 0
-    trie = train(words)
-
-    def cost(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        logs = PerWord(trie.log10)
-        for batch in batches:
-            batch["cost"] = [sum(map(logs.__getitem__, _sequences(bytes(w)))) for w in batch["word"]]
-            yield batch
-
+    costs = staged(byte_costs(words), "language-model")
+    pairs = staged(_pair_counts(docs).join(costs.select("word", "cost"), "word"), "language-model")
+    contexts = staged(word_contexts(pairs), "language-model")
+    gain = F.log10(F.col("n") / F.col("weight")) - F.col("escape") - F.col("cost")
+    gains = staged(pairs.join(contexts, "before").select("before", "word", "n", gain.alias("gain")), "language-model")
     base = F.log10((F.col("n") + 0.5) / (total + 0.5 * (kinds + 1)))
     costs = staged(
-        words.mapInPandas(cost, "word binary, n long, n_all long, cost double").select(
-            "word", "n", "n_all", (F.col("n") > 0).cast("int").alias("known"), base.alias("base"), "cost"
+        costs.join(contexts.withColumnRenamed("before", "word"), "word", "left").select(
+            "word", "n_all", (F.col("n") > 0).cast("int").alias("known"), base.alias("base"), F.expr("cost + coalesce(escape, 0)").alias("cost")
         ),
         "language-model",
     )
-    common = costs.orderBy(F.desc("n_all"), "word").limit(COMMON_WORDS).toArrow()
+    common = costs.orderBy(F.desc("n_all"), "word").limit(COMMON_WORDS).toArrow().combine_chunks()
     place = {word: i for i, word in enumerate(common["word"].to_pylist())}
     values = np.array([common[c].to_numpy() for c in ("known", "base", "cost")], float).T
     values = np.vstack([values, np.zeros(3)])  # other words are added later
-    if place:
-        pairs = _pair_counts(docs, place).where(F.col("n") * MAX_PAIRS >= total).toArrow()
-        pairs = [pairs[c].to_numpy() for c in ("pair", "n")]
-        contexts = WordContexts(*pairs, common["n"].to_numpy(), values[:-1, 2])
+    held = gains.where(F.col("n") * MAX_PAIRS >= total).select("before", "word", "gain").toArrow()
+    before, word = (pc.fill_null(pc.index_in(held[c], value_set=common["word"]), -1).to_numpy().astype(np.int64) for c in ("before", "word"))
+    keys = np.where((before >= 0) & (word >= 0), before * len(place) + word, -2)
+    order = np.argsort(keys)
+    # The first entry stands for no pair.
+    keys, gained = np.append(-3, keys[order]), np.append(0.0, held["gain"].to_numpy()[order])
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -239,28 +272,36 @@ def score_texts(docs: DataFrame) -> DataFrame:
             for text in batch.pop("text"):
                 tokens, at = _common_places(text, place)
                 known, base, cost = values[at].T
-                score = contexts.log10(_after(at, place.get(END, -1)), at, cost).sum()
-                rows.append((len(tokens), int(known.sum()), base.sum(), score, [tokens[i] for i in np.flatnonzero(at < 0)]))
-            columns = ["n_tokens", "n_known", "base_score", "score", "others"]
+                before = _after(at, place.get(END, -1))
+                pair = np.where((before >= 0) & (at >= 0), before * len(place) + at, -1)
+                i = np.minimum(np.searchsorted(keys, pair), len(keys) - 1)
+                hit = keys[i] == pair
+                others, rare = np.flatnonzero(at < 0), np.flatnonzero(~hit).tolist()
+                score = cost.sum() + gained[i[hit]].sum()
+                rows.append((len(tokens), int(known.sum()), base.sum(), score, [tokens[k] for k in others], [tokens[k - 1] for k in rare], [tokens[k] for k in rare]))
+            columns = ["n_tokens", "n_known", "base_score", "score", "others", "before", "after"]
             yield batch.reset_index(drop=True).join(pd.DataFrame(rows, columns=columns))
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, learned boolean, n_tokens long, n_known long, base_score double, score double, others array<binary>"
+    schema = f"doc_id {id_type}, learned boolean, n_tokens long, n_known long, base_score double, score double, others array<binary>, before array<binary>, after array<binary>"
     scored = docs.select("doc_id", "learned", "text").mapInPandas(add, schema)
     scored = staged(scored.withColumn("row", F.monotonically_increasing_id()), "language-model")
     others = (
         scored.select("row", F.explode("others").alias("word"))
-        .join(costs.drop("n", "n_all"), "word")
+        .join(costs.drop("n_all"), "word")
         .groupBy("row")
         .agg(*[F.sum(c).alias(f"other_{c}") for c in ("known", "base", "cost")])
     )
+    rare = scored.select("row", F.explode(F.arrays_zip("before", "after")).alias("pair"))
+    rare = rare.select("row", "pair.before", F.col("pair.after").alias("word")).join(gains, ["before", "word"])
+    rare = rare.groupBy("row").agg(F.sum("gain").alias("gain"))
     with_others = lambda c, more: (F.col(c) + F.coalesce(more, F.lit(0))).alias(c)
-    return scored.join(others, "row", "left").select(
+    return scored.join(others, "row", "left").join(rare, "row", "left").select(
         "doc_id",
         "learned",
         "n_tokens",
-        with_others("n_known", "other_known"),
+        with_others("n_known", F.col("other_known")),
         F.lit(total).cast("long").alias("train_tokens"),
-        with_others("base_score", "other_base"),
-        with_others("score", "other_cost"),
+        with_others("base_score", F.col("other_base")),
+        with_others("score", F.coalesce("other_cost", F.lit(0)) + F.coalesce("gain", F.lit(0))),
     )

@@ -204,12 +204,24 @@ def test_byte_model_gives_probabilities():
     assert sum(10 ** trie.log10(b"  " + bytes([b])) for b in range(256)) == pytest.approx(1)
 
 
-def test_word_contexts_give_probabilities():
+def test_word_contexts_give_probabilities(spark):
     """After each word, those that the context knows and those that it leaves to the bytes add up to 1."""
-    costs = np.log10(np.array([0.5, 0.3, 0.2]))
-    contexts = language_model.WordContexts(np.array([1, 0, 5]), np.array([2, 3, 4]), np.array([9, 4, 1]), costs)
-    for before in (0, 1, 2, -1):
-        at = np.arange(3)
-        logs = contexts.log10(np.full(3, before), at, costs)
-        assert np.isclose((10**logs).sum(), 1)
-    assert contexts.log10(np.array([1]), np.array([2]), costs[2:])[0] > costs[2]
+    shares = {"a": 0.5, "b": 0.3, "c": 0.2}
+    pairs = {("a", "b"): 2, ("a", "a"): 3, ("b", "c"): 4}
+    rows = [(before, word, n, math.log10(shares[word])) for (before, word), n in pairs.items()]
+    contexts = language_model.word_contexts(spark.createDataFrame(rows, "before string, word string, n long, cost double")).collect()
+    assert {r.before for r in contexts} == {"a", "b"}
+    for r in contexts:
+        left = {w: 10**r.escape * share for w, share in shares.items() if (r.before, w) not in pairs}
+        assert sum(left.values()) + sum(n for (b, _), n in pairs.items() if b == r.before) / r.weight == pytest.approx(1)
+        assert r.before == "a" or left["a"] < shares["a"]
+
+
+def test_rare_words_pairs_and_contexts_count_in_full(spark, odd_docs, monkeypatch):
+    """What tasks hold in memory is a matter of speed alone."""
+    docs = odd_docs.selectExpr("*", "coalesce(doc_id, 0) % 3 > 0 as learned")
+    scores = lambda: sorted(r.score for r in language_model.score_texts(docs).collect())
+    want = scores()
+    for limit, n in (("MAX_CONTEXTS", 20), ("COMMON_WORDS", 5), ("MAX_PAIRS", 20)):
+        monkeypatch.setattr(language_model, limit, n)
+    assert scores() == pytest.approx(want)
