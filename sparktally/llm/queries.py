@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sparktally.llm import (
     bpe,
+    byte_transducer,
     chat,
     decontamination,
     exact_dedup,
@@ -16,16 +17,23 @@ from sparktally.llm import (
     licenses,
     line_dedup,
     ngram_join,
+    prefix_trie,
     quality,
+    token_alignment,
     toxicity,
 )
 from sparktally.llm.common import id_bucket
 from sparktally.session import read_table
 
 
+def tokenizer_file(name: str) -> str:
+    """A file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def default_tokenizer() -> str:
-    """The byte-level BPE file in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    """The byte-level BPE file with which texts are encoded for training."""
+    return tokenizer_file("byte_bpe_50k.json")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,3 +100,34 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").withColumn("learned", id_bucket("doc_id", 5) != 1)
     scores = language_model.score_texts(docs).withColumn("held_out", ~F.col("learned"))
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def token_alignment_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut each document, and how usual its pairs of overlapping tokens are."""
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    docs = read_table(spark, folder, "documents")
+    aligned = token_alignment.align(docs, bpe.read_tokenizer(default_tokenizer())["pieces"], model, digest)
+    return token_alignment.document_scores(aligned).withColumnRenamed("groups", "groups_sha256")
+
+
+def multilingual_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts under a vocabulary for many languages, with digests of ids and decoded text."""
+    ranks = byte_transducer.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return byte_transducer.decode(byte_transducer.encode(docs, ranks), ranks, text="decoded").select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def conversation_trie(spark: SparkSession, folder: str) -> DataFrame:
+    """The prefix trie of conversations, each branched off the first one of its hundred.
+
+    The checksum of a conversation's id says how many turns, five at most, it takes from there.
+    """
+    origin, kept = F.expr("conv_id - conv_id % 100"), F.crc32(F.col("conv_id").cast("string")) % 6
+    return prefix_trie.prefix_trie(read_table(spark, folder, "conversations"), origin, kept, most_kept=5)
