@@ -15,7 +15,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,8 @@ from sparktally.llm.common import PerWord
 #: Steps between states that a worker keeps before it starts afresh, and distinct words with ids.
 MAX_STEPS = 400_000
 MAX_WORDS = 200_000
+#: Texts that a worker turns into Python strings at a time.
+TEXTS_AT_ONCE = 500
 #: Tokens that the decoder turns into bytes at a time.
 DECODED_AT_ONCE = 65_536
 #: The rank of a merge that never happens.
@@ -174,6 +176,25 @@ class WordIds:
         return b"".join([self.encode_part(first), *[self.of[f" {word}"] for word in others]])
 
 
+_words: dict[int, WordIds] = {}
+
+
+def _word_ids(ranks: dict[bytes, int]) -> WordIds:
+    """The states and words of this worker, which later tasks on it go on using."""
+    key = hash(frozenset(ranks.items()))
+    if key not in _words:
+        _words.clear()
+        _words[key] = WordIds(ranks)
+    return _words[key]
+
+
+def _in_parts(arrays: Iterator[pa.Array]) -> Iterator[list]:
+    """The values of all arrays as short lists, so that few of them are in memory twice."""
+    for array in arrays:
+        for start in range(0, len(array), TEXTS_AT_ONCE):
+            yield array[start : start + TEXTS_AT_ONCE].to_pylist()
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids") -> DataFrame:
     """``docs`` with the token ids of each whole text, packed as in files of training tokens.
 
@@ -181,11 +202,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: st
     Texts are never shuffled, so repeated rows and rows without an id need no special care.
     """
 
-    @F.pandas_udf("binary")
-    def encoded(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = WordIds(ranks)
-        for batch in texts:
-            yield pd.Series([words.encode(t or "") for t in batch], dtype=object)
+    @F.arrow_udf("binary")
+    def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words = _word_ids(ranks)
+        for part in _in_parts(texts):
+            yield pa.array([words.encode(t or "") for t in part], pa.binary())
 
     return docs.withColumn(ids, encoded(F.col(text)))
 
@@ -208,10 +229,10 @@ def decoded_text(ids: bytes | None, tokens: dict[int, bytes]) -> str:
 def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "ids", text: str = "text") -> DataFrame:
     """``docs`` with the text that the packed ``ids`` stand for; null ids give an empty text."""
 
-    @F.pandas_udf("string")
-    def decoded(packed: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def decoded(packed: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = {rank: token for token, rank in ranks.items()}
-        for batch in packed:
-            yield pd.Series([decoded_text(ids, tokens) for ids in batch], dtype=object)
+        for part in _in_parts(packed):
+            yield pa.array([decoded_text(ids, tokens) for ids in part], pa.string())
 
     return docs.withColumn(text, decoded(F.col(ids)))
