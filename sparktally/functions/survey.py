@@ -72,6 +72,11 @@ def balanced_sum(cols: Sequence[str]) -> Column:
     return F.expr(_balanced([quoted(c) for c in cols], "+"))
 
 
+def total_minutes(cols: Sequence[str]) -> Column:
+    """Sum of many columns in which a null counts as 0."""
+    return F.expr(_balanced([f"coalesce({quoted(c)}, 0D)" for c in cols] or ["0D"], "+"))
+
+
 def any_null(cols: Sequence[str]) -> Column:
     """True when any of ``cols`` is null, as one balanced OR built in a single JVM call."""
     if not cols:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparktally.functions.text import mentioned_terms, mentions, nonempty_tokens
+from sparktally.session import run_dir
 
 # Functions of this module run in Python workers; shipping them by value means the workers
 # need no installed copy of the package.
@@ -154,6 +155,34 @@ def token_doc_counts(articles: DataFrame) -> DataFrame:
     )
 
 
+def token_cooccurrence(articles: DataFrame, one_in: int = 10) -> DataFrame:
+    """Pairs of tokens that at least one article in ``one_in`` mentions together.
+
+    Returns ``token_a`` < ``token_b``, ``n_docs`` with both, and ``n_a`` and ``n_b`` with either.
+    A pair is no more frequent than its rarer token, so tokens below the threshold are dropped
+    before pairs are formed.  The tokens left are written first: their number is at most ``one_in``
+    times the mean number of tokens in an article, and Spark picks the join by their size.
+    """
+    spark = articles.sparkSession
+    least = articles.count() / one_in
+    path = f"{run_dir(spark, 'token_cooccurrence')}/frequent"
+    token_doc_counts(articles).where(F.col("n_docs") >= least).write.parquet(path)
+    frequent = spark.read.parquet(path)
+    mentioned = articles.select("line_no", F.explode(nonempty_tokens("text")).alias("token"))
+    together = mentioned.join(frequent, "token", "left_semi").groupBy("line_no").agg(
+        F.sort_array(F.collect_list("token")).alias("tokens")
+    )
+    pairs = (
+        together.select("tokens", F.posexplode("tokens").alias("i", "token_a"))
+        .select("token_a", F.explode(F.expr("slice(tokens, i + 2, size(tokens))")).alias("token_b"))
+        .groupBy("token_a", "token_b")
+        .agg(F.count("*").alias("n_docs"))
+        .where(F.col("n_docs") >= least)
+    )
+    n = {side: frequent.select(F.col("token").alias(f"token_{side}"), F.col("n_docs").alias(f"n_{side}")) for side in "ab"}
+    return pairs.join(n["a"], "token_a").join(n["b"], "token_b").select("token_a", "token_b", "n_docs", "n_a", "n_b")
+
+
 def top_tokens(articles: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` tokens in the most articles, ties by token, with ``rank`` 1..k.
 

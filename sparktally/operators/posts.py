@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparktally.functions.posts import contains_any, display_line, truncated_score
@@ -199,6 +199,33 @@ def keyword_list_counts(
     return full.select(source_col, stacked.alias("s")).select(source_col, "s.list_name", "s.n_texts")
 
 
+def daily_interest(tweets: DataFrame, topics: Mapping[str, Sequence[str]], days: int = 7) -> DataFrame:
+    """How many posts and shares each topic draws day by day, and over the last ``days`` days.
+
+    A post belongs to each topic of which its text contains a keyword, and to the UTC day on which
+    it first arrived, with that row's share count (null counts 0).  Every day between the first and
+    the last arrival of any row has a row for each topic: ``platform``, ``day``, ``n_posts``,
+    ``total_score``, and both sums over the running days.  Only texts with a keyword are shuffled.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("arrived_at") / 86_400_000_000).cast("int"))
+    names = F.array_compact(F.array(*[F.when(contains_any("text", words), name) for name, words in topics.items()]))
+    matching = keyword_filter(posts_from_log(tweets), [w for words in topics.values() for w in words])
+    found = (
+        dedupe(matching)
+        .select(F.explode(names).alias("platform"), day.alias("day"), F.coalesce("score", F.lit(0)).alias("score"))
+        .groupBy("platform", "day")
+        .agg(F.count("*").alias("n_posts"), F.sum("score").alias("total_score"))
+    )
+    span = tweets.agg(F.min(day).alias("first"), F.max(day).alias("last")).where("first is not null")
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("day")).select(
+        F.explode(F.array(*[F.lit(name) for name in topics])).alias("platform"), "day"
+    )
+    sums = ["n_posts", "total_score"]
+    recent = Window.partitionBy("platform").orderBy("day").rowsBetween(1 - days, 0)
+    filled = calendar.join(found, ["platform", "day"], "left").fillna(0, sums)
+    return filled.select("*", *[F.sum(c).over(recent).alias(f"{c}_{days}d") for c in sums])
+
+
 def display_lines(rows: DataFrame, user_col: str = "site") -> DataFrame:
     """``tweet_id`` and the two-line display string of every row with text and a share count."""
     ok = rows.where(F.col("text").isNotNull() & F.col("retweets").isNotNull())

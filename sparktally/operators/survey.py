@@ -128,6 +128,34 @@ def cohort_averages_typed(summary: DataFrame) -> DataFrame:
     return typed_summary(cohort_averages(typed_summary(summary)))
 
 
+def group_comparison(summary: DataFrame) -> DataFrame:
+    """Mean hours of each measure for all respondents and for each working status, sex and age.
+
+    Returns ``dimension``, ``group_name``, ``measure``, ``n`` (values that aren't null),
+    ``mean_hours`` and ``std_error``, the standard error of the mean (null below two values).  Two
+    groups differ by more than chance if their means lie several standard errors apart.  All
+    groupings are made in one pass.
+    """
+    stats = summary.groupingSets([[], *[[k] for k in KEYS]], *KEYS).agg(
+        *[F.grouping(k).alias(f"not_{k}") for k in KEYS],
+        F.array(
+            *[
+                F.struct(
+                    F.lit(m).alias("measure"),
+                    F.count(m).alias("n"),
+                    F.avg(m).alias("mean_hours"),
+                    F.when(F.count(m) > 1, F.stddev_samp(m) / F.sqrt(F.count(m))).alias("std_error"),
+                )
+                for m in MEASURES
+            ]
+        ).alias("stats"),
+    )
+    dimension = F.coalesce(*[F.when(F.col(f"not_{k}") == 0, k) for k in KEYS], F.lit("all"))
+    return stats.select(
+        dimension.alias("dimension"), F.coalesce(*KEYS, F.lit("all")).alias("group_name"), F.inline("stats")
+    )
+
+
 def approx_cohort_medians(summary: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median of each measure per cohort from a bounded quantile sketch.
 

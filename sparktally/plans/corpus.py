@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktally.operators import corpus, quality
+from sparktally.operators import corpus, quality, search
 from sparktally.session import read_table, run_dir
 from sparktally.sources.articles import parse_articles as parse_articles_op
 from sparktally.sources.terms import load_terms
@@ -62,6 +62,18 @@ def term_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.term_cooccurrence(articles(spark, folder), ranking_terms(spark, folder))
 
 
+def term_cooccurrence_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of tokens that a tenth of the articles mention together."""
+    return corpus.token_cooccurrence(articles(spark, folder))
+
+
+def article_search_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Index the dump, then answer each term list with its ten most relevant articles."""
+    index = f"{run_dir(spark, 'article_search_job')}/index"
+    search.write_index(articles(spark, folder), index)
+    return search.search(spark, index, read_table(spark, folder, "term_lists"))
+
+
 def top_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.top_tokens(articles(spark, folder), 100)
 

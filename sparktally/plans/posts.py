@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparktally.operators import influence
 from sparktally.operators import posts as ops
 from sparktally.session import read_table, run_dir
 from sparktally.sources import jsonl
@@ -151,3 +152,13 @@ def approx_distinct_texts_per_site(spark: SparkSession, folder: str) -> DataFram
     return tweets(spark, folder).groupBy("site").agg(
         F.approx_count_distinct("text", 0.01).cast("long").alias("n_texts_est")
     )
+
+
+def account_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts by how much influential accounts repeat their posts."""
+    return influence.account_influence(tweets(spark, folder))
+
+
+def platform_interest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Day by day, the posts and shares that each phone platform draws."""
+    return ops.daily_interest(tweets(spark, folder), keyword_lists(spark, folder))

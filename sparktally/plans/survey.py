@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparktally.operators import survey as ops
+from sparktally.operators.day_types import day_types
 from sparktally.session import read_table, run_dir
 from sparktally.functions.survey import age_band, sex_label, working_status
 
@@ -70,6 +71,16 @@ def survey_weighted_averages(spark: SparkSession, folder: str) -> DataFrame:
     return ops.weighted_cohort_averages(responses(spark, folder), "tufnwgtp")
 
 
+def time_use_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily hours of women and men, working or not, and of age bands, with standard errors."""
+    return ops.group_comparison(survey_summary(spark, folder))
+
+
+def diary_day_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Five typical days; each diary's type is written beside them."""
+    return day_types(responses(spark, folder), run_dir(spark, "diary_day_types"))
+
+
 def survey_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Audit the survey; rows of failing ids go to a quarantine table, passing ids to a clean
     table with their single version.
@@ -93,8 +104,10 @@ def audit_survey(survey: DataFrame, out: str) -> DataFrame:
     audit = spark.read.parquet(f"{out}/audit")
     audit.where(~ops.passes_audit()).select("tucaseid").write.parquet(f"{out}/failing")
     failing = spark.read.parquet(f"{out}/failing")
-    survey.join(failing, "tucaseid", "left_semi").write.parquet(f"{out}/quarantine")
-    ops.unpack_row(versions.join(failing, "tucaseid", "left_anti"), survey).write.parquet(
+    # A missing id fails like others, so it has to find itself among the failing ones.
+    fails = lambda rows: rows["tucaseid"].eqNullSafe(failing["tucaseid"])
+    survey.join(failing, fails(survey), "left_semi").write.parquet(f"{out}/quarantine")
+    ops.unpack_row(versions.join(failing, fails(versions), "left_anti"), survey).write.parquet(
         f"{out}/clean"
     )
     return audit

@@ -7,6 +7,9 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from sparktally.functions.sqltext import quoted, sql_string
 
+#: Digits with an optional sign, point and exponent; spaces around them don't matter.
+DECIMAL_NUMBER = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+
 
 def wide_schema(columns: list[str]) -> StructType:
     """First column string, the rest double; all nullable, since empty fields read as null."""
@@ -53,17 +56,17 @@ def stage_wide_csv(spark: SparkSession, path: str, out: str) -> DataFrame:
 def cast_fields(raw: DataFrame) -> DataFrame:
     """Keep the first column as text and turn every other string column into a double.
 
-    A value that is not a number raises an error naming the column; null stays null.  ``12d`` and
-    ``1f``, which a cast would take for numbers, are none.
+    A value that is not a decimal number raises an error naming the column; null stays null.
+    ``12d``, ``0x1p3`` and ``NaN``, which a cast would take for numbers, are none.
     """
     first, rest = raw.columns[0], raw.columns[1:]
     typed = [f"CAST({quoted(first)} AS STRING) AS {quoted(first)}"]
     for c in rest:
-        col, value = quoted(c), f"try_cast({quoted(c)} AS DOUBLE)"
+        col = quoted(c)
         message = sql_string(f"not a number in column {c}: ")
         typed.append(
-            f"CASE WHEN {value} IS NULL AND {col} IS NOT NULL OR {col} RLIKE '[dDfF] *$'"
+            f"CASE WHEN {col} NOT RLIKE {sql_string(DECIMAL_NUMBER)}"
             f" THEN CAST(raise_error(concat({message}, {col})) AS DOUBLE)"
-            f" ELSE {value} END AS {col}"
+            f" ELSE CAST({col} AS DOUBLE) END AS {col}"
         )
     return raw.selectExpr(*typed)

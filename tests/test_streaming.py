@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sparktally.operators import corpus
 from sparktally.operators import posts as post_ops
 from sparktally.sources.articles import parse_articles
-from sparktally.streaming import first_arrival, hourly, term_counts
+from sparktally.streaming import breaches, first_arrival, hourly, sessions, term_counts
 
 TWEETS = ("tweet_id long, site string, user string, text string, retweets double, "
           "created_at timestamp, arrived_at timestamp")
@@ -108,3 +108,46 @@ def test_hourly_counts_with_late_rows_and_restart(spark, scratch):
         hour = r.created_at.replace(minute=0, second=0, microsecond=0)
         want[(r.site, hour)] = want.get((r.site, hour), 0) + 1
     assert got == want
+
+
+TAKEDOWNS = "takedown_id long, text string, requested_at timestamp"
+
+
+def test_breaches_in_any_order_and_after_a_restart(spark, scratch):
+    # Made-up posts and requests: a post read before its request, a replay, a request that came
+    # too late, two requests for one text, and texts that differ in case or are missing.
+    posts = [(1, "s1", "u", "stolen", 1.0, at(0), at(5)), (2, "s2", "u", "early", 1.0, at(0), at(1)), (3, "s1", "u", "Stolen", 1.0, at(0), at(6))]
+    more = [posts[0], (4, "s3", "u", "stolen", 1.0, at(0), at(3)), (5, "s3", "u", None, 1.0, at(0), at(9)), (6, "s3", "u", "late", 1.0, at(0), at(8))]
+    requests = [(1, "stolen", at(3)), (2, "early", at(2)), (3, "late", at(8))]
+    earlier = [(4, "stolen", at(2)), (5, None, at(0))]
+    want = [(1, "s1", at(5), at(2)), (4, "s3", at(3), at(2)), (6, "s3", at(8), at(8))]
+    for name, (first, second) in {"requests late": ((posts, earlier), (more, requests)), "posts late": ((more, requests), (posts, earlier))}.items():
+        place = f"{scratch}/{name.replace(' ', '-')}"
+        for rows, asked in (first, second):
+            land(spark, rows, TWEETS, f"{place}/posts")
+            land(spark, asked, TAKEDOWNS, f"{place}/takedowns")
+            got = breaches.stream_takedown_breaches(spark, f"{place}/posts", f"{place}/takedowns", f"{place}/out", f"{place}/ck")
+        assert sorted(map(tuple, got.collect())) == want
+
+
+def test_late_posts_extend_and_join_sessions(spark, scratch):
+    # Made-up posts: pauses of exactly 30 minutes and of just more, a session over midnight, and a
+    # late post between two sessions.
+    def post(i, user, minutes):
+        return (i, "s", user, None, 1.0, None if minutes is None else T0 + dt.timedelta(minutes=minutes), at(1))
+
+    minutes = {1: 0, 2: 30, 3: 90, 4: 1430, 5: 1445, 6: None}
+    first = [post(i, "ann", m) for i, m in minutes.items()] + [post(7, "bob", 10), post(8, "bob", 40.001)]
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    land(spark, first, TWEETS, src)
+
+    def found():
+        got = sessions.stream_posting_sessions(spark, src, out, ck).collect()
+        minute = lambda t: round((t - T0).total_seconds() / 60, 3)
+        return sorted((r.user, minute(r.session_start), minute(r.session_end), r.n_posts) for r in got)
+
+    bob = [("bob", 10, 10, 1), ("bob", 40.001, 40.001, 1)]
+    assert found() == [("ann", 0, 30, 2), ("ann", 90, 90, 1), ("ann", 1430, 1445, 2), *bob]
+    land(spark, [*first[:3], post(9, "ann", 60)], TWEETS, src)
+    assert found() == [("ann", 0, 90, 4), ("ann", 1430, 1445, 2), *bob]
+    assert found() == [("ann", 0, 90, 4), ("ann", 1430, 1445, 2), *bob]

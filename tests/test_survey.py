@@ -223,8 +223,14 @@ def test_audit_struct_rows_keep_types(spark):
     assert got == {"a": (2, 2), "b": (1, 1)}
 
 
-@pytest.mark.parametrize("value", ["12d", "1F", "x"])
-def test_cast_fields_rejects_numbers_with_a_type_suffix(spark, value):
+@pytest.mark.parametrize("value", ["12d", "1F", "x", "12d\t", "NaN", "Infinity", "0x1p3", ".", "1e"])
+def test_cast_fields_rejects_what_is_no_decimal_number(spark, value):
     raw = spark.createDataFrame([("1", value)], "id string, a string")
     with pytest.raises(Exception, match="not a number in column a"):
         cast_fields(raw).collect()
+
+
+def test_cast_fields_accepts_decimal_numbers(spark):
+    values = {"7": 7.0, " -1.50 ": -1.5, ".5": 0.5, "3.": 3.0, "1e3": 1000.0, "+2E-1": 0.2, None: None}
+    raw = spark.createDataFrame([("id", v) for v in values], "tucaseid string, a string")
+    assert [r.a for r in cast_fields(raw).collect()] == [*values.values()]
