@@ -34,7 +34,7 @@ def staged(df: DataFrame, job: str) -> DataFrame:
 class PerWord(dict):
     """``compute(word)`` of each distinct word, worked out once and kept up to ``limit`` words."""
 
-    def __init__(self, compute: Callable, limit: int = 500_000) -> None:
+    def __init__(self, compute: Callable, limit: int = 200_000) -> None:
         super().__init__()
         self.compute = compute
         self.limit = limit

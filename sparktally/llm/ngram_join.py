@@ -17,9 +17,7 @@ from sparktally.llm.common import PerWord, components, lower_words, staged
 #: N-grams that are ranked by how many texts hold them; all others count as rare.
 MAX_RANKED = 1 << 20
 #: N-grams that a task gathers before it counts them.
-_GATHERED = 4_000_000
-#: Bits of the table that tells which texts a later step may need.
-WANTED_SLOTS = 1 << 22
+_GATHERED = 1_000_000
 #: Words of 64 bits in the sketch of a set.
 SKETCH_WORDS = 8
 _SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
@@ -79,7 +77,7 @@ def _word_hashes() -> PerWord:
 def _common_ngrams(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The commonest n-grams, sorted, and how often each was counted.
 
-    Tasks leave out n-grams that they meet once among a few million.  The counts only order the
+    Tasks leave out n-grams that they meet once among a million.  The counts only order the
     n-grams, so a count that is off costs time, never a link.
     """
 
@@ -134,17 +132,8 @@ def _sketches(docs: DataFrame, by: Similarity) -> DataFrame:
     return rows.mapInPandas(sketch, schema.format(docs.schema["doc_id"].dataType.simpleString(), ", ".join(f"{s} long" for s in _SKETCH)))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, by: Similarity) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are linked, compared in full."""
-    left = sets.select(F.col("node").alias("a"), F.col("ngrams").alias("x"))
-    right = sets.select(F.col("node").alias("b"), F.col("ngrams").alias("y"))
-    both = F.size(F.array_intersect("x", "y"))
-    union = F.size("x") + F.size("y") - both
-    return pairs.join(left, "a").join(right, "b").where(100 * both >= by.percent * union).select("a", "b")
-
-
-def _sets(docs: DataFrame, wanted: DataFrame, by: Similarity) -> DataFrame:
-    """The n-grams of the ``wanted`` sets (``node``, ``set_key``, ``text_key``)."""
+def _sets(docs: DataFrame, nodes: DataFrame, by: Similarity) -> DataFrame:
+    """The n-grams of ``nodes`` (``node``, ``doc_id``, ``text_key``), each read from one text."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = _word_hashes()
@@ -152,19 +141,28 @@ def _sets(docs: DataFrame, wanted: DataFrame, by: Similarity) -> DataFrame:
             found = [shingles(text, by.words, hashes).view(np.int64) for text in batch["text"]]
             yield pd.DataFrame({"node": batch["node"], "ngrams": found})
 
-    # Most texts are not wanted.  A table of at most WANTED_SLOTS bits keeps them out of the join.
-    slot = F.pmod("text_key", F.lit(WANTED_SLOTS))
-    held = np.zeros(WANTED_SLOTS, bool)
-    held[wanted.select(slot.alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
-    held = np.packbits(held)
+    source = nodes.select("node", F.col("doc_id").alias("source"), F.col("text_key").alias("source_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("source")) & (F.xxhash64("text") == F.col("source_key"))
+    # Repeated rows go before their texts are cut, so no n-grams are shuffled for that.
+    texts = docs.join(source, same).select("node", "text").dropDuplicates(["node"])
+    return texts.mapInPandas(read, "node long, ngrams array<long>")
 
-    @F.pandas_udf("boolean")
-    def maybe_wanted(slots: pd.Series) -> pd.Series:
-        at = slots.to_numpy()
-        return pd.Series((held[at >> 3] >> (7 - (at & 7)) & 1).astype(bool))
 
-    texts = docs.select(F.xxhash64("text").alias("text_key"), "text").where(maybe_wanted(slot)).join(wanted, "text_key")
-    return texts.select("node", "text").mapInPandas(read, "node long, ngrams array<long>").dropDuplicates(["node"])
+def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, by: Similarity) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) of ``nodes`` whose sets are linked, compared in full.
+
+    Only texts in ``pairs`` are read again.  Pairs and wanted nodes are written first, so Spark
+    knows their size and shuffles texts and sets only where it has to.
+    """
+    pairs = staged(pairs, "ngram-join-pairs")
+    met = pairs.select("a").unionAll(pairs.select("b")).distinct().toDF("node")
+    wanted = staged(nodes.join(met, "node", "left_semi").select("node", "doc_id", "text_key"), "ngram-join-wanted")
+    sets = staged(_sets(docs, wanted, by), "ngram-join-sets")
+    left = pairs.join(sets.toDF("a", "x"), "a")
+    right = sets.toDF("b", "y").join(pairs.select("b").distinct(), "b", "left_semi")
+    both = F.size(F.array_intersect("x", "y"))
+    union = F.size("x") + F.size("y") - both
+    return left.join(right, "b").where(100 * both >= by.percent * union).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, by: Similarity = Similarity()) -> DataFrame:
@@ -183,7 +181,7 @@ def near_duplicates(docs: DataFrame, by: Similarity = Similarity()) -> DataFrame
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     sketches = staged(_sketches(docs, by), "ngram-join")
-    nodes = sketches.where("n > 0").dropDuplicates(["set_key"]).drop("doc_id")
+    nodes = sketches.where("n > 0").dropDuplicates(["set_key"])
     nodes = staged(nodes.withColumn("node", F.monotonically_increasing_id()), "ngram-join")
 
     groups = nodes.groupBy("prefix_key").agg(
@@ -199,12 +197,9 @@ def near_duplicates(docs: DataFrame, by: Similarity = Similarity()) -> DataFrame
     hubs = members.groupBy("place").agg(F.min_by(F.struct(*attributes), F.struct("rare", "node")).alias("hub"))
     hubs = hubs.select("place", "hub.*")
 
-    met = members.select("node").distinct()
-    sets = staged(_sets(docs, nodes.join(met, "node", "left_semi").select("node", "text_key"), by), "ngram-join")
-
     with_hub = members.alias("l").join(hubs.alias("r"), "place").where("l.node <> r.node").where(by.possible("l", "r"))
     pairs = with_hub.select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct()
-    found = staged(_verified(pairs, sets, by), "ngram-join")
+    found = staged(_verified(pairs, docs, nodes, by), "ngram-join")
 
     # Nodes with the same ``known`` hub are connected through it.
     known = found.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("known"))
@@ -219,7 +214,7 @@ def near_duplicates(docs: DataFrame, by: Similarity = Similarity()) -> DataFrame
         .select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
         .distinct()
     )
-    links = found.unionAll(_verified(rest, sets, by))
+    links = found.unionAll(_verified(rest, docs, nodes, by))
 
     roots = components(links)
     rows = sketches.select("doc_id", "n", "set_key").join(nodes.select("set_key", "node"), "set_key", "left")
