@@ -1,4 +1,4 @@
-"""Byte-level BPE: encode texts through tables of distinct words, decode ids through their pieces."""
+"""Byte-level BPE: encode texts through a table of distinct words, decode ids through their pieces."""
 
 from __future__ import annotations
 
@@ -8,16 +8,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparktally.llm.common import PerWord
+
 #: How byte-level BPE cuts text before merging: contractions, letters, numbers, signs, spaces.
 CUTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space next to other white space.
 _BESIDE_SPACE = re.compile(r" \s|\s ")
-#: Distinct words that a worker keeps with their ids before it starts afresh.
-MAX_WORDS = 1_000_000
+#: Distinct words, the commonest of a corpus, whose ids every task holds.
+COMMON_WORDS = 200_000
+#: Other words that a task keeps with their ids before it starts afresh.
+MAX_OTHERS = 100_000
+#: Texts that a task turns into Python strings at a time.
+TEXTS_AT_ONCE = 500
 
 
 def _byte_of_sign() -> dict[str, int]:
@@ -53,13 +60,15 @@ def read_tokenizer(path: str) -> dict[str, dict]:
 
 
 class WordTable:
-    """Encodes whole texts, running the merges once for each distinct word it meets."""
+    """Encodes whole texts by looking their words up in ``ids``."""
 
-    def __init__(self, pieces: dict[bytes, int], added: dict[str, int]) -> None:
+    def __init__(self, pieces: dict[bytes, int], added: dict[str, int], ids: dict[str, bytes]) -> None:
         self.merges = tiktoken.Encoding("words", pat_str=CUTS, mergeable_ranks=pieces, special_tokens=added)
-        self.ids: dict[str, bytes] = {}
+        self.ids = ids
+        self.others = PerWord(lambda word: self.merged(f" {word}"), MAX_OTHERS)
 
-    def _encoded(self, text: str) -> bytes:
+    def merged(self, text: str) -> bytes:
+        """The ids of ``text`` by merging, four bytes each."""
         return np.array(self.merges.encode(text, allowed_special="all"), np.int32).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
@@ -67,66 +76,45 @@ class WordTable:
 
         A space between two signs always starts a new word, so the ids of such words, put
         together in order, are those of the text.  Where a space has other white space beside it
-        words depend on each other, and the text is encoded in one go.
+        words depend on each other, and the text is merged as a whole.
         """
         if _BESIDE_SPACE.search(text):
-            return np.frombuffer(self._encoded(text), np.int32)
+            return np.frombuffer(self.merged(text), np.int32)
         first, *words = text.split(" ")
-        try:
-            found = [self.ids[word] for word in words]
-        except KeyError:
-            if len(self.ids) > MAX_WORDS:
-                self.ids.clear()
-            for word in {word for word in words if word not in self.ids}:
-                self.ids[word] = self._encoded(f" {word}")
-            found = [self.ids[word] for word in words]
-        return np.frombuffer(b"".join([self._encoded(first), *found]), np.int32)
-
-
-class PieceTable:
-    """Decodes ids by joining them with the bytes that they stand for."""
-
-    def __init__(self, pieces: dict[bytes, int], added: dict[str, int]) -> None:
-        of = {i: p for p, i in pieces.items()} | {i: text.encode() for text, i in added.items()}
-        each = [of.get(i, b"") for i in range(max(of) + 1)]
-        self.bytes = np.frombuffer(b"".join(each), np.uint8)
-        self.length = np.array([len(p) for p in each])
-        self.start = np.cumsum(self.length) - self.length
-
-    def decode(self, ids: np.ndarray | None) -> str:
-        """The text of ``ids``; unknown ids are skipped, bytes that aren't UTF-8 become U+FFFD."""
-        ids = np.asarray([] if ids is None else ids, float)
-        ids = ids[(ids >= 0) & (ids < len(self.length))].astype(np.int64)  # drops nulls too
-        length = self.length[ids]
-        shift = self.start[ids] - (np.cumsum(length) - length)
-        where = np.arange(length.sum()) + np.repeat(shift, length)
-        return self.bytes[where].tobytes().decode("utf-8", "replace")
-
-
-_tables: dict[tuple, WordTable] = {}
-
-
-def _word_table(pieces: dict[bytes, int], added: dict[str, int]) -> WordTable:
-    """The table of this worker, which later tasks on it go on using."""
-    key = (len(pieces), hash(frozenset(pieces.items())), tuple(sorted(added.items())))
-    if key not in _tables:
-        _tables.clear()
-        _tables[key] = WordTable(pieces, added)
-    return _tables[key]
-
-
-def encode(docs: DataFrame, tokenizer: dict[str, dict], text: str = "text", ids: str = "ids") -> DataFrame:
+        ids, others = self.ids.get, self.others
+        return np.frombuffer(b"".join([self.merged(first), *[ids(w) or others[w] for w in words]]), np.int32)
+
+
+def word_ids(docs: DataFrame, tokenizer: dict[str, dict], text: str = "text", most: int = COMMON_WORDS) -> dict[str, bytes]:
+    """The ``most`` common words of ``docs`` with their ids after a space, each merged once.
+
+    Words are counted by Spark, which combines equal ones before it shuffles them.
+    """
+
+    @F.pandas_udf("binary")
+    def merged(words: pd.Series) -> pd.Series:
+        return words.map(WordTable(**tokenizer, ids={}).others.__getitem__)
+
+    words = docs.select(F.explode(F.split(text, " ")).alias("word")).groupBy("word").count()
+    rows = words.orderBy(F.desc("count"), "word").limit(most).select("word", merged("word").alias("ids")).toArrow()
+    return dict(zip(rows["word"].to_pylist(), rows["ids"].to_pylist()))
+
+
+def encode(docs: DataFrame, tokenizer: dict[str, dict], text: str = "text", ids: str = "ids", most: int = COMMON_WORDS) -> DataFrame:
     """``docs`` with the token ids of each whole text as an array in column ``ids``.
 
-    Null and empty texts have no ids.  Each worker keeps a table of the distinct words that it has
-    met with their ids, and joins these by position, so texts are never shuffled.
+    Null and empty texts have no ids.  The ids of the commonest distinct words are worked out once
+    for all texts and joined back by position in every task; the table of these words has a fixed
+    size.  Rarer words are merged where they occur.  Texts are never shuffled.
     """
+    common = word_ids(docs, tokenizer, text, most)
 
-    @F.pandas_udf("array<int>")
-    def encoded(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = _word_table(**tokenizer)
-        for batch in texts:
-            yield pd.Series([words.encode(t or "") for t in batch], dtype=object)
+    @F.arrow_udf("array<int>")
+    def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words = WordTable(**tokenizer, ids=common)
+        for array in texts:
+            parts = [array[at : at + TEXTS_AT_ONCE].to_pylist() for at in range(0, len(array) or 1, TEXTS_AT_ONCE)]
+            yield pa.concat_arrays([pa.array([words.encode(t or "") for t in part], pa.list_(pa.int32())) for part in parts])
 
     return docs.withColumn(ids, encoded(F.col(text)))
 
@@ -134,14 +122,13 @@ def encode(docs: DataFrame, tokenizer: dict[str, dict], text: str = "text", ids:
 def decode(docs: DataFrame, tokenizer: dict[str, dict], ids: str = "ids", text: str = "text") -> DataFrame:
     """``docs`` with the text that each array of ``ids`` stands for in column ``text``.
 
-    Ids that the tokenizer lacks are skipped, bytes that aren't UTF-8 become U+FFFD, and a null
-    array gives an empty text.
+    Each id is joined with its piece by position, in the order of the array.  Ids that the
+    tokenizer lacks and nulls are skipped, bytes that aren't UTF-8 become U+FFFD, and a null array
+    gives an empty text.
     """
-
-    @F.pandas_udf("string")
-    def decoded(arrays: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table = PieceTable(**tokenizer)
-        for batch in arrays:
-            yield pd.Series([table.decode(a) for a in batch], dtype=object)
-
-    return docs.withColumn(text, decoded(F.col(ids)))
+    of = {i: piece for piece, i in tokenizer["pieces"].items()}
+    of |= {i: sign.encode() for sign, i in tokenizer["added"].items()}
+    # Pieces may hold parts of a character, so they are put together as hexadecimal digits.
+    pieces = F.split(F.lit(" ".join(of.get(i, b"").hex() for i in range(max(of) + 1))), " ")
+    digits = F.array_join(F.transform(ids, lambda i: F.get(pieces, i)), "")
+    return docs.withColumn(text, F.coalesce(F.make_valid_utf8(F.unhex(digits).cast("string")), F.lit("")))

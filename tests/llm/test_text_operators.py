@@ -135,9 +135,20 @@ def test_bpe_agrees_with_the_tokenizer_library(spark, odd_docs):
     own, library = bpe.read_tokenizer(path), Tokenizer.from_file(path)
     texts = ["I'm here  now \n\n ok", "<|endoftext|> a<|endoftext|>", "é 中文 ½ 😀 x \x1f", " lead", "trail "]
     docs = odd_docs.unionAll(spark.createDataFrame([(50 + i, t) for i, t in enumerate(texts)], DOCS))
-    for r in bpe.decode(bpe.encode(docs, own), own, text="back").collect():
-        assert r.ids == library.encode(r.text or "", add_special_tokens=False).ids
-        assert r.back == library.decode(r.ids, skip_special_tokens=False)
+    for most in (3, bpe.COMMON_WORDS):  # most words are rare, or none
+        for r in bpe.decode(bpe.encode(docs, own, most=most), own, text="back").collect():
+            assert r.ids == library.encode(r.text or "", add_special_tokens=False).ids
+            assert r.back == library.decode(r.ids, skip_special_tokens=False)
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer file")
+def test_decoding_odd_ids(spark):
+    own = bpe.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = own["pieces"]
+    half = ids["é".encode()[:1]]
+    rows = [(1, [ids[b"a"], None, -4, 10**6, ids[b"b"]]), (2, None), (3, []), (4, [half, ids[b"b"]]), (5, [ids[b"\0"]])]
+    got = bpe.decode(spark.createDataFrame(rows, "doc_id long, ids array<int>"), own).collect()
+    assert {r.doc_id: r.text for r in got} == {1: "ab", 2: "", 3: "", 4: "\ufffdb", 5: "\0"}
 
 
 def test_licenses(spark, odd_docs):
