@@ -12,15 +12,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparktally.llm.common import PerWord, components, lower_words, staged
+from sparktally.llm.common import components, lower_words, staged
 
 #: N-grams that are ranked by how many texts hold them; all others count as rare.
 MAX_RANKED = 1 << 20
 #: N-grams that a task gathers before it counts them.
 _GATHERED = 1_000_000
-#: Words of 64 bits in the sketch of a set.
-SKETCH_WORDS = 8
-_SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
+#: Bits in the sketch of a set at least.
+SKETCH_BITS = 512
 
 
 @dataclass(frozen=True)
@@ -34,21 +33,33 @@ class Similarity:
         """So many n-grams of a set of ``n``, in a common order, meet those of any linked set."""
         return n - -(-self.percent * n // 100) + 1 if n else 0
 
+    def sizes_fit(self, n: str, m: str) -> Column:
+        """Whether sets of ``n`` and ``m`` members can be linked."""
+        return 100 * F.least(n, m) >= self.percent * F.greatest(n, m)
+
     def possible(self, a: str, b: str) -> Column:
         """Whether sets with the sizes and sketches of ``a`` and ``b`` can be linked.
 
         A bit of a sketch is the parity of the members that fall on it, so two sets differ in as
-        many members as their sketches differ in bits, or more.
+        many members as their sketches differ in bits, or more.  The longer sketch is folded to
+        the length of the shorter.
         """
-        n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-        bits = [F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in _SKETCH]
-        return (
-            (100 * F.least(n, m) >= self.percent * F.greatest(n, m))
-            & (sum(bits[1:], bits[0]) * (100 + self.percent) <= (n + m) * (100 - self.percent))
-        )
+        x, y, n, m = (F.col(f"{side}.{c}") for c in ("sketch", "n") for side in (a, b))
+        words, xor = F.least(F.size(x), F.size(y)), lambda p, q: p.bitwiseXOR(q)
+        half = lambda s: F.zip_with(F.slice(s, 1, words), F.slice(s, words + 1, words), xor)
+        x, y = (F.when(F.size(s) == words, s).otherwise(half(s)) for s in (x, y))
+        differ = F.aggregate(F.zip_with(x, y, lambda p, q: F.bit_count(xor(p, q))), F.lit(0), lambda total, k: total + k)
+        return self.sizes_fit(f"{a}.n", f"{b}.n") & (differ * (100 + self.percent) <= (n + m) * (100 - self.percent))
+
 
+def _sketch(ngrams: np.ndarray) -> np.ndarray:
+    """The parities of ``ngrams``, with a bit for each of them or more, as 64-bit words."""
+    size = max(SKETCH_BITS, 1 << int(len(ngrams)).bit_length())
+    slots = (ngrams & np.uint64(size - 1)).astype(np.int64)
+    return np.packbits(np.bincount(slots, minlength=size).astype(np.uint8) & 1).view(np.int64)
 
-def _ngrams(text: str | None, size: int, hashes: PerWord) -> np.ndarray:
+
+def _ngrams(text: str | None, size: int) -> np.ndarray:
     """The 64-bit hashes of the ``size``-grams of ``text`` in order.
 
     A text of fewer words has one, its whole sequence; one without words has none.
@@ -56,7 +67,7 @@ def _ngrams(text: str | None, size: int, hashes: PerWord) -> np.ndarray:
     words = lower_words(text)
     if not words:
         return np.empty(0, np.uint64)
-    each = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    each = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     size = min(size, len(each))
     mixed = np.full(len(each) - size + 1, size, np.uint64)
     for i in range(size):
@@ -65,13 +76,9 @@ def _ngrams(text: str | None, size: int, hashes: PerWord) -> np.ndarray:
     return mixed
 
 
-def shingles(text: str | None, size: int, hashes: PerWord) -> np.ndarray:
+def shingles(text: str | None, size: int) -> np.ndarray:
     """The sorted hashes of the distinct ``size``-grams of ``text``."""
-    return np.unique(_ngrams(text, size, hashes))
-
-
-def _word_hashes() -> PerWord:
-    return PerWord(xxhash.xxh3_64_intdigest)
+    return np.unique(_ngrams(text, size))
 
 
 def _common_ngrams(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +89,7 @@ def _common_ngrams(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, gathered, n = _word_hashes(), [], 0
+        gathered, n = [], 0
 
         def repeated() -> pd.DataFrame:
             ngram, times = np.unique(np.concatenate(gathered), return_counts=True)
@@ -90,7 +97,7 @@ def _common_ngrams(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
 
         for batch in batches:
             for text in batch["text"]:
-                gathered.append(_ngrams(text, size, hashes))
+                gathered.append(_ngrams(text, size))
                 n += len(gathered[-1])
                 if n > _GATHERED:
                     yield repeated()
@@ -110,35 +117,31 @@ def _sketches(docs: DataFrame, by: Similarity) -> DataFrame:
     common, times = _common_ngrams(docs, by.words)
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = _word_hashes()
         for batch in batches:
             rows = []
             for text in batch.pop("text"):
-                ngrams = shingles(text, by.words, hashes)
+                ngrams = shingles(text, by.words)
                 rank = np.zeros(len(ngrams), np.int64)
                 if len(common):
                     at = np.minimum(np.searchsorted(common, ngrams), len(common) - 1)
                     rank = np.where(common[at] == ngrams, times[at], 0)
-                prefix = ngrams[np.lexsort((ngrams, rank))[: by.prefix(len(ngrams))]]
-                slots = (ngrams & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64)
-                bits = np.packbits(np.bincount(slots, minlength=64 * SKETCH_WORDS).astype(np.uint8) & 1)
+                prefix = ngrams[np.argsort(rank, kind="stable")[: by.prefix(len(ngrams))]]
                 key = lambda x: hashlib.blake2b(x.tobytes(), digest_size=16, salt=len(ngrams).to_bytes(8, "big")).digest()
-                rows.append((len(ngrams), int((rank == 0).sum()), key(ngrams), key(prefix), prefix.view(np.int64), *bits.view(np.int64)))
-            columns = ["n", "rare", "set_key", "prefix_key", "prefix", *_SKETCH]
+                rows.append((len(ngrams), int((rank == 0).sum()), key(ngrams), key(prefix), prefix.view(np.int64), _sketch(ngrams)))
+            columns = ["n", "rare", "set_key", "prefix_key", "prefix", "sketch"]
             yield batch.reset_index(drop=True).join(pd.DataFrame(rows, columns=columns))
 
-    schema = "doc_id {}, text_key long, n long, rare long, set_key binary, prefix_key binary, prefix array<long>, {}"
+    schema = "doc_id {}, text_key long, n long, rare long, set_key binary, prefix_key binary, prefix array<long>, sketch array<long>"
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    return rows.mapInPandas(sketch, schema.format(docs.schema["doc_id"].dataType.simpleString(), ", ".join(f"{s} long" for s in _SKETCH)))
+    return rows.mapInPandas(sketch, schema.format(docs.schema["doc_id"].dataType.simpleString()))
 
 
 def _sets(docs: DataFrame, nodes: DataFrame, by: Similarity) -> DataFrame:
     """The n-grams of ``nodes`` (``node``, ``doc_id``, ``text_key``), each read from one text."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = _word_hashes()
         for batch in batches:
-            found = [shingles(text, by.words, hashes).view(np.int64) for text in batch["text"]]
+            found = [shingles(text, by.words).view(np.int64) for text in batch["text"]]
             yield pd.DataFrame({"node": batch["node"], "ngrams": found})
 
     source = nodes.select("node", F.col("doc_id").alias("source"), F.col("text_key").alias("source_key"))
@@ -191,24 +194,29 @@ def near_duplicates(docs: DataFrame, by: Similarity = Similarity()) -> DataFrame
     shared = postings.groupBy("place").count().where("count > 1").select("place")
     meetings = postings.join(shared, "place", "left_semi")
     several = groups.where("size > 1").select("group", F.xxhash64("prefix_key").alias("place"))
-    attributes = ["node", "n", "rare", *_SKETCH]
-    grouped = nodes.join(groups.select("prefix_key", "group"), "prefix_key").select("group", *attributes)
-    members = staged(meetings.unionByName(several).join(grouped, "group").drop("group"), "ngram-join")
-    hubs = members.groupBy("place").agg(F.min_by(F.struct(*attributes), F.struct("rare", "node")).alias("hub"))
-    hubs = hubs.select("place", "hub.*")
-
-    with_hub = members.alias("l").join(hubs.alias("r"), "place").where("l.node <> r.node").where(by.possible("l", "r"))
-    pairs = with_hub.select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct()
+    grouped = nodes.join(groups.select("prefix_key", "group"), "prefix_key").select("group", "node", "n", "rare")
+    members = staged(meetings.unionByName(several).join(grouped, "group").drop("group"), "ngram-join-members")
+    hubs = members.groupBy("place").agg(
+        F.min_by(F.struct(F.col("node").alias("hub"), F.col("n").alias("hub_n")), F.struct("rare", "node")).alias("first"),
+        F.count("*").alias("size"),
+    )
+    hubs = hubs.select("place", "first.*", "size")
+    sketches_of = nodes.select("node", "n", "sketch")
+
+    with_hub = members.join(hubs, "place").where("node <> hub").where(by.sizes_fit("n", "hub_n"))
+    pairs = with_hub.select("node", "hub").distinct().join(sketches_of.alias("l"), "node")
+    pairs = pairs.join(sketches_of.alias("r"), F.col("hub") == F.col("r.node")).where(by.possible("l", "r"))
+    pairs = pairs.select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
     found = staged(_verified(pairs, docs, nodes, by), "ngram-join")
 
-    # Nodes with the same ``known`` hub are connected through it.
+    # Nodes with the same ``known`` hub are connected through it.  Two members have met already.
     known = found.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("known"))
-    members = members.join(known, "node", "left").withColumn("known", F.coalesce("known", "node"))
-    leading = hubs.select("place", F.col("node").alias("hub"))
-    others = members.join(leading, "place").where("known <> hub and node <> hub")
+    others = members.join(hubs.where("size > 2").select("place", "hub"), "place").where("node <> hub").select("place", "hub", "node")
+    others = others.join(known, "node", "left").withColumn("known", F.coalesce("known", "node")).join(sketches_of, "node")
+    others = staged(others, "ngram-join-others")
     rest = (
-        others.alias("l")
-        .join(members.alias("r"), "place")
+        others.where("known <> hub").alias("l")
+        .join(others.alias("r"), "place")
         .where("l.known <> r.known and l.node <> r.node")
         .where(by.possible("l", "r"))
         .select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
