@@ -3,28 +3,23 @@
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparktally.llm.common import PerWord
+from sparktally.llm.common import common_words, ids_by_word
 
 #: How byte-level BPE cuts text before merging: contractions, letters, numbers, signs, spaces.
 CUTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A space next to other white space.
-_BESIDE_SPACE = re.compile(r" \s|\s ")
 #: Distinct words, the commonest of a corpus, whose ids every task holds.
 COMMON_WORDS = 200_000
-#: Other words that a task keeps with their ids before it starts afresh.
-MAX_OTHERS = 100_000
-#: Texts that a task turns into Python strings at a time.
-TEXTS_AT_ONCE = 500
+#: Texts whose distinct words a task looks up together.
+TEXTS_AT_ONCE = 2000
 
 
 def _byte_of_sign() -> dict[str, int]:
@@ -59,45 +54,32 @@ def read_tokenizer(path: str) -> dict[str, dict]:
     return {"pieces": pieces, "added": added}
 
 
-class WordTable:
-    """Encodes whole texts by looking their words up in ``ids``."""
+class Merger:
+    """Merges the bytes of texts into token ids, four bytes each."""
 
-    def __init__(self, pieces: dict[bytes, int], added: dict[str, int], ids: dict[str, bytes]) -> None:
+    def __init__(self, pieces: dict[bytes, int], added: dict[str, int]) -> None:
         self.merges = tiktoken.Encoding("words", pat_str=CUTS, mergeable_ranks=pieces, special_tokens=added)
-        self.ids = ids
-        self.others = PerWord(lambda word: self.merged(f" {word}"), MAX_OTHERS)
+        self.added = set(added)
+        lengths = {i: len(p) for p, i in pieces.items()} | {i: len(t.encode()) for t, i in added.items()}
+        self.length = np.array([lengths.get(i, 0) for i in range(max(lengths) + 1)])
 
-    def merged(self, text: str) -> bytes:
-        """The ids of ``text`` by merging, four bytes each."""
-        return np.array(self.merges.encode(text, allowed_special="all"), np.int32).tobytes()
+    def text(self, text: str) -> bytes:
+        return np.array(self.merges.encode(text, allowed_special=self.added, disallowed_special=()), np.int32).tobytes()
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of ``text``.
+    def words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word with a space before it.
 
-        A space between two signs always starts a new word, so the ids of such words, put
-        together in order, are those of the text.  Where a space has other white space beside it
-        words depend on each other, and the text is merged as a whole.
+        Words are put together to one text, as calls cost more than merges, and the ids are cut
+        where words end.  White space at the end of a word could join the next one, so such words
+        are merged on their own.
         """
-        if _BESIDE_SPACE.search(text):
-            return np.frombuffer(self.merged(text), np.int32)
-        first, *words = text.split(" ")
-        ids, others = self.ids.get, self.others
-        return np.frombuffer(b"".join([self.merged(first), *[ids(w) or others[w] for w in words]]), np.int32)
-
-
-def word_ids(docs: DataFrame, tokenizer: dict[str, dict], text: str = "text", most: int = COMMON_WORDS) -> dict[str, bytes]:
-    """The ``most`` common words of ``docs`` with their ids after a space, each merged once.
-
-    Words are counted by Spark, which combines equal ones before it shuffles them.
-    """
-
-    @F.pandas_udf("binary")
-    def merged(words: pd.Series) -> pd.Series:
-        return words.map(WordTable(**tokenizer, ids={}).others.__getitem__)
-
-    words = docs.select(F.explode(F.split(text, " ")).alias("word")).groupBy("word").count()
-    rows = words.orderBy(F.desc("count"), "word").limit(most).select("word", merged("word").alias("ids")).toArrow()
-    return dict(zip(rows["word"].to_pylist(), rows["ids"].to_pylist()))
+        plain = [bool(w) and not w[0].isspace() and not w[-1].isspace() for w in words]
+        together = [f" {w}" for w, p in zip(words, plain) if p]
+        ids = self.text("".join(together))
+        ends = np.cumsum(self.length[np.frombuffer(ids, np.int32)])
+        cuts = 4 * np.searchsorted(ends, np.cumsum([0, *[len(w.encode()) for w in together]]), side="right")
+        parts = (ids[a:b] for a, b in pairwise(cuts.tolist()))
+        return [next(parts) if p else self.text(f" {w}") for w, p in zip(words, plain)]
 
 
 def encode(docs: DataFrame, tokenizer: dict[str, dict], text: str = "text", ids: str = "ids", most: int = COMMON_WORDS) -> DataFrame:
@@ -107,14 +89,21 @@ def encode(docs: DataFrame, tokenizer: dict[str, dict], text: str = "text", ids:
     for all texts and joined back by position in every task; the table of these words has a fixed
     size.  Rarer words are merged where they occur.  Texts are never shuffled.
     """
-    common = word_ids(docs, tokenizer, text, most)
+    words = common_words(docs, text, most).toArrow()["word"].to_pylist()
+    common = dict(zip(words, Merger(**tokenizer).words([w or "" for w in words])))
 
     @F.arrow_udf("array<int>")
     def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = WordTable(**tokenizer, ids=common)
+        merger = Merger(**tokenizer)
+
+        def of_words(words: list[str]) -> list[bytes]:
+            found = [*map(common.get, words)]
+            others = iter(merger.words([w for w, ids in zip(words, found) if ids is None]))
+            return [next(others) if ids is None else ids for ids in found]
+
         for array in texts:
-            parts = [array[at : at + TEXTS_AT_ONCE].to_pylist() for at in range(0, len(array) or 1, TEXTS_AT_ONCE)]
-            yield pa.concat_arrays([pa.array([words.encode(t or "") for t in part], pa.list_(pa.int32())) for part in parts])
+            parts = [array[at : at + TEXTS_AT_ONCE] for at in range(0, len(array) or 1, TEXTS_AT_ONCE)]
+            yield pa.concat_arrays([ids_by_word(part, of_words, merger.text) for part in parts])
 
     return docs.withColumn(ids, encoded(F.col(text)))
 

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparktally.session import run_dir
 
+#: All that counts as white space in Unicode, for Arrow's patterns.
+_SPACE = r"[\s\v\x1c-\x1f\x{85}\p{Z}]"
+
 
 def lower_words(text: str | None) -> list[bytes]:
     """The words of ``text`` in UTF-8 with A-Z lower-cased; none for null or empty text."""
@@ -46,6 +52,40 @@ class PerWord(dict):
         return value
 
 
+def common_words(docs: DataFrame, text: str, most: int) -> DataFrame:
+    """The ``most`` common words between spaces in ``docs``, as ``word``.
+
+    Spark combines equal words before it shuffles them, so a frequent one costs a row per task.
+    """
+    words = docs.select(F.explode(F.split(text, " ")).alias("word")).groupBy("word").count()
+    return words.orderBy(F.desc("count"), "word").limit(most).select("word")
+
+
+def ids_by_word(texts: pa.Array, of_words: Callable[[list[str]], list[bytes]], of_text: Callable[[str], bytes]) -> pa.ListArray:
+    """The token ids of whole ``texts``, each distinct word looked up once and joined back by position.
+
+    A space between two signs always starts a new word for byte-level BPE, so ``of_words`` gives the
+    ids of each word with the space before it, four bytes each.  ``of_text`` does so for the start of
+    a text, and for all of one in which a space has other white space beside it, as words depend on
+    each other there.  Null and empty texts have no ids.
+    """
+    texts = pc.fill_null(texts, "")
+    whole = pc.match_substring_regex(texts, f" {_SPACE}|{_SPACE} ")
+    parts = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+    starts = parts.offsets.to_numpy() - parts.offsets[0].as_py()
+    words = parts.flatten().dictionary_encode()
+    firsts = pc.if_else(whole, texts, pc.list_element(parts, 0))
+    ids = [*of_words(words.dictionary.to_pylist()), *map(of_text, firsts.to_pylist())]
+    at = words.indices.to_numpy().astype(np.int64)
+    at[starts[:-1]] = np.arange(len(texts)) + len(words.dictionary)
+    length = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    begin = np.cumsum(length) - length
+    taken = length[at]
+    ends = np.concatenate([[0], np.cumsum(taken)])
+    places = np.arange(ends[-1]) + np.repeat(begin[at] - ends[:-1], taken)
+    return pa.ListArray.from_arrays(ends[starts].astype(np.int32), np.frombuffer(b"".join(ids), np.int32)[places])
+
+
 def chosen_by_hash(ids: DataFrame, n: int) -> DataFrame:
     """At most ``n`` rows of ``ids``, those whose ``doc_id`` hashes lowest: a repeatable sample."""
     return ids.orderBy(F.xxhash64("doc_id"), *ids.columns).limit(n)
