@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import base64
 import codecs
-import re
+from array import array
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,20 +22,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparktally.llm.bpe import CUTS
-from sparktally.llm.common import PerWord
+from sparktally.llm.common import ids_by_word
 
-#: Steps between states that a worker keeps before it starts afresh, and distinct words with ids.
-MAX_STEPS = 400_000
+#: Steps between states that a worker keeps before it starts afresh.
+MAX_STEPS = 800_000
+#: Distinct words that a worker keeps with their ids.
 MAX_WORDS = 200_000
-#: Texts that a worker turns into Python strings at a time.
-TEXTS_AT_ONCE = 500
+#: Texts that a worker handles at a time.
+TEXTS_AT_ONCE = 1000
 #: Tokens that the decoder turns into bytes at a time.
 DECODED_AT_ONCE = 65_536
 #: The rank of a merge that never happens.
 NEVER = float("inf")
 #: Stands for the token before a word's first.
 NONE = -1
-_BESIDE_SPACE = re.compile(r" \s|\s ")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -71,7 +72,9 @@ class Transducer:
         self.apart: dict[int, bool] = {}
         self.ways: list[tuple] = [((NONE, 0, ()),)]
         self.number = {self.ways[0]: 0}
-        self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self.steps: dict[int, int] = {}
+        self.written: list[tuple[int, ...]] = [()]
+        self.written_as: dict[tuple[int, ...], int] = {(): 0}
 
     def merged(self, word: bytes) -> list[bytes]:
         """The last two parts that merging pairs by rank leaves of ``word``."""
@@ -110,8 +113,10 @@ class Transducer:
                     return False
         return True
 
-    def step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """The state after ``byte`` and the ids on which all its ways agree."""
+    def step(self, state: int, byte: int) -> int:
+        """The state after ``byte``, and in the lowest 32 bits the number of the ids written.
+
+        These are the ids on which all its ways agree."""
         ways = []
         for last, place, unwritten in self.ways[state]:
             place = self.tree.get(place << 8 | byte)
@@ -134,8 +139,11 @@ class Transducer:
         after = self.number.setdefault(ways, len(self.ways))
         if after == len(self.ways):
             self.ways.append(ways)
-        self.steps[state << 8 | byte] = after, written
-        return after, written
+        known = self.written_as.setdefault(written, len(self.written))
+        if known == len(self.written):
+            self.written.append(written)
+        self.steps[state << 8 | byte] = after << 32 | known
+        return after << 32 | known
 
     def encode(self, word: bytes) -> list[int]:
         """The ids of ``word``."""
@@ -145,35 +153,42 @@ class Transducer:
             self.restart()
         state, ids, steps = 0, [], self.steps
         for byte in word:
-            known = steps.get(state << 8 | byte)
-            state, written = known if known else self.step(state, byte)
-            if written:
-                ids += written
+            step = steps.get(state << 8 | byte) or self.step(state, byte)
+            state = step >> 32
+            if step & 0xFFFFFFFF:
+                ids += self.written[step & 0xFFFFFFFF]
         return ids + [i for _, place, unwritten in self.ways[state] if not place for i in unwritten]
 
 
 class WordIds:
-    """The ids of whole texts, put together from those of their distinct words.
-
-    A space between two signs always starts a new word.  Where a space has other white space
-    beside it words depend on each other, and the text is cut by the pattern as a whole.
-    """
+    """The ids of texts and words, four bytes each."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.transducer = Transducer(ranks)
         self.cuts = regex.compile(CUTS)
-        self.of = PerWord(self.encode_part, MAX_WORDS)
+        self.known: dict[str, bytes] = {}
+
+    def text(self, text: str) -> bytes:
+        encode, ids = self.transducer.encode, []
+        for word in self.cuts.findall(text):
+            ids += encode(word.encode("utf-8", "surrogatepass"))
+        return array("I", ids).tobytes()
 
-    def encode_part(self, text: str) -> bytes:
-        words = self.cuts.findall(text)
-        ids = [i for word in words for i in self.transducer.encode(word.encode("utf-8", "surrogatepass"))]
-        return np.array(ids, "<u4").tobytes()
+    def words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word with a space before it.
 
-    def encode(self, text: str) -> bytes:
-        if _BESIDE_SPACE.search(text):
-            return self.encode_part(text)
-        first, *others = text.split(" ")
-        return b"".join([self.encode_part(first), *[self.of[f" {word}"] for word in others]])
+        The first distinct words are kept, among which are the frequent ones.
+        """
+        return [self.known.get(word) or self.word(word) for word in words]
+
+    def word(self, word: str) -> bytes:
+        if word.isalpha():  # needs no cutting
+            ids = array("I", self.transducer.encode(b" " + word.encode())).tobytes()
+        else:
+            ids = self.text(f" {word}")
+        if len(self.known) < MAX_WORDS:
+            self.known[word] = ids
+        return ids
 
 
 _words: dict[int, WordIds] = {}
@@ -188,11 +203,16 @@ def _word_ids(ranks: dict[bytes, int]) -> WordIds:
     return _words[key]
 
 
-def _in_parts(arrays: Iterator[pa.Array]) -> Iterator[list]:
-    """The values of all arrays as short lists, so that few of them are in memory twice."""
-    for array in arrays:
-        for start in range(0, len(array), TEXTS_AT_ONCE):
-            yield array[start : start + TEXTS_AT_ONCE].to_pylist()
+def _packed(ids: pa.ListArray) -> pa.Array:
+    """Each list of ids as the bytes that it takes in memory."""
+    offsets = pa.array(ids.offsets.to_numpy() * 4, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, offsets.buffers()[1], ids.values.buffers()[1]])
+
+
+def _in_parts(arrays: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
+    """Each array as short ones, so that little of it is in memory twice."""
+    for whole in arrays:
+        yield [whole[at : at + TEXTS_AT_ONCE] for at in range(0, len(whole) or 1, TEXTS_AT_ONCE)]
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids") -> DataFrame:
@@ -205,8 +225,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: st
     @F.arrow_udf("binary")
     def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = _word_ids(ranks)
-        for part in _in_parts(texts):
-            yield pa.array([words.encode(t or "") for t in part], pa.binary())
+        for parts in _in_parts(texts):
+            yield pa.concat_arrays([_packed(ids_by_word(part, words.words, words.text)) for part in parts])
 
     return docs.withColumn(ids, encoded(F.col(text)))
 
@@ -220,7 +240,7 @@ def decoded_text(ids: bytes | None, tokens: dict[int, bytes]) -> str:
     decoder = codecs.getincrementaldecoder("utf-8")("replace")
     ids = np.frombuffer(ids or b"", "<u4")
     pieces = [
-        decoder.decode(b"".join([tokens.get(i, b"") for i in ids[at : at + DECODED_AT_ONCE].tolist()]))
+        decoder.decode(b"".join(map(tokens.get, ids[at : at + DECODED_AT_ONCE].tolist(), repeat(b""))))
         for at in range(0, len(ids), DECODED_AT_ONCE)
     ]
     return "".join([*pieces, decoder.decode(b"", final=True)])
@@ -232,7 +252,7 @@ def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "ids", text: str
     @F.arrow_udf("string")
     def decoded(packed: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = {rank: token for token, rank in ranks.items()}
-        for part in _in_parts(packed):
-            yield pa.array([decoded_text(ids, tokens) for ids in part], pa.string())
+        for parts in _in_parts(packed):
+            yield pa.concat_arrays([pa.array([decoded_text(ids, tokens) for ids in part.to_pylist()], pa.string()) for part in parts])
 
     return docs.withColumn(text, decoded(F.col(ids)))
