@@ -96,11 +96,14 @@ def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     key = F.xxhash64("text").alias("text_key")
     copies = later_copies(docs.select("doc_id", key, "text").where("text is not null"), min_words)
-    copies = copies.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("lines").alias("_lines"))
-    rest = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_lines", i))
-    joined = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
-    return (
-        joined.withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")))
-        .withColumn("n_lines_removed", F.coalesce(F.size("_lines"), F.lit(0)))
-        .drop("_id", "_key", "_lines")
+    # All columns travel in one, so their names can't clash with those needed here.
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", key)
+    joined = rows.alias("d").join(
+        copies.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.col("d.text_key") == F.col("c.text_key")), "left"
+    )
+    rest = F.filter(F.split("d.text", "\n"), lambda line, i: ~F.array_contains("c.lines", i))
+    text = F.when(F.col("c.lines").isNull(), F.col("d.text")).otherwise(F.array_join(rest, "\n"))
+    return joined.select(
+        *[text.alias(c) if c == "text" else F.col("d.row")[c].alias(c) for c in docs.columns if c != "n_lines_removed"],
+        F.coalesce(F.size("c.lines"), F.lit(0)).alias("n_lines_removed"),
     )

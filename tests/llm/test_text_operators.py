@@ -97,10 +97,11 @@ def test_near_duplicates_of_nothing(no_docs):
 
 def test_repeated_lines_go_but_the_first(spark, odd_docs, no_docs):
     rows = [(1, "a long line of six words\n}\nfirst"), (2, "second\na long line of six words\n}"), (3, "}\nthird"), (4, None)]
-    docs = spark.createDataFrame(rows, DOCS).selectExpr("*", "'kept' as pos")
+    docs = spark.createDataFrame(rows, DOCS).selectExpr("*", "'kept' as pos", "7 as _id", "8 as lines", "9 as row")
     got = {r.doc_id: (r.text, r.n_lines_removed, r.pos) for r in line_dedup.dedup_lines(docs).collect()}
     # The brace goes where it follows the repeated line; on its own it stays.
     assert got == {1: (rows[0][1], 0, "kept"), 2: ("second", 2, "kept"), 3: (rows[2][1], 0, "kept"), 4: (None, 0, "kept")}
+    assert line_dedup.dedup_lines(docs).select("_id", "lines", "row").distinct().collect() == [(7, 8, 9)]
     assert line_dedup.dedup_lines(odd_docs).count() == odd_docs.count()
     assert line_dedup.dedup_lines(no_docs).count() == 0
 
