@@ -24,7 +24,9 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a model of the labelled ones does not take for toxic."""
     model = toxicity.fit(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score_toxicity(docs, model).where("predicted = 0").select(docs.columns)
+    # All columns travel in one, so a column that is also called score keeps its values.
+    scored = toxicity.score_toxicity(docs.select(F.struct("*").alias("row"), "text"), model)
+    return scored.where("predicted = 0").select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +35,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Documents of which nothing is left go, as others hold all they said.  Those that were empty
     before stay.  ``n_chars`` follows the text.
     """
-    left = line_dedup.dedup_lines(docs).where("n_lines_removed = 0 or trim(text) <> ''")
+    left = line_dedup.dedup_lines(docs).where(F.expr("n_lines_removed = 0") | F.col("text").rlike(r"\S"))
     changed = F.when(F.col("n_lines_removed") > 0, F.length("text").cast("long"))
     return left.withColumn("n_chars", F.coalesce(changed, "n_chars")).select(docs.columns)
 
