@@ -10,20 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparktally.functions.text import mentioned_terms, mentions, nonempty_tokens
 from sparktally.session import run_dir
 
-# Functions of this module run in Python workers; shipping them by value means the workers
-# need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def _check_terms(terms: Sequence[str]) -> list[str]:
     if any(t == "" for t in terms):
@@ -193,51 +185,11 @@ def top_tokens(articles: DataFrame, k: int = 100) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "token", "n_docs")
 
 
-def _misra_gries(capacity: int):
-    """A per-partition frequent-items summary keeping at most ``capacity`` counters.
-
-    Batches are merged into the running summary; whenever it outgrows ``capacity`` every
-    counter is lowered by the (capacity + 1)-th largest one and non-positive counters are
-    dropped.  Each count is then under-estimated by at most (increments seen) / (capacity + 1).
-    """
-
-    def summarise(batches):
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = counts.add(batch["token"].value_counts(), fill_value=0).astype("int64")
-            if len(counts) > capacity:
-                cut = counts.nlargest(capacity + 1).iloc[-1]
-                counts = counts - cut
-                counts = counts[counts > 0]
-        if len(counts):
-            yield pd.DataFrame({"token": counts.index.astype(str), "n": counts.values})
-
-    return summarise
-
+def approx_top_tokens(articles: DataFrame, support: float = 0.01) -> DataFrame:
+    """Tokens in at least ``support`` of the articles, with ``n_docs_est`` articles each.
 
-def approx_top_tokens(
-    articles: DataFrame, support: float = 0.01, error: float = 0.002
-) -> DataFrame:
-    """Tokens in at least ``support`` of the articles, with counts within ``error`` * N.
-
-    Each partition keeps a Misra-Gries summary whose size is set from the corpus' mean number
-    of distinct tokens per article, so memory per task is bounded whatever the corpus size;
-    summaries are summed by token across partitions.  A summed count never exceeds the true
-    count and falls short of it by less than ``error`` * N.  Reported: every token with true share
-    >= ``support``; none below ``support - error``.
+    Spark counts in bounded memory: each task combines the tokens it has room for before the
+    shuffle and spills the rest, so the counts need not be rough.
     """
-    toks = articles.select(F.explode(nonempty_tokens("text")).alias("token"))
-    stats = articles.agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.size(nonempty_tokens("text"))).alias("m")
-    ).first()
-    n_docs, increments = int(stats["n"]), int(stats["m"] or 0)
-    schema = "token string, n_docs_est bigint"
-    if n_docs == 0:
-        return articles.sparkSession.createDataFrame([], schema)
-    capacity = max(1, int(increments / (error * n_docs)) + 1)
-    slack = increments / (capacity + 1)
-    summary = toks.mapInPandas(_misra_gries(capacity), "token string, n long")
-    merged = summary.groupBy("token").agg(F.sum("n").alias("n"))
-    return merged.where(F.col("n") >= F.lit(support * n_docs - slack)).select(
-        "token", F.col("n").cast("long").alias("n_docs_est")
-    )
+    least = articles.count() * support
+    return token_doc_counts(articles).where(F.col("n_docs") >= least).withColumnRenamed("n_docs", "n_docs_est")

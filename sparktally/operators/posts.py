@@ -83,8 +83,11 @@ def insert_if_absent(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def contains_texts(probes: DataFrame, posts: DataFrame, name: str = "found") -> DataFrame:
-    """``probes`` with a boolean ``name``: whether some post has exactly the probe's text."""
-    texts = posts.where(F.col("text").isNotNull()).select("text").distinct()
+    """``probes`` with a boolean ``name``: whether some post has exactly the probe's text.
+
+    Only texts that some probe names are made distinct.
+    """
+    texts = posts.select("text").join(probes.select("text").distinct(), "text", "left_semi").distinct()
     marked = texts.withColumn("__hit", F.lit(True))
     return probes.join(marked, "text", "left").withColumn(
         name, F.col("__hit").isNotNull()
@@ -111,8 +114,7 @@ def apply_takedowns(
     named = takedowns.where(F.col("text").isNotNull()).select("text").distinct()
     kept = rows.join(named, "text", "left_anti").select(*rows.columns)
     removed = rows.join(named, "text", "left_semi").select(*rows.columns)
-    hit = rows.where(F.col("text").isNotNull()).select("text").distinct()
-    matched = takedowns.join(hit, "text", "left_semi").select("takedown_id", "text")
+    matched = takedowns.join(removed.select("text").distinct(), "text", "left_semi").select("takedown_id", "text")
     return kept, removed, matched
 
 
@@ -173,13 +175,14 @@ def site_post_positions(rows: DataFrame, source_col: str = "site") -> DataFrame:
 def keyword_list_counts(
     rows: DataFrame, keyword_lists: Mapping[str, Sequence[str]], source_col: str = "site"
 ) -> DataFrame:
-    """Per source and keyword list, the number of distinct texts matching the list (0 if none)."""
+    """Per source and keyword list, the number of distinct texts matching the list (0 if none).
+
+    Texts that match no list are dropped before the others are made distinct.
+    """
     names = sorted(keyword_lists)
-    texts = rows.where(F.col("text").isNotNull()).select(source_col, "text").distinct()
-    flags = texts.select(
-        source_col,
-        *[contains_any("text", keyword_lists[n]).alias(f"__m{i}") for i, n in enumerate(names)],
-    )
+    marks = [f"__m{i}" for i in range(len(names))]
+    matching = [contains_any("text", keyword_lists[n]).alias(m) for n, m in zip(names, marks)]
+    flags = rows.select(source_col, "text", *matching).where(F.greatest(F.lit(False), F.lit(False), *marks)).distinct()
     counts = flags.groupBy(source_col).agg(
         *[F.count_if(F.col(f"__m{i}")).alias(f"__m{i}") for i in range(len(names))]
     )
