@@ -42,6 +42,10 @@ class Tokenizers:
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.bytes_a = {i: piece for piece, i in pieces.items()}
         self.bytes_b = {i: self._piece(i) for i in range(self.b.get_piece_size())}
+        size = max(*self.bytes_a, *self.bytes_b) + 1
+        self.length_a, self.length_b = (np.array([len(of.get(i, b"")) for i in range(size)]) for of in (self.bytes_a, self.bytes_b))
+        # Each id before another of its row, as the last of A, and as the last of B in a group.
+        self.written = [f"{i}{sign}" for i in range(size) for sign in ",|;"]
 
     def _piece(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
@@ -56,19 +60,21 @@ class Tokenizers:
         """
         whole = f" {text}".encode("utf-8", "surrogatepass") if text else b""
         a, b = (self.a.encode_ordinary(f" {text}"), self.b.encode(text, num_threads=1)) if text else ([], [])
-        parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if not whole or b"".join(parts_a) != whole or b"".join(parts_b) != whole:
+        joined = [b"".join(map(of.__getitem__, ids)) for of, ids in ((self.bytes_a, a), (self.bytes_b, b))]
+        if not whole or joined != [whole, whole]:
             return 0, 0, 0, 0, "", np.empty(0, np.int64)
-        ends_a, ends_b = np.cumsum([*map(len, parts_a)]), np.cumsum([*map(len, parts_b)])
+        a, b = np.array(a), np.array(b)
+        ends_a, ends_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
         ends = np.union1d(ends_a, ends_b)
-        links = np.array(a)[np.searchsorted(ends_a, ends)] * len(self.bytes_b) + np.array(b)[np.searchsorted(ends_b, ends)]
+        links = a[np.searchsorted(ends_a, ends)] * len(self.bytes_b) + b[np.searchsorted(ends_b, ends)]
         both = np.intersect1d(ends_a, ends_b, assume_unique=True)
-        cuts_a, cuts_b = np.searchsorted(ends_a, both).tolist(), np.searchsorted(ends_b, both).tolist()
-        names_a, names_b, groups, i, j = [*map(str, a)], [*map(str, b)], [], 0, 0
-        for last_a, last_b in zip(cuts_a, cuts_b):
-            groups.append(f"{','.join(names_a[i : last_a + 1])}|{','.join(names_b[j : last_b + 1])}")
-            i, j = last_a + 1, last_b + 1
-        return len(a), len(b), len(groups), len(links), ";".join(groups), links
+        # Twice the number of a token's group, and one more in B, sorts tokens as they are written.
+        place = np.concatenate([2 * np.searchsorted(both, ends_a), 2 * np.searchsorted(both, ends_b) + 1])
+        order = np.argsort(place, kind="stable")
+        place, ids = place[order], np.concatenate([a, b])[order]
+        sign = np.where(np.append(np.diff(place) > 0, True), 1 + place % 2, 0)
+        groups = "".join(map(self.written.__getitem__, (3 * ids + sign).tolist()))[:-1]
+        return len(a), len(b), len(both), len(links), groups, links
 
 
 def _blocks(texts: list[str | None], most_chars: int) -> Iterator[slice]:
