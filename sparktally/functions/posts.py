@@ -24,6 +24,11 @@ def truncated_double(value: Column | str) -> Column:
     return F.when(v >= 0, F.floor(v)).otherwise(F.ceil(v)).cast("double")
 
 
+def utc_day(time: Column | str) -> Column:
+    """The date of a timestamp in UTC, whatever the session's time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(time)) / 86_400_000_000).cast("int"))
+
+
 def contains_any(text: Column | str, keywords: Sequence[str]) -> Column:
     """True when ``text`` holds any keyword as a case-sensitive substring; null text gives false.
 

@@ -87,6 +87,30 @@ def keys_exists(members: DataFrame, predicate: KeyPredicate, name: str = "exists
     )
 
 
+def keys_bounded_checks(
+    members: DataFrame,
+    every: KeyPredicate,
+    some: KeyPredicate,
+    image: Callable[[Column], Column],
+    names: tuple[str, str, str] = ("forall", "exists", "n_images"),
+    bounds: tuple[int, int] = REFERENCE_BOUNDS,
+    set_col: str = "set_name",
+) -> DataFrame:
+    """Per set, looking only at members within ``bounds``: whether all satisfy ``every``, whether one
+    satisfies ``some``, and the number of distinct results of ``image``.
+
+    Listings are reduced to distinct keys before the shuffle, of which the window allows only so many
+    per set.  A set without members in the window has a row too.
+    """
+    k = F.when(F.col("k").between(*bounds), F.col("k"))
+    seen = members.select(set_col, k.alias("k")).distinct()
+    return seen.groupBy(set_col).agg(
+        F.coalesce(F.bool_and(_members_only(every)), F.lit(True)).alias(names[0]),
+        F.coalesce(F.bool_or(_members_only(some)), F.lit(False)).alias(names[1]),
+        F.count_distinct(image(F.col("k"))).alias(names[2]),
+    )
+
+
 def keys_union(a: DataFrame, b: DataFrame) -> DataFrame:
     """Keys in either set."""
     return a.select("k").union(b.select("k")).distinct()

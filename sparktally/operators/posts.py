@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparktally.functions.posts import contains_any, display_line, truncated_score
+from sparktally.functions.posts import contains_any, display_line, truncated_score, utc_day
 from sparktally.operators.ordering import (
     first_per_key,
     number_rows,
@@ -210,7 +210,7 @@ def daily_interest(tweets: DataFrame, topics: Mapping[str, Sequence[str]], days:
     the last arrival of any row has a row for each topic: ``platform``, ``day``, ``n_posts``,
     ``total_score``, and both sums over the running days.  Only texts with a keyword are shuffled.
     """
-    day = F.date_from_unix_date(F.floor(F.unix_micros("arrived_at") / 86_400_000_000).cast("int"))
+    day = utc_day("arrived_at")
     names = F.array_compact(F.array(*[F.when(contains_any("text", words), name) for name, words in topics.items()]))
     matching = keyword_filter(posts_from_log(tweets), [w for words in topics.values() for w in words])
     found = (

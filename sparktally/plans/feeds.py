@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from sparktally.functions.posts import display_line
 from sparktally.operators import posts as post_ops
+from sparktally.operators import reconciliation
 from sparktally.operators.ordering import number_rows
 from sparktally.session import read_if_written, read_table, run_dir
-from sparktally.sources.feeds import json_objects_to_maps, quarantine_report, stage_feed_posts
+from sparktally.sources.feeds import crawled_texts, json_objects_to_maps, quarantine_report, stage_feed_posts
 from sparktally.sources.terms import load_terms
 
 KEYWORD_LISTS = ("google", "apple")
@@ -128,3 +129,21 @@ def feed_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     store = run_dir(spark, "feed_ingest_job")
     stored = ingest_feed_pages(pages(spark, folder), store)
     return stored.select("text", "site", "score", "page_id", "pos")
+
+
+def reconcile_feeds(feed_pages: DataFrame, tweets: DataFrame, out: str) -> DataFrame:
+    """Count per site the posts that only the crawled pages or only the log holds.
+
+    The crawled texts that the log lacks are written to ``out``/not_logged.
+    """
+    spark = feed_pages.sparkSession
+    reconciliation.text_holders(crawled_texts(feed_pages), tweets).write.parquet(f"{out}/holders")
+    holders = spark.read.parquet(f"{out}/holders")
+    reconciliation.missing_from_log(holders).write.parquet(f"{out}/not_logged")
+    return reconciliation.reconcile(holders, feed_pages.select("site").unionAll(tweets.select("site")))
+
+
+def feed_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What the crawler and the post log each missed, by site."""
+    out = run_dir(spark, "feed_reconciliation_job")
+    return reconcile_feeds(pages(spark, folder), read_table(spark, folder, "tweets"), out)

@@ -52,6 +52,18 @@ def keys_exists(spark: SparkSession, folder: str) -> DataFrame:
     return ks.keys_exists(members(spark, folder), lambda k: k % 1000 == 0, "any_thousand")
 
 
+def keys_bounded_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """The tests of :func:`keys_forall` and :func:`keys_exists`, and the size of each set's image,
+    as a look at keys from -1000 to 1000 alone gives them."""
+    return ks.keys_bounded_checks(
+        members(spark, folder),
+        lambda k: k > 0,
+        lambda k: k % 1000 == 0,
+        lambda k: ks.floor_divide(k, 10),
+        ("all_positive", "any_thousand", "n_images"),
+    )
+
+
 def keys_union(spark: SparkSession, folder: str) -> DataFrame:
     m = members(spark, folder)
     return ks.keys_union(ks.key_set(m, "active"), ks.key_set(m, "flagged"))

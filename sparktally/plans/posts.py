@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from sparktally.operators import influence
 from sparktally.operators import posts as ops
+from sparktally.operators.takedowns import review_takedowns
+from sparktally.operators.trends import daily_trends
 from sparktally.session import read_table, run_dir
 from sparktally.sources import jsonl
 from sparktally.sources.terms import load_terms
@@ -162,3 +164,13 @@ def account_influence(spark: SparkSession, folder: str) -> DataFrame:
 def platform_interest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Day by day, the posts and shares that each phone platform draws."""
     return ops.daily_interest(tweets(spark, folder), keyword_lists(spark, folder))
+
+
+def daily_trends_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words of each day that its posts use more than those of the week before."""
+    return daily_trends(tweets(spark, folder))
+
+
+def takedown_review_job(spark: SparkSession, folder: str) -> DataFrame:
+    """For each takedown request, how far its posts had spread and how often they came back."""
+    return review_takedowns(read_table(spark, folder, "takedowns"), tweets(spark, folder))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparktally.operators import survey as ops
+from sparktally.operators import reweighting
 from sparktally.operators.day_types import day_types
 from sparktally.session import read_table, run_dir
 from sparktally.functions.survey import age_band, sex_label, working_status
@@ -111,3 +112,18 @@ def audit_survey(survey: DataFrame, out: str) -> DataFrame:
         f"{out}/clean"
     )
     return audit
+
+
+def reweight_survey(survey: DataFrame, out: str) -> DataFrame:
+    """Weights that let the complete diaries stand for all; each row's is written to ``out``/weights."""
+    spark = survey.sparkSession
+    reweighting.weighted_sample(survey).write.parquet(f"{out}/sample")
+    sample = spark.read.parquet(f"{out}/sample")
+    cohorts = reweighting.reweight(sample)
+    reweighting.final_weights(sample, cohorts).write.parquet(f"{out}/weights")
+    return cohorts
+
+
+def survey_reweighting_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Leave out diaries that don't cover one day and reweight the others."""
+    return reweight_survey(responses(spark, folder), run_dir(spark, "survey_reweighting_job"))

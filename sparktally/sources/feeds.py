@@ -183,6 +183,18 @@ def stage_feed_posts(pages: DataFrame, staging: str, score_field: str | None = N
     )
 
 
+def crawled_texts(pages: DataFrame) -> DataFrame:
+    """``site`` and ``text`` of each object with a text on a good page, whatever its score."""
+    elements, _ = feed_elements(pages)
+    text = F.variant_get(F.try_parse_json(F.col("element")), "$.text", "variant")
+    return (
+        elements.where("is_object")
+        .select("site", text.alias("text"))
+        .where(F.schema_of_variant("text") == "STRING")
+        .select("site", F.try_variant_get("text", "$", "string").alias("text"))
+    )
+
+
 def json_objects_to_maps(pages: DataFrame) -> DataFrame:
     """Each object element of every good page as a map of its top-level fields.
 
