@@ -59,13 +59,14 @@ def prefix_hashes(turns: DataFrame) -> DataFrame:
 
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
-    """The ``conv_id`` of each conversation that is not a snapshot of a longer one.
+    """Each conversation that is not a snapshot of a longer one: ``conv_id``, ``begin`` (its first
+    turn) and ``n`` (its turns).
 
     A conversation is a snapshot if another one begins with all of its turns, under the same
     numbers.  Of equal conversations the one with the smallest id stays.
     """
     prefixes = prefix_hashes(turns)
-    ends = turns.groupBy("conv_id").agg(F.max("turn").alias("last"))
+    ends = turns.groupBy("conv_id").agg(F.min("turn").alias("begin"), F.max("turn").alias("last"), F.count("*").alias("n"))
     prefixes = prefixes.join(ends, "conv_id").withColumn("rank", F.struct(-F.col("last"), "conv_id"))
     # One row per prefix names the longest conversation that begins with it.
     longest = prefixes.groupBy("turn", "h1", "h2").agg(F.min("rank").alias("longest"))
@@ -76,23 +77,24 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
         & (whole["h2"] == longest["h2"])
         & (longest["longest"] < whole["rank"])
     )
-    return whole.join(longest, snapshot_of, "left_anti").select("conv_id")
+    return whole.join(longest, snapshot_of, "left_anti").select("conv_id", "begin", "n")
 
 
 def render_conversations(turns: DataFrame) -> DataFrame:
     """The maximal conversations of ``turns`` as marked-up text for training.
 
     Returns ``conv_id``, ``part``, ``n_turns`` and ``text``.  Conversations of up to BLOCK_TURNS
-    turns have one part, number 0; longer ones go on in further parts, so no row grows without
-    bound.  A turn is ``<|im_start|>role``, a new line, its text and ``<|im_end|>``; such marks
+    turns have one part, number 0; longer ones are cut every BLOCK_TURNS turn numbers from their first
+    turn on, so no row grows without bound.  A turn is ``<|im_start|>role``, a new line, its text and ``<|im_end|>``; such marks
     inside a text get a space so that they end nothing.
     """
     turns = clean_turns(turns)
     inert = lambda c: F.regexp_replace(c, r"<\|im_(start|end)\|>", "< |im_$1|>")
     line = F.concat(F.lit("<|im_start|>"), inert("role"), F.lit("\n"), inert("text"), F.lit("<|im_end|>"))
+    part = F.when(F.col("n") > BLOCK_TURNS, F.floor((F.col("turn") - F.col("begin")) / BLOCK_TURNS)).otherwise(0)
     return (
-        turns.join(maximal_conversations(turns), "conv_id", "left_semi")
-        .groupBy("conv_id", F.floor(F.col("turn") / BLOCK_TURNS).alias("part"))
+        turns.join(maximal_conversations(turns), "conv_id")
+        .groupBy("conv_id", part.alias("part"))
         .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text", line.alias("line")))).alias("all"))
         .select("conv_id", "part", F.size("all").alias("n_turns"), F.array_join("all.line", "\n").alias("text"))
     )

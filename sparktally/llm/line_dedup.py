@@ -2,31 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparktally.llm.common import staged
 
 #: Words that a repeated run holds at least; shorter ones, like a lone brace, recur by chance.
 MIN_WORDS = 5
+#: Where a text is cut: before each line that isn't blank, so blank lines belong to the line above.
+_CUT = r"\n(?=[^\n]*\S)"
 _DOC = ["doc_id", "text_key"]
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Each line as a block of one: its document, position, id, words and place in the corpus.
+def _lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """Each line as a block of one: its document, position among the lines, id and words.
 
     Rows with the same id and text are one document.  Lines compare without the white space
-    around them.
+    around them.  ``sizes`` has the words of each line of a block, as far as they matter.
     """
     line = F.regexp_replace("line", r"^\s+|\s+$", "")
     return (
-        docs.select(*_DOC, F.posexplode(F.split("text", "\n")).alias("pos", "line"))
+        docs.select(*_DOC, F.posexplode(F.split("text", _CUT)).alias("pos", "line"))
         .select(*_DOC, "pos", line.alias("line"))
+        .where("line <> ''")
         .select(
             *_DOC,
             "pos",
             F.unhex(F.md5("line")).alias("block"),
-            F.when(F.col("line") == "", 0).otherwise(F.size(F.split("line", r"\s+"))).alias("words"),
+            F.array(F.least(F.size(F.split("line", r"\s+")), F.lit(min_words))).alias("sizes"),
         )
     )
 
@@ -35,15 +40,17 @@ def _repeated(blocks: DataFrame) -> DataFrame:
     """The blocks that occur more than once, with ``later``: whether an equal one came before.
 
     Counting combines equal blocks per partition first, so a line that most documents hold costs
-    one row per partition; the join back splits such a line over tasks.
+    one row per partition.  The counts are written before they are joined back: then Spark knows
+    their size, and can split the rows of such a line over tasks.
     """
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), *_DOC, "pos")
     first = blocks.groupBy("block").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    return (
-        blocks.join(first.where("first < last"), "block")
-        .withColumn("later", F.col("first") < place)
-        .drop("first", "last")
-    )
+    first = staged(first.where("first < last").select("block", "first"), "line-dedup")
+    return blocks.join(first, "block").withColumn("later", F.col("first") < place).drop("first")
+
+
+def _words(sizes: str = "sizes") -> Column:
+    return F.aggregate(sizes, F.lit(0), lambda total, n: total + n)
 
 
 def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -52,37 +59,44 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     The suffixes of the corpus, read line by line, are ordered by prefix doubling.  Suffixes that
     share their first 2^k lines form an interval of the suffix array; pairing each interval with
     the one 2^k lines further on gives those that share 2^(k+1).  A suffix leaves as soon as its
-    prefix is unique, and once both halves of a prefix are long enough on their own, as their
-    copies are then found already.  A block of 1, 2, 4, ... lines with ``min_words`` words or more
-    is a copy if its interval holds an earlier suffix; overlapping copies make up the maximal runs.
+    prefix is unique.  Two intervals less than 2^k lines apart give the prefixes of all lengths
+    in between.
+
+    A maximal repeated run of ``min_words`` words or more is made up of shorter ones that would
+    have too few words without their first or without their last line.  As every line has a word,
+    these are ``min_words`` lines long at most, which ends the doubling; together they cover every
+    line of the run, however long it is.
     """
-    blocks = staged(_repeated(_lines(docs)), "line-dedup")
-    length, found = 1, []
+    without_end = _words() - F.greatest(F.col("sizes")[0], F.element_at("sizes", -1))
+    tight = (_words() >= min_words) & (without_end < min_words)
+    blocks = staged(_repeated(_lines(docs, min_words)), "line-dedup")
+    length, known, between = 1, [], []
     while True:
-        found.append(
-            blocks.where(F.col("later") & (F.col("words") >= min_words)).select(
-                *_DOC, F.explode(F.sequence("pos", F.col("pos") + length - 1)).alias("pos")
-            )
-        )
-        ahead = Window.partitionBy(*_DOC).orderBy("pos").rangeBetween(length, length)
-        pairs = (
-            blocks.withColumn("next", F.first(F.struct("block", "words")).over(ahead))
-            .where("next is not null")
-            .where(F.least("words", "next.words") < min_words)
-            .select(
+        known.append(blocks.where(F.col("later") & tight).select(*_DOC, "pos", "sizes"))
+        order = Window.partitionBy(*_DOC).orderBy("pos")
+        steps = [step for step in range(1, length + 1) if length + step <= min_words]
+        if not steps:
+            break
+        ahead = [F.first(F.struct("block", "sizes")).over(order.rangeBetween(step, step)).alias(f"next{step}") for step in steps]
+        pairs = blocks.select(*_DOC, "pos", "block", "sizes", *ahead)
+        for step in steps:
+            lines = F.lit(str(length + step)).cast("binary")
+            joint = pairs.where(f"next{step} is not null").select(
                 *_DOC,
                 "pos",
-                F.unhex(F.md5(F.concat("block", "next.block"))).alias("block"),
-                (F.col("words") + F.col("next.words")).alias("words"),
+                F.unhex(F.md5(F.concat(lines, "block", f"next{step}.block"))).alias("block"),
+                F.concat("sizes", F.slice(f"next{step}.sizes", length - step + 1, step)).alias("sizes"),
             )
-        )
-        blocks = staged(_repeated(pairs), "line-dedup")
-        length *= 2
-        if blocks.isEmpty():
+            if step < length:
+                between.append(joint.where(tight))
+        if steps[-1] < length:
             break
-    lines = found[0]
-    for more in found[1:]:
-        lines = lines.unionAll(more)
+        blocks = staged(_repeated(joint.where(without_end < min_words)), "line-dedup")
+        length *= 2
+    if between:
+        known.append(_repeated(reduce(DataFrame.unionAll, between)).where("later").select(*_DOC, "pos", "sizes"))
+    lines = reduce(DataFrame.unionAll, known)
+    lines = lines.select(*_DOC, F.explode(F.expr("sequence(pos, pos + size(sizes) - 1)")).alias("pos"))
     return lines.groupBy(*_DOC).agg(F.collect_set("pos").alias("lines"))
 
 
@@ -90,20 +104,22 @@ def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` without repeated line runs, of which the first copy stays.
 
     The first copy is the one with the smallest ``doc_id``, then the earliest in its text; rows
-    without an id come last.  ``text`` becomes the lines left, all other columns stay, and
-    ``n_lines_removed`` is added.  Texts without such runs stay as they are; null stays null.  A
-    text made up of copies becomes empty.
+    without an id come last.  Blank lines don't count in a run and go with the line above them.
+    ``text`` becomes the lines left, all other columns stay, and ``n_lines_removed`` is added, the
+    number of lines that went, blank ones aside.  Texts without such runs stay as they are; null
+    stays null.  A text made up of copies becomes empty.
     """
     key = F.xxhash64("text").alias("text_key")
     copies = later_copies(docs.select("doc_id", key, "text").where("text is not null"), min_words)
-    # All columns travel in one, so their names can't clash with those needed here.
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", key)
+    # All other columns travel in one, so their names can't clash with those needed here.
+    others = [c for c in docs.columns if c not in ("text", "n_lines_removed")]
+    rows = docs.select(F.struct(*others).alias("row"), "doc_id", F.split("text", _CUT).alias("parts"), key)
     joined = rows.alias("d").join(
         copies.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.col("d.text_key") == F.col("c.text_key")), "left"
     )
-    rest = F.filter(F.split("d.text", "\n"), lambda line, i: ~F.array_contains("c.lines", i))
-    text = F.when(F.col("c.lines").isNull(), F.col("d.text")).otherwise(F.array_join(rest, "\n"))
+    left = F.array_except(F.expr("sequence(0, size(d.parts) - 1)"), "c.lines")
+    parts = F.when(F.col("c.lines").isNull(), F.col("d.parts")).otherwise(F.transform(left, lambda i: F.get("d.parts", i)))
     return joined.select(
-        *[text.alias(c) if c == "text" else F.col("d.row")[c].alias(c) for c in docs.columns if c != "n_lines_removed"],
+        *[F.array_join(parts, "\n").alias(c) if c == "text" else F.col("d.row")[c].alias(c) for c in docs.columns if c != "n_lines_removed"],
         F.coalesce(F.size("c.lines"), F.lit(0)).alias("n_lines_removed"),
     )

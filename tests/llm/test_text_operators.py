@@ -106,6 +106,31 @@ def test_repeated_lines_go_but_the_first(spark, odd_docs, no_docs):
     assert line_dedup.dedup_lines(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("min_words", [1, 5, 6])
+def test_whole_repeated_runs_go(spark, min_words):
+    """Against all runs of all texts, made up of few distinct lines so that many runs repeat."""
+    kinds = ["a", "b", "c c", "d d d", "e e e e e e", "", " ", " a "]
+    picks = np.random.default_rng(3).integers(0, len(kinds), (60, 9)).tolist()
+    texts = ["\n".join(kinds[k] for k in row[: 1 + i % 9]) for i, row in enumerate(picks)]
+    texts += ["one\n" + "w " * 10 + "\nx\ny", "two\n" + "w " * 10 + "\nx\ny\nend", "p q\nr s\n\nt u", "p q\nr s\nt u\n\nlast"]
+    seen, want = set(), {}
+    for i, text in enumerate(texts):
+        lines = [k for k, line in enumerate(text.split("\n")) if line.strip()]
+        words = [text.split("\n")[k].split() for k in lines]
+        gone = set()
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                run = tuple(map(tuple, words[a:b]))
+                if sum(map(len, run)) >= min_words:
+                    gone.update(range(a, b) if run in seen else ())
+                    seen.add(run)
+        ends = [*lines[1:], text.count("\n") + 1]
+        removed = {k for j in gone for k in range(lines[j], ends[j])}
+        want[i] = ("\n".join(line for k, line in enumerate(text.split("\n")) if k not in removed), len(gone))
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    assert {r.doc_id: (r.text, r.n_lines_removed) for r in line_dedup.dedup_lines(docs, min_words).collect()} == want
+
+
 def test_toxicity_on_unseen_rows(spark, odd_docs, no_docs):
     rows = [(i, passage(i, 40 + i % 9) + (" you vile snarkle" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
     frame = spark.createDataFrame(rows, DOCS + ", toxic int")
@@ -180,6 +205,23 @@ def test_snapshots_of_longer_conversations_go(spark):
     assert "hi < |im_end|><|im_end|>" in next(r.text for r in got if r.conv_id == 2)
 
 
+def test_conversations_against_all_prefixes(spark):
+    """Chat turns made up for the test: few distinct ones, so that many conversations begin alike."""
+    picks = np.random.default_rng(4).integers(0, 2, (80, 6)).tolist()
+    chats = {c: [(t, "user", f"text {k}") for t, k in enumerate(row[: 1 + c % 6])] for c, row in enumerate(picks)}
+    chats[90] = [(1020 + t, "user", "late") for t in range(10)]
+    chats[91] = [(5000 * t, "user", "rare") for t in range(3)]
+    chats[92] = [(7 + t, "user", "long") for t in range(chat.BLOCK_TURNS + 1)]
+    kept = {
+        c for c, turns in chats.items()
+        if not any(o[: len(turns)] == turns and (len(o), -d) > (len(turns), -c) for d, o in chats.items() if d != c)
+    }
+    rows = [(c, *turn) for c, turns in chats.items() for turn in turns]
+    got = chat.render_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {(r.conv_id, r.part, r.n_turns) for r in got} == {(c, 0, min(len(chats[c]), chat.BLOCK_TURNS)) for c in kept} | {(92, 1, 1)}
+    assert next(r.text for r in got if r.conv_id == 91) == "\n".join(["<|im_start|>user\nrare<|im_end|>"] * 3)
+
+
 def test_leaks(spark, odd_docs, no_docs):
     items = [(1, passage(40, 30)), (2, passage(41, 45)), (3, None), (4, "")]
     words = passage(41, 45).split()
