@@ -113,13 +113,18 @@ def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     copies = later_copies(docs.select("doc_id", key, "text").where("text is not null"), min_words)
     # All other columns travel in one, so their names can't clash with those needed here.
     others = [c for c in docs.columns if c not in ("text", "n_lines_removed")]
-    rows = docs.select(F.struct(*others).alias("row"), "doc_id", F.split("text", _CUT).alias("parts"), key)
+    rows = docs.select(F.struct(*others).alias("row"), "doc_id", "text", key)
     joined = rows.alias("d").join(
         copies.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.col("d.text_key") == F.col("c.text_key")), "left"
     )
-    left = F.array_except(F.expr("sequence(0, size(d.parts) - 1)"), "c.lines")
-    parts = F.when(F.col("c.lines").isNull(), F.col("d.parts")).otherwise(F.transform(left, lambda i: F.get("d.parts", i)))
+
+    def rest(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "c.lines")
+        return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
+
+    # The array of one lets a text be cut once, not once for each of its lines.
+    text = F.when(F.col("c.lines").isNull(), F.col("d.text")).otherwise(F.transform(F.array(F.split("d.text", _CUT)), rest)[0])
     return joined.select(
-        *[F.array_join(parts, "\n").alias(c) if c == "text" else F.col("d.row")[c].alias(c) for c in docs.columns if c != "n_lines_removed"],
+        *[text.alias(c) if c == "text" else F.col("d.row")[c].alias(c) for c in docs.columns if c != "n_lines_removed"],
         F.coalesce(F.size("c.lines"), F.lit(0)).alias("n_lines_removed"),
     )
