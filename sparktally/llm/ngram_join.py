@@ -18,8 +18,10 @@ from sparktally.llm.common import components, lower_words, staged
 MAX_RANKED = 1 << 20
 #: N-grams that a task gathers before it counts them.
 _GATHERED = 1_000_000
-#: Bits in the sketch of a set at least.
-SKETCH_BITS = 512
+#: Bits in the sketch of a set at least, and for each member in which a linked set may differ: unrelated
+#: sets then differ in about twice as many bits as linked ones may.
+SKETCH_BITS = 128
+BITS_PER_CHANGE = 4.5
 
 
 @dataclass(frozen=True)
@@ -52,9 +54,10 @@ class Similarity:
         return self.sizes_fit(f"{a}.n", f"{b}.n") & (differ * (100 + self.percent) <= (n + m) * (100 - self.percent))
 
 
-def _sketch(ngrams: np.ndarray) -> np.ndarray:
-    """The parities of ``ngrams``, with a bit for each of them or more, as 64-bit words."""
-    size = max(SKETCH_BITS, 1 << int(len(ngrams)).bit_length())
+def _sketch(ngrams: np.ndarray, by: Similarity) -> np.ndarray:
+    """The parities of ``ngrams`` as 64-bit words; the stricter ``by``, the fewer bits tell sets apart."""
+    changes = 2 * len(ngrams) * (100 - by.percent) / (100 + by.percent)
+    size = max(SKETCH_BITS, 1 << int(BITS_PER_CHANGE * changes).bit_length())
     slots = (ngrams & np.uint64(size - 1)).astype(np.int64)
     return np.packbits(np.bincount(slots, minlength=size).astype(np.uint8) & 1).view(np.int64)
 
@@ -127,7 +130,7 @@ def _sketches(docs: DataFrame, by: Similarity) -> DataFrame:
                     rank = np.where(common[at] == ngrams, times[at], 0)
                 prefix = ngrams[np.argsort(rank, kind="stable")[: by.prefix(len(ngrams))]]
                 key = lambda x: hashlib.blake2b(x.tobytes(), digest_size=16, salt=len(ngrams).to_bytes(8, "big")).digest()
-                rows.append((len(ngrams), int((rank == 0).sum()), key(ngrams), key(prefix), prefix.view(np.int64), _sketch(ngrams)))
+                rows.append((len(ngrams), int((rank == 0).sum()), key(ngrams), key(prefix), prefix.view(np.int64), _sketch(ngrams, by)))
             columns = ["n", "rare", "set_key", "prefix_key", "prefix", "sketch"]
             yield batch.reset_index(drop=True).join(pd.DataFrame(rows, columns=columns))
 
