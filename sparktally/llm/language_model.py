@@ -3,225 +3,173 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain, groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparktally.llm.common import PerWord, lower_words, staged
+from sparktally.llm.common import lower_words, staged
 
 #: Bytes of context at most.
-ORDER = 8
-#: Contexts of one length that tasks hold at most: each has this share of the corpus or more.
-MAX_CONTEXTS = 1 << 20
-#: The commonest words, whose costs every task holds; the costs of other words are joined.
-COMMON_WORDS = 200_000
-#: Pairs of common words that tasks hold at most: each has this share of the corpus or more.
-MAX_PAIRS = 1 << 23
+ORDER = 6
+#: The first bytes of a word, whose context reaches back into the word before.
+START = 3
+#: Bytes of the word before that they see.
+TAIL = 3
+#: All tasks hold the contexts of so many bytes and less: 2^16 of the longest at most.
+SHARED = 2
+#: Units whose costs tasks hold have this share of all tokens or more; the costs of others are joined.
+MAX_COMMON = 1 << 22
 #: What ends a text; no word can hold it.
 END = b"\n"
-_GATHERED = 1_000_000
-
-
-def _with_end(word: bytes) -> bytes:
-    """A word as the bytes to be coded, after the space that all words follow."""
-    return b" " + word if word == END else b" " + word + b" "
-
-
-def _sequences(word: bytes) -> Iterator[bytes]:
-    """Each coded byte of ``word``, after its context."""
-    coded = _with_end(word)
-    return (coded[max(0, end - ORDER) : end + 1] for end in range(1, len(coded)))
+_JOB = "language-model"
 
 
 class ByteTrie:
     """The bytes that followed each context, longer contexts first.
 
-    A context gives a byte it has seen before a share by its count.  It keeps one count for each
-    of its distinct bytes for the case that another follows (method C); then the next shorter
-    context decides, without the bytes that the longer one has ruled out.  Bytes never seen at
-    all are equally likely.
+    A context that saw a byte ``n`` times gives it ``2n - 1`` parts, and leaves one part for each
+    distinct byte for the case that another follows (method D); then the next shorter context
+    decides, without the bytes that the longer one has ruled out.  Bytes never seen at all are
+    equally likely.
     """
 
-    def __init__(self, counts: dict[bytes, int], common: ByteTrie | None = None) -> None:
+    def __init__(self, counts: dict[bytes, int], shared: ByteTrie | None = None) -> None:
         self.next: dict[bytes, dict[int, int]] = {}
-        self.common = common.next if common else {}  # further contexts
+        self.shared = shared.next if shared else {}  # further contexts
+        self.open: dict[tuple, tuple[int, int]] = {}
         for sequence, n in counts.items():
             self.next.setdefault(sequence[:-1], {})[sequence[-1]] = n
 
     def log10(self, sequence: bytes) -> float:
         """The log10 probability of the last byte of ``sequence`` after the others."""
         context, byte = sequence[:-1], sequence[-1]
-        total, ruled_out = 0.0, {}
+        total, ruled_out, longer = 0.0, {}, None
         for start in range(len(context) + 1):
-            seen = self.next.get(context[start:]) or self.common.get(context[start:])
+            here = context[start:]
+            seen = self.next.get(here) or self.shared.get(here)
             if not seen:
                 continue
-            kinds = len(seen) - len(ruled_out)
-            if not kinds:
-                continue
-            weight = sum(seen.values()) - sum(seen[b] for b in ruled_out) + kinds
+            # What the bytes that are still possible have of this context.
+            left = self.open.get((longer, here))
+            if left is None:
+                parts = 2 * (sum(seen.values()) - sum(seen[b] for b in ruled_out))
+                left = self.open[longer, here] = (parts, len(seen) - len(ruled_out))
+            parts, kinds = left
             if byte in seen:
-                return total + math.log10(seen[byte] / weight)
-            total += math.log10(kinds / weight)
-            ruled_out = seen
+                return total + math.log10((2 * seen[byte] - 1) / parts)
+            if kinds:
+                total += math.log10(kinds / parts)
+            ruled_out, longer = seen, here
         return total - math.log10(256 - len(ruled_out))
 
-    def lacks(self, context: bytes) -> bytes | None:
-        """The shortest end of ``context`` that is no context here; none if all are."""
-        if context in self.next:
-            return None
-        return next((end for k in range(len(context) - 1, -1, -1) if (end := context[k:]) not in self.next), None)
-
 
-def _common_places(text: str | None, place: dict[bytes, int]) -> tuple[list[bytes], np.ndarray]:
-    """The tokens of ``text``, and the place of each among the common words or -1."""
-    tokens = [*lower_words(text), END]
-    return tokens, np.fromiter(map(place.get, tokens, repeat(-1)), np.int64, len(tokens))
+class _Numbers(dict):
+    """Numbers keys in the order in which they are first asked for."""
 
+    def __missing__(self, key: bytes) -> int:
+        number = self[key] = len(self)
+        return number
 
-def _after(at: np.ndarray, end: int) -> np.ndarray:
-    """For each token the place of the one before it; texts begin as if after an end."""
-    return np.concatenate([[end], at[:-1]])
 
+class Units(NamedTuple):
+    """Texts as the units whose costs add up to theirs.
 
-def _pair_counts(docs: DataFrame) -> DataFrame:
-    """How often each ``word`` follows another (``before``) in the learned texts (``n``)."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
-
-        def gathered() -> pd.DataFrame:
-            before, word = zip(*counts) if counts else ((), ())
-            frame = pd.DataFrame({"before": before, "word": word, "n": list(counts.values())})
-            counts.clear()
-            return frame
+    Each token has two: its start, with the end of the word before as context, and the whole word,
+    of which only the bytes after the start are to be coded.
+    """
 
-        for batch in batches:
-            for text in batch["text"]:
-                tokens = [END, *lower_words(text), END]
-                counts.update(zip(tokens, tokens[1:]))
-                if len(counts) > _GATHERED:
-                    yield gathered()
-        yield gathered()
+    unit: list[bytes]
+    skip: np.ndarray  # bytes of each unit that are only context
+    word: np.ndarray  # for each token, the place of its word among the units
+    start: np.ndarray  # for each token, the place of its start
+    first: np.ndarray  # for each text, the place of its first token
 
-    pairs = docs.where("learned").select("text").mapInPandas(count, "before binary, word binary, n long")
-    return pairs.groupBy("before", "word").agg(F.sum("n").alias("n"))
 
+def _coded(word: bytes) -> bytes:
+    return word if word == END else word + b" "
 
-def word_contexts(pairs: DataFrame) -> DataFrame:
-    """What each word (``before``) leaves to those that follow it, from ``pairs`` with their ``cost``.
 
-    As in the trie, a context keeps one count for each word it knows in case that another follows
-    (``escape``, a log10); then the bytes decide, without the words that the context has ruled out.
-    A word it knows has its share of ``weight``.
-    """
-    sums = pairs.groupBy("before").agg(F.sum("n").alias("n"), F.count("*").alias("kinds"), F.sum(F.expr("pow(10, cost)")).alias("ruled_out"))
-    escape = F.log10(F.expr("kinds / (n + kinds) / (1 - least(ruled_out, 0.999D))"))
-    return sums.select("before", F.expr("n + kinds").alias("weight"), escape.alias("escape"))
+def units_of(texts: pd.Series) -> Units:
+    """Cut ``texts`` into units; each text begins as if after the end of another."""
+    numbers = _Numbers({END: 0})
+    tokens = [np.fromiter(map(numbers.__getitem__, chain(lower_words(text), [END])), np.int64) for text in texts]
+    both = np.concatenate([[0], *tokens]).astype(np.int64)
+    tails, starts = _Numbers(), _Numbers()
+    tail = np.array([tails[word[-TAIL:]] for word in numbers])
+    start = np.array([starts[_coded(word)[:START]] for word in numbers])
+    pairs, at = np.unique(tail[both[:-1]] * len(starts) + start[both[1:]], return_inverse=True)
+    tail_of, start_of = list(tails), list(starts)
+    befores = [tail_of[pair // len(starts)] + b" " for pair in pairs.tolist()]
+    unit = [b" " + _coded(word) for word in numbers]
+    unit += [before + start_of[pair % len(starts)] for before, pair in zip(befores, pairs.tolist())]
+    skip = np.array([1 + START] * len(numbers) + [len(before) for before in befores])
+    first = np.cumsum([0, *map(len, tokens)])[:-1]
+    return Units(unit, skip, both[1:], at + len(numbers), first)
 
 
-def _word_counts(docs: DataFrame) -> DataFrame:
-    """How often each word of ``docs`` occurs in all texts (``n_all``) and the learned (``n``)."""
+def _count_units(docs: DataFrame) -> DataFrame:
+    """How often each unit of ``docs`` occurs in all texts (``n_all``) and the learned (``n``)."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = (Counter(), Counter())
-
-        def gathered() -> pd.DataFrame:
-            words = list(counts[0].keys() | counts[1].keys())
-            n = [counts[1][w] for w in words]
-            frame = pd.DataFrame({"word": words, "n": n, "n_all": [counts[0][w] + k for w, k in zip(words, n)]})
-            for c in counts:
-                c.clear()
-            return frame
-
         for batch in batches:
-            for text, learned in zip(batch["text"], batch["learned"]):
-                counts[bool(learned)].update(lower_words(text))
-                counts[bool(learned)][END] += 1
-                if len(counts[0]) + len(counts[1]) > _GATHERED:
-                    yield gathered()
-        yield gathered()
+            units = units_of(batch["text"])
+            learned = np.repeat(batch["learned"].to_numpy(bool), np.diff([*units.first, len(units.word)]))
+            counts = {}
+            for name, chosen in (("n", learned), ("n_all", slice(None))):
+                used = np.concatenate([units.word[chosen], units.start[chosen]])
+                counts[name] = np.bincount(used, minlength=len(units.unit))
+            yield pd.DataFrame({"unit": units.unit, "skip": units.skip, **counts})
 
-    counted = docs.select("text", "learned").mapInPandas(count, "word binary, n long, n_all long")
-    return counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_all").alias("n_all"))
+    learned = F.coalesce(F.col("learned"), F.lit(False)).alias("learned")
+    counted = docs.select("text", learned).mapInPandas(count, "unit binary, skip int, n long, n_all long")
+    return counted.groupBy("unit", "skip").agg(F.sum("n").alias("n"), F.sum("n_all").alias("n_all"))
 
 
-def byte_costs(words: DataFrame) -> DataFrame:
-    """``words`` (``word``, ``n``, ``n_all``) with the ``cost`` of their bytes, as a log10.
+def _sequence_costs(sequences: DataFrame) -> DataFrame:
+    """The log10 probability (``cost``) of the last byte of each ``sequence`` after the others.
 
-    Tasks hold the common contexts.  The others are dealt out by their shortest end that is not
-    common, together with the bytes to be coded after them, so all contexts of a byte meet in one
-    place.  No such group is large, as its contexts together are rare.
+    ``n`` is how often learned texts hold it.  Sequences are dealt out by the last bytes of their
+    context, so all contexts of a byte meet in one task, but for the shortest, which all tasks hold.
     """
-
-    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            counts: Counter = Counter()
-            for word, n in zip(batch["word"], batch["n"]):
-                for sequence in _sequences(bytes(word)):
-                    counts[sequence] += n
-            yield pd.DataFrame({"sequence": list(counts), "n": list(counts.values())})
-
-    longest = words.where("n > 0").select("word", "n").mapInPandas(expand, "sequence binary, n long")
-    longest = longest.groupBy("sequence").agg(F.sum("n").alias("n"))
-    # A sequence counts in all shorter contexts too.
-    all_orders = longest.select(F.explode(F.expr("sequence(1, length(sequence))")).alias("k"), "sequence", "n")
-    all_orders = all_orders.groupBy(F.expr("substring(sequence, length(sequence) - k + 1, k)").alias("sequence")).agg(F.sum("n").alias("n"))
-    all_orders = staged(all_orders.withColumn("context", F.expr("substring(sequence, 1, length(sequence) - 1)")), "language-model")
-    total = all_orders.where("length(context) = 0").agg(F.sum("n")).first()[0] or 0
-    kept = all_orders.groupBy("context").agg(F.sum("n").alias("in_context")).where(F.col("in_context") * MAX_CONTEXTS >= total)
-    rows = all_orders.join(kept, "context", "left_semi").select("sequence", "n").toArrow()
-    common = ByteTrie(dict(zip(rows["sequence"].to_pylist(), rows["n"].to_pylist())))
-
-    def begin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        logs, lacks = PerWord(common.log10), PerWord(common.lacks)
-        for batch in batches:
-            costs, groups, rare = [], [], []
-            for word in batch["word"]:
-                sequences = list(_sequences(bytes(word)))
-                ends = [lacks[sequence[:-1]] for sequence in sequences]
-                costs.append(sum(logs[q] for q, end in zip(sequences, ends) if end is None))
-                groups.append([end for end in ends if end is not None])
-                rare.append([q for q, end in zip(sequences, ends) if end is not None])
-            yield batch.assign(cost=costs, group=groups, rare=rare)
-
-    def group(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            ends = [common.lacks(bytes(sequence)[:-1]) for sequence in batch["sequence"]]
-            yield batch.assign(group=ends)[[end is not None for end in ends]]
-
-    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        now, trie, logs = None, ByteTrie({}, common), {}
-        for batch in batches:
-            words, costs = [], []
-            for end, sequence, n, word in zip(batch["group"], batch["sequence"], batch["n"], batch["word"]):
-                if end != now:
-                    now, logs = end, {}
-                    trie.next.clear()
-                if word is None:
-                    trie.next.setdefault(sequence[:-1], {})[sequence[-1]] = int(n)
-                    continue
-                if sequence not in logs:
-                    logs[sequence] = trie.log10(sequence)
-                words.append(word)
-                costs.append(logs[sequence])
-            yield pd.DataFrame({"word": words, "more": costs})
-
-    begun = staged(words.mapInPandas(begin, "word binary, n long, n_all long, cost double, group array<binary>, rare array<binary>"), "language-model")
-    coded = begun.select("word", F.explode(F.arrays_zip("group", "rare")).alias("at"))
-    coded = coded.select("at.group", F.col("at.rare").alias("sequence"), F.lit(0).cast("long").alias("n"), "word")
-    learned = all_orders.select("sequence", "n").mapInPandas(group, "sequence binary, n long, group binary")
-    both = learned.select("group", "sequence", "n", F.lit(None).cast("binary").alias("word")).unionAll(coded)
-    # Nulls come first: what a group has learned precedes what is coded with it.
-    both = both.repartition("group").sortWithinPartitions("group", "word")
-    more = both.mapInPandas(finish, "word binary, more double").groupBy("word").agg(F.sum("more").alias("more"))
-    return begun.join(more, "word", "left").select("word", "n", "n_all", F.expr("cost + coalesce(more, 0)").alias("cost"))
+    short = sequences.where("n > 0").select(F.explode(F.expr(f"sequence(1, {SHARED + 1})")).alias("k"), "sequence", "n")
+    short = short.groupBy(F.expr("substring(sequence, length(sequence) - k + 1, k)").alias("end")).agg(F.sum("n").alias("n")).toArrow()
+    shared = ByteTrie(dict(zip(short["end"].to_pylist(), short["n"].to_pylist())))
+
+    def cost(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = chain.from_iterable(zip(b["context_end"], b["sequence"], b["n"]) for b in batches)
+        for _, group in groupby(rows, itemgetter(0)):
+            group = [(sequence, n) for _, sequence, n in group]
+            counts: dict[bytes, int] = {}
+            for sequence, n in group:
+                if n:
+                    for begin in range(len(sequence) - SHARED - 1):
+                        counts[sequence[begin:]] = counts.get(sequence[begin:], 0) + n
+            trie = ByteTrie(counts, shared)
+            yield pd.DataFrame({"sequence": [s for s, _ in group], "cost": [trie.log10(s) for s, _ in group]})
+
+    k = SHARED + 1
+    end = F.expr(f"substring(sequence, greatest(1, length(sequence) - {k}), least({k}, length(sequence) - 1))")
+    dealt = sequences.withColumn("context_end", end).repartition("context_end").sortWithinPartitions("context_end")
+    return dealt.mapInPandas(cost, "sequence binary, cost double")
+
+
+def _unit_costs(units: DataFrame) -> DataFrame:
+    """``units`` with ``cost``, the log10 probability of the bytes that each one codes."""
+    begin = f"greatest(1, place - {ORDER})"
+    sequences = f"transform(sequence(skip + 1, length(unit)), place -> substring(unit, {begin}, place - {begin} + 1))"
+    coded = units.where("length(unit) > skip").select("id", "n", F.explode(F.expr(sequences)).alias("sequence"))
+    counted = staged(coded.groupBy("sequence").agg(F.sum("n").alias("n")), _JOB)
+    costs = staged(_sequence_costs(counted), _JOB)
+    costs = coded.select("id", "sequence").join(costs, "sequence").groupBy("id").agg(F.sum("cost").alias("cost"))
+    return units.join(costs, "id", "left").withColumn("cost", F.coalesce("cost", F.lit(0.0)))
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -231,77 +179,65 @@ def score_texts(docs: DataFrame) -> DataFrame:
     (those that learned texts hold), ``train_tokens``, ``base_score`` (log10 probability by word
     counts, with half a count added to each word and one for all unknown ones) and ``score`` (that
     of the byte model).  White space and the case of A-Z don't count.  Null and empty texts
-    consist of their end alone.
-
-    The longest context is the whole word before.  If it knows the next word, that settles all its
-    bytes at once.  If not, they are coded in the context of the bytes before them in the word, so
-    each distinct word has one such cost, found once for the whole corpus.  Every word of a text
-    adds this cost and that of leaving it as a context; pairs that were learned add what they gain
-    over that.  Tasks hold the commonest words and pairs; others are joined with theirs and summed
-    up, which spreads well, as none of them is common.
+    consist of their end alone; rows whose ``learned`` is null are not learned from.
+
+    Bytes are predicted from up to ORDER bytes before them.  The first ones of a word also see the
+    end of the word before; the others look back to the start of their own word at most.  So a
+    text is a sum over units that recur, and each distinct unit is costed once for the whole
+    corpus.  Tasks hold the costs of common units; others are joined with theirs and summed up,
+    which spreads well, as none of them is common.
     """
-    words = staged(_word_counts(docs), "language-model")
-    total, kinds = words.agg(F.sum("n"), F.sum((F.col("n") > 0).cast("long"))).first()
-    total, kinds = total or 0, kinds or 0
-    costs = staged(byte_costs(words), "language-model")
-    pairs = staged(_pair_counts(docs).join(costs.select("word", "cost"), "word"), "language-model")
-    contexts = staged(word_contexts(pairs), "language-model")
-    gain = F.log10(F.col("n") / F.col("weight")) - F.col("escape") - F.col("cost")
-    gains = staged(pairs.join(contexts, "before").select("before", "word", "n", gain.alias("gain")), "language-model")
+    units = staged(_count_units(docs).withColumn("id", F.monotonically_increasing_id()), _JOB)
+    is_word = F.expr("substring(unit, 1, 1) = X'20'")
+    total, kinds, tokens = units.where(is_word).agg(F.sum("n"), F.sum((F.col("n") > 0).cast("long")), F.sum("n_all")).first()
+    total, kinds, tokens = total or 0, kinds or 0, tokens or 0
     base = F.log10((F.col("n") + 0.5) / (total + 0.5 * (kinds + 1)))
     costs = staged(
-        costs.join(contexts.withColumnRenamed("before", "word"), "word", "left").select(
-            "word", "n_all", (F.col("n") > 0).cast("int").alias("known"), base.alias("base"), F.expr("cost + coalesce(escape, 0)").alias("cost")
+        _unit_costs(units).select(
+            "unit",
+            (F.col("n_all") * MAX_COMMON >= tokens).alias("common"),
+            F.when(is_word & (F.col("n") > 0), 1).otherwise(0).alias("known"),
+            F.when(is_word, base).otherwise(0.0).alias("base"),
+            "cost",
         ),
-        "language-model",
+        _JOB,
     )
-    common = costs.orderBy(F.desc("n_all"), "word").limit(COMMON_WORDS).toArrow().combine_chunks()
-    place = {word: i for i, word in enumerate(common["word"].to_pylist())}
-    values = np.array([common[c].to_numpy() for c in ("known", "base", "cost")], float).T
-    values = np.vstack([values, np.zeros(3)])  # other words are added later
-    held = gains.where(F.col("n") * MAX_PAIRS >= total).select("before", "word", "gain").toArrow()
-    before, word = (pc.fill_null(pc.index_in(held[c], value_set=common["word"]), -1).to_numpy().astype(np.int64) for c in ("before", "word"))
-    keys = np.where((before >= 0) & (word >= 0), before * len(place) + word, -2)
-    order = np.argsort(keys)
-    # The first entry stands for no pair.
-    keys, gained = np.append(-3, keys[order]), np.append(0.0, held["gain"].to_numpy()[order])
+    held = costs.where("common").toArrow().combine_chunks()
+    common = pa.concat_arrays(held["unit"].chunks) if held.num_rows else pa.array([], pa.binary())
+    # Units that are not held add nothing here.
+    values = np.vstack([np.column_stack([held[c].to_numpy() for c in ("known", "base", "cost")]), np.zeros(3)])
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for text in batch.pop("text"):
-                tokens, at = _common_places(text, place)
-                known, base, cost = values[at].T
-                before = _after(at, place.get(END, -1))
-                pair = np.where((before >= 0) & (at >= 0), before * len(place) + at, -1)
-                i = np.minimum(np.searchsorted(keys, pair), len(keys) - 1)
-                hit = keys[i] == pair
-                others, rare = np.flatnonzero(at < 0), np.flatnonzero(~hit).tolist()
-                score = cost.sum() + gained[i[hit]].sum()
-                rows.append((len(tokens), int(known.sum()), base.sum(), score, [tokens[k] for k in others], [tokens[k - 1] for k in rare], [tokens[k] for k in rare]))
-            columns = ["n_tokens", "n_known", "base_score", "score", "others", "before", "after"]
-            yield batch.reset_index(drop=True).join(pd.DataFrame(rows, columns=columns))
+            if batch.empty:
+                continue
+            units = units_of(batch.pop("text"))
+            at = pc.fill_null(pc.index_in(pa.array(units.unit, pa.binary()), value_set=common), -1).to_numpy()
+            sums = np.add.reduceat(values[at[units.word]] + values[at[units.start]], units.first)
+            ends = np.append(units.first[1:], len(units.word))
+            others = []
+            for begin, end in zip(units.first, ends):
+                used = np.concatenate([units.word[begin:end], units.start[begin:end]])
+                others.append([units.unit[k] for k in used[at[used] < 0]])
+            yield batch.assign(n_tokens=ends - units.first, n_known=sums[:, 0].astype(int), base_score=sums[:, 1], score=sums[:, 2], others=others)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, learned boolean, n_tokens long, n_known long, base_score double, score double, others array<binary>, before array<binary>, after array<binary>"
+    schema = f"doc_id {id_type}, learned boolean, n_tokens long, n_known long, base_score double, score double, others array<binary>"
     scored = docs.select("doc_id", "learned", "text").mapInPandas(add, schema)
-    scored = staged(scored.withColumn("row", F.monotonically_increasing_id()), "language-model")
-    others = (
-        scored.select("row", F.explode("others").alias("word"))
-        .join(costs.drop("n_all"), "word")
+    scored = staged(scored.withColumn("row", F.monotonically_increasing_id()), _JOB)
+    more = (
+        scored.select("row", F.explode("others").alias("unit"))
+        .join(costs.where("not common"), "unit")
         .groupBy("row")
-        .agg(*[F.sum(c).alias(f"other_{c}") for c in ("known", "base", "cost")])
+        .agg(*[F.sum(c).alias(c) for c in ("known", "base", "cost")])
     )
-    rare = scored.select("row", F.explode(F.arrays_zip("before", "after")).alias("pair"))
-    rare = rare.select("row", "pair.before", F.col("pair.after").alias("word")).join(gains, ["before", "word"])
-    rare = rare.groupBy("row").agg(F.sum("gain").alias("gain"))
-    with_others = lambda c, more: (F.col(c) + F.coalesce(more, F.lit(0))).alias(c)
-    return scored.join(others, "row", "left").join(rare, "row", "left").select(
+    with_more = lambda c, other: (F.col(c) + F.coalesce(other, F.lit(0))).alias(c)
+    return scored.drop("others").join(more, "row", "left").select(
         "doc_id",
         "learned",
         "n_tokens",
-        with_others("n_known", F.col("other_known")),
+        with_more("n_known", "known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        with_others("base_score", F.col("other_base")),
-        with_others("score", F.coalesce("other_cost", F.lit(0)) + F.coalesce("gain", F.lit(0))),
+        with_more("base_score", "base"),
+        with_more("score", "cost"),
     )

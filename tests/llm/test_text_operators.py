@@ -258,24 +258,31 @@ def test_byte_model_gives_probabilities():
     assert sum(10 ** trie.log10(b"  " + bytes([b])) for b in range(256)) == pytest.approx(1)
 
 
-def test_word_contexts_give_probabilities(spark):
-    """After each word, those that the context knows and those that it leaves to the bytes add up to 1."""
-    shares = {"a": 0.5, "b": 0.3, "c": 0.2}
-    pairs = {("a", "b"): 2, ("a", "a"): 3, ("b", "c"): 4}
-    rows = [(before, word, n, math.log10(shares[word])) for (before, word), n in pairs.items()]
-    contexts = language_model.word_contexts(spark.createDataFrame(rows, "before string, word string, n long, cost double")).collect()
-    assert {r.before for r in contexts} == {"a", "b"}
-    for r in contexts:
-        left = {w: 10**r.escape * share for w, share in shares.items() if (r.before, w) not in pairs}
-        assert sum(left.values()) + sum(n for (b, _), n in pairs.items() if b == r.before) / r.weight == pytest.approx(1)
-        assert r.before == "a" or left["a"] < shares["a"]
-
-
-def test_rare_words_pairs_and_contexts_count_in_full(spark, odd_docs, monkeypatch):
+def test_language_model_against_brute_force(spark, odd_docs):
+    """Counts every context of every byte of the learned texts in one dictionary."""
+    rows = [(r.text or "", (r.doc_id or 0) % 3 > 0) for r in odd_docs.collect()]
+    rows += [("the rain in the plain", True), ("a rain of plain thé", False), ("x" * 300 + " the", True)]
+
+    def sequences(text):
+        tail = b"\n"
+        for word in [*text.encode().lower().split(), b"\n"]:
+            coded = word if word == b"\n" else word + b" "
+            for k in range(len(coded)):
+                before = tail[-3:] + b" " if k < 3 else b" "
+                yield (before + coded[: k + 1])[-7:]
+            tail = word
+
+    counts = Counter(q[k:] for text, learned in rows if learned for q in sequences(text) for k in range(len(q)))
+    trie = language_model.ByteTrie(counts)
+    want = sorted(sum(map(trie.log10, sequences(text))) for text, _ in rows)
+    docs = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "doc_id long, text string, learned boolean")
+    assert sorted(r.score for r in language_model.score_texts(docs).collect()) == pytest.approx(want)
+
+
+def test_rare_words_count_in_full(spark, odd_docs, monkeypatch):
     """What tasks hold in memory is a matter of speed alone."""
     docs = odd_docs.selectExpr("*", "coalesce(doc_id, 0) % 3 > 0 as learned")
     scores = lambda: sorted(r.score for r in language_model.score_texts(docs).collect())
     want = scores()
-    for limit, n in (("MAX_CONTEXTS", 20), ("COMMON_WORDS", 5), ("MAX_PAIRS", 20)):
-        monkeypatch.setattr(language_model, limit, n)
+    monkeypatch.setattr(language_model, "MAX_COMMON", 5)
     assert scores() == pytest.approx(want)
