@@ -25,7 +25,7 @@ START = 3
 TAIL = 3
 #: All tasks hold the contexts of so many bytes and less: 2^16 of the longest at most.
 SHARED = 2
-#: Units whose costs tasks hold have this share of all tokens or more; the costs of others are joined.
+#: Costs that tasks hold at most of one kind, those with this share of all uses or more; others are joined.
 MAX_COMMON = 1 << 22
 #: What ends a text; no word can hold it.
 END = b"\n"
@@ -133,10 +133,19 @@ def _count_units(docs: DataFrame) -> DataFrame:
     return counted.groupBy("unit", "skip").agg(F.sum("n").alias("n"), F.sum("n_all").alias("n_all"))
 
 
+def _codes(ends: np.ndarray, joined: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The sequences of ``length`` bytes that end at ``ends`` of ``joined``, each as one number."""
+    codes = np.left_shift(1, 8 * length)
+    for back in range(ORDER + 1):
+        byte = joined[np.maximum(ends - back, 0)].astype(np.int64) << (8 * back)
+        codes += np.where(back < length, byte, 0)
+    return codes
+
+
 def _sequence_costs(sequences: DataFrame) -> DataFrame:
     """The log10 probability (``cost``) of the last byte of each ``sequence`` after the others.
 
-    ``n`` is how often learned texts hold it.  Sequences are dealt out by the last bytes of their
+    Sequences are returned as numbers (``code``) with their ``uses``.  ``n`` is how often learned texts hold one.  Sequences are dealt out by the last bytes of their
     context, so all contexts of a byte meet in one task, but for the shortest, which all tasks hold.
     """
     short = sequences.where("n > 0").select(F.explode(F.expr(f"sequence(1, {SHARED + 1})")).alias("k"), "sequence", "n")
@@ -144,32 +153,57 @@ def _sequence_costs(sequences: DataFrame) -> DataFrame:
     shared = ByteTrie(dict(zip(short["end"].to_pylist(), short["n"].to_pylist())))
 
     def cost(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = chain.from_iterable(zip(b["context_end"], b["sequence"], b["n"]) for b in batches)
+        rows = chain.from_iterable(zip(b["context_end"], b["sequence"], b["n"], b["uses"]) for b in batches)
         for _, group in groupby(rows, itemgetter(0)):
-            group = [(sequence, n) for _, sequence, n in group]
+            _, found, learned, uses = zip(*group)
             counts: dict[bytes, int] = {}
-            for sequence, n in group:
+            for sequence, n in zip(found, learned):
                 if n:
                     for begin in range(len(sequence) - SHARED - 1):
                         counts[sequence[begin:]] = counts.get(sequence[begin:], 0) + n
             trie = ByteTrie(counts, shared)
-            yield pd.DataFrame({"sequence": [s for s, _ in group], "cost": [trie.log10(s) for s, _ in group]})
+            codes = [int.from_bytes(b"\x01" + sequence) for sequence in found]
+            yield pd.DataFrame({"code": codes, "uses": uses, "cost": [trie.log10(sequence) for sequence in found]})
 
     k = SHARED + 1
     end = F.expr(f"substring(sequence, greatest(1, length(sequence) - {k}), least({k}, length(sequence) - 1))")
     dealt = sequences.withColumn("context_end", end).repartition("context_end").sortWithinPartitions("context_end")
-    return dealt.mapInPandas(cost, "sequence binary, cost double")
+    return dealt.mapInPandas(cost, "code long, uses long, cost double")
 
 
 def _unit_costs(units: DataFrame) -> DataFrame:
     """``units`` with ``cost``, the log10 probability of the bytes that each one codes."""
     begin = f"greatest(1, place - {ORDER})"
     sequences = f"transform(sequence(skip + 1, length(unit)), place -> substring(unit, {begin}, place - {begin} + 1))"
-    coded = units.where("length(unit) > skip").select("id", "n", F.explode(F.expr(sequences)).alias("sequence"))
-    counted = staged(coded.groupBy("sequence").agg(F.sum("n").alias("n")), _JOB)
+    coded = units.where("length(unit) > skip").select("n", F.explode(F.expr(sequences)).alias("sequence"))
+    counted = staged(coded.groupBy("sequence").agg(F.sum("n").alias("n"), F.count("*").alias("uses")), _JOB)
     costs = staged(_sequence_costs(counted), _JOB)
-    costs = coded.select("id", "sequence").join(costs, "sequence").groupBy("id").agg(F.sum("cost").alias("cost"))
-    return units.join(costs, "id", "left").withColumn("cost", F.coalesce("cost", F.lit(0.0)))
+    common = F.col("uses") * MAX_COMMON >= (costs.agg(F.sum("uses")).first()[0] or 0)
+    held = costs.where(common).select("code", "cost").toArrow()
+    order = np.argsort(held["code"].to_numpy())
+    # The first entry stands for no sequence.
+    codes, values = (np.append(0, held[c].to_numpy()[order]) for c in ("code", "cost"))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = batch["unit"].to_pylist()
+            size = np.fromiter(map(len, found), np.int64, len(found))
+            place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+            ends = np.flatnonzero(place >= np.repeat(batch["skip"].to_numpy(), size))
+            unit = np.repeat(np.arange(len(found)), size)[ends]
+            code = _codes(ends, np.frombuffer(b"".join(found), np.uint8), np.minimum(place[ends], ORDER) + 1)
+            at = np.searchsorted(codes, code, "right") - 1
+            known = codes[at] == code
+            cost = np.bincount(unit[known], values[at[known]], len(found))
+            offsets = np.cumsum([0, *np.bincount(unit[~known], minlength=len(found))])
+            others = pa.ListArray.from_arrays(offsets.astype(np.int32), code[~known])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cost, pa.float64()), others], [*batch.schema.names, "cost", "others"])
+
+    schema = "unit binary, skip int, n long, n_all long, id long, cost double, others array<long>"
+    begun = staged(units.mapInArrow(add, schema), _JOB)
+    more = begun.select("id", F.explode("others").alias("code")).join(costs.where(~common).select("code", F.col("cost").alias("more")), "code")
+    more = more.groupBy("id").agg(F.sum("more").alias("more"))
+    return begun.drop("others").join(more, "id", "left").withColumn("cost", F.expr("cost + coalesce(more, 0)"))
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
