@@ -195,14 +195,42 @@ def crawled_texts(pages: DataFrame) -> DataFrame:
     )
 
 
+def _with_quoted_numbers(payload: Column) -> Column:
+    """Strict JSON with each number as a string of its digits, which the reader would rewrite.
+
+    Strict JSON holds no control characters, so they can stand for escaped backslashes and quotes;
+    then every second part between quotes lies outside a string.
+    """
+    masked = F.replace(F.replace(payload, F.lit("\\\\"), F.lit("\x01")), F.lit('\\"'), F.lit("\x02"))
+    parts = F.transform(
+        F.split(masked, '"'),
+        lambda part, i: F.when(i % 2 == 0, F.regexp_replace(part, "-?[0-9][0-9.eE+-]*", '"$0"')).otherwise(part),
+    )
+    return F.replace(F.replace(F.array_join(parts, '"'), F.lit("\x02"), F.lit('\\"')), F.lit("\x01"), F.lit("\\\\"))
+
+
 def json_objects_to_maps(pages: DataFrame) -> DataFrame:
     """Each object element of every good page as a map of its top-level fields.
 
-    String values are decoded; numbers, booleans, nested objects and arrays keep their JSON
-    text; JSON null maps to null.
+    String values are decoded; numbers are kept as written (``1.10``, ``1e3``); booleans, nested
+    objects and arrays keep their JSON text; JSON null maps to null.
     """
-    elements, _ = feed_elements(pages)
-    fields = F.from_json(F.col("element"), "map<string,string>", STRICT_JSON)
-    return elements.where("is_object").select("page_id", "pos", fields.alias("fields")).where(
-        F.col("fields").isNotNull()
+    payload = F.col("payload")
+    elements = pages.where(page_is_good(payload)).select(
+        "page_id",
+        F.posexplode(
+            F.arrays_zip(
+                _elements(payload).alias("element"),
+                _elements(_with_quoted_numbers(payload)).alias("quoted"),
+                _are_objects(payload).alias("is_object"),
+            )
+        ),
+    )
+    fields = [F.from_json(F.col(f"col.{c}"), "map<string,string>", STRICT_JSON) for c in ("element", "quoted")]
+    # The two differ in numbers and in what is nested, of which only numbers start like one.
+    as_written = F.map_zip_with(*fields, lambda _, value, quoted: F.when(quoted.rlike("^-?[0-9]"), quoted).otherwise(value))
+    return (
+        elements.where("col.is_object")
+        .select("page_id", F.col("pos").cast("int").alias("pos"), as_written.alias("fields"))
+        .where(F.col("fields").isNotNull())
     )

@@ -101,6 +101,18 @@ def test_dirty_pages(spark):
     assert json.loads(maps[(9, 9)]["tags"]) == [1, 2]
 
 
+def test_maps_keep_numbers_as_written(spark):
+    # Made-up posts whose strings look like numbers, fields and ends of strings.
+    payload = r"""[{"a": 1.10, "b": -1e3, "c": "7, \"d\": 5.50", "e": "\\", "f": 12345678901234567890.0, "g": {"h": 2.50},
+        "i": "[1.50]", "j": true, "1.0": null, "k": "3.0 \\\" 4.0"}, 5.0, "6.0", {}]"""
+    page = [(1, "s", 1, "data", dt.datetime(2024, 3, 1), payload)]
+    maps = {r.pos: r.fields for r in json_objects_to_maps(spark.createDataFrame(page, PAGE_SCHEMA)).collect()}
+    want = {k: v for k, v in json.loads(payload)[0].items() if isinstance(v, str)}
+    want |= {"a": "1.10", "b": "-1e3", "f": "12345678901234567890.0", "j": "true", "1.0": None}
+    assert json.loads(maps[0].pop("g")) == {"h": 2.5}
+    assert maps == {0: want, 3: {}}
+
+
 def test_staged_parse_matches_lazy_parse(spark, scratch):
     df = dirty_pages(spark)
     lazy, staged = feed_posts(df), stage_feed_posts(df, f"{scratch}/staging")
