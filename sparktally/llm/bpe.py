@@ -103,7 +103,7 @@ def encode(docs: DataFrame, tokenizer: dict[str, dict], text: str = "text", ids:
 
         for array in texts:
             parts = [array[at : at + TEXTS_AT_ONCE] for at in range(0, len(array) or 1, TEXTS_AT_ONCE)]
-            yield pa.concat_arrays([ids_by_word(part, of_words, merger.text) for part in parts])
+            yield pa.concat_arrays([ids_by_word(part, of_words, lambda starts: [*map(merger.text, starts)]) for part in parts])
 
     return docs.withColumn(ids, encoded(F.col(text)))
 

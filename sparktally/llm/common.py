@@ -61,12 +61,12 @@ def common_words(docs: DataFrame, text: str, most: int) -> DataFrame:
     return words.orderBy(F.desc("count"), "word").limit(most).select("word")
 
 
-def ids_by_word(texts: pa.Array, of_words: Callable[[list[str]], list[bytes]], of_text: Callable[[str], bytes]) -> pa.ListArray:
+def ids_by_word(texts: pa.Array, of_words: Callable[[list[str]], list[bytes]], of_texts: Callable[[list[str]], list[bytes]]) -> pa.ListArray:
     """The token ids of whole ``texts``, each distinct word looked up once and joined back by position.
 
     A space between two signs always starts a new word for byte-level BPE, so ``of_words`` gives the
-    ids of each word with the space before it, four bytes each.  ``of_text`` does so for the start of
-    a text, and for all of one in which a space has other white space beside it, as words depend on
+    ids of each word with the space before it, four bytes each.  ``of_texts`` does so for the start of
+    each text, and for all of one in which a space has other white space beside it, as words depend on
     each other there.  Null and empty texts have no ids.
     """
     texts = pc.fill_null(texts, "")
@@ -75,7 +75,7 @@ def ids_by_word(texts: pa.Array, of_words: Callable[[list[str]], list[bytes]], o
     starts = parts.offsets.to_numpy() - parts.offsets[0].as_py()
     words = parts.flatten().dictionary_encode()
     firsts = pc.if_else(whole, texts, pc.list_element(parts, 0))
-    ids = [*of_words(words.dictionary.to_pylist()), *map(of_text, firsts.to_pylist())]
+    ids = [*of_words(words.dictionary.to_pylist()), *of_texts(firsts.to_pylist())]
     at = words.indices.to_numpy().astype(np.int64)
     at[starts[:-1]] = np.arange(len(texts)) + len(words.dictionary)
     length = np.fromiter(map(len, ids), np.int64, len(ids)) // 4

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -60,6 +61,30 @@ def test_transducer_survives_restarts(ranks, monkeypatch):
     assert [forgetful.encode(w.encode()) for w in words] == want
 
 
+@pytest.mark.parametrize("most", [800_000, 300])
+def test_transducer_reads_many_words_at_once(ranks, monkeypatch, most):
+    monkeypatch.setattr(byte_transducer, "MAX_STEPS", most)
+    monkeypatch.setattr(byte_transducer, "MAX_PAIRS", 50)
+    merges = tiktoken.Encoding("merges", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+    transducer, chance = byte_transducer.Transducer(ranks), random.Random(8)
+    for _ in range(5):
+        words = ["".join(chance.choices("abehilnst é日", k=chance.randint(0, 90))) for _ in range(300)]
+        ids = [np.frombuffer(i, np.uint32).tolist() for i in transducer.encode_all([w.encode() for w in words])]
+        assert ids == [merges.encode_ordinary(w) for w in words]
+    assert transducer.encode_all([]) == []
+
+
+def test_transducer_states_stay_small(ranks):
+    transducer, chance = byte_transducer.Transducer(ranks), random.Random(9)
+    words = ["".join(chance.choices("abcdefghilnorst", k=10)).encode() for _ in range(5000)]
+    tracemalloc.start()
+    for word in words:
+        transducer.encode(word)
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 600 * len(transducer.ways)
+
+
 def test_transducer_needs_all_bytes():
     with pytest.raises(ValueError, match="each byte"):
         byte_transducer.Transducer({b"a": 0})
