@@ -27,6 +27,8 @@ TAIL = 3
 SHARED = 2
 #: Costs that tasks hold at most of one kind, those with this share of all uses or more; others are joined.
 MAX_COMMON = 1 << 22
+#: Characters of texts that a task scores together, if no single text has more.
+SCORED_AT_ONCE = 8_000_000
 #: What ends a text; no word can hold it.
 END = b"\n"
 _JOB = "language-model"
@@ -115,6 +117,21 @@ def units_of(texts: pd.Series) -> Units:
     return Units(unit, skip, both[1:], at + len(numbers), first)
 
 
+def in_parts(batches: Iterator[pd.DataFrame], most: int = SCORED_AT_ONCE) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in parts of at most ``most`` characters, or of one longer text.
+
+    The units of a text take many times its memory.
+    """
+    for batch in batches:
+        until = np.cumsum([len(text or "") for text in batch["text"]])
+        begin = 0
+        while begin < len(batch):
+            before = until[begin - 1] if begin else 0
+            end = max(begin + 1, int(np.searchsorted(until, before + most, "right")))
+            yield batch[begin:end]
+            begin = end
+
+
 def _count_units(docs: DataFrame) -> DataFrame:
     """How often each unit of ``docs`` occurs in all texts (``n_all``) and the learned (``n``)."""
 
@@ -242,10 +259,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     values = np.vstack([np.column_stack([held[c].to_numpy() for c in ("known", "base", "cost")]), np.zeros(3)])
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if batch.empty:
-                continue
-            units = units_of(batch.pop("text"))
+        for part in in_parts(batches):
+            units = units_of(part["text"])
             at = pc.fill_null(pc.index_in(pa.array(units.unit, pa.binary()), value_set=common), -1).to_numpy()
             sums = np.add.reduceat(values[at[units.word]] + values[at[units.start]], units.first)
             ends = np.append(units.first[1:], len(units.word))
@@ -253,7 +268,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
             for begin, end in zip(units.first, ends):
                 used = np.concatenate([units.word[begin:end], units.start[begin:end]])
                 others.append([units.unit[k] for k in used[at[used] < 0]])
-            yield batch.assign(n_tokens=ends - units.first, n_known=sums[:, 0].astype(int), base_score=sums[:, 1], score=sums[:, 2], others=others)
+            yield part.drop(columns="text").assign(n_tokens=ends - units.first, n_known=sums[:, 0].astype(int), base_score=sums[:, 1], score=sums[:, 2], others=others)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, learned boolean, n_tokens long, n_known long, base_score double, score double, others array<binary>"

@@ -13,6 +13,7 @@ import textwrap
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from sparktally.llm import (
@@ -258,6 +259,13 @@ def test_byte_model_gives_probabilities():
     assert sum(10 ** trie.log10(b"  " + bytes([b])) for b in range(256)) == pytest.approx(1)
 
 
+def test_language_model_reads_few_characters_at_once():
+    texts = ["a" * 3, None, "b" * 5, "c" * 40, "", "d" * 2, "e" * 9]
+    batches = [pd.DataFrame({"text": texts, "row": range(7)}), pd.DataFrame({"text": [], "row": []}), pd.DataFrame({"text": [None], "row": [7]})]
+    parts = [part["row"].tolist() for part in language_model.in_parts(iter(batches), 10)]
+    assert parts == [[0, 1, 2], [3], [4, 5], [6], [7]]
+
+
 def test_language_model_against_brute_force(spark, odd_docs):
     """Counts every context of every byte of the learned texts in one dictionary."""
     rows = [(r.text or "", (r.doc_id or 0) % 3 > 0) for r in odd_docs.collect()]
