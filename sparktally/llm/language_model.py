@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparktally.llm.common import lower_words, staged
+from sparktally.llm.common import staged
 
 #: Bytes of context at most.
 ORDER = 6
@@ -27,8 +27,8 @@ TAIL = 3
 SHARED = 2
 #: Costs that tasks hold at most of one kind, those with this share of all uses or more; others are joined.
 MAX_COMMON = 1 << 22
-#: Characters of texts that a task scores together, if no single text has more.
-SCORED_AT_ONCE = 8_000_000
+#: Characters of texts that a task cuts into units together, if no single text has more.
+CUT_AT_ONCE = 8_000_000
 #: What ends a text; no word can hold it.
 END = b"\n"
 _JOB = "language-model"
@@ -73,14 +73,6 @@ class ByteTrie:
         return total - math.log10(256 - len(ruled_out))
 
 
-class _Numbers(dict):
-    """Numbers keys in the order in which they are first asked for."""
-
-    def __missing__(self, key: bytes) -> int:
-        number = self[key] = len(self)
-        return number
-
-
 class Units(NamedTuple):
     """Texts as the units whose costs add up to theirs.
 
@@ -88,42 +80,49 @@ class Units(NamedTuple):
     of which only the bytes after the start are to be coded.
     """
 
-    unit: list[bytes]
+    unit: pa.BinaryArray
     skip: np.ndarray  # bytes of each unit that are only context
     word: np.ndarray  # for each token, the place of its word among the units
     start: np.ndarray  # for each token, the place of its start
     first: np.ndarray  # for each text, the place of its first token
 
 
-def _coded(word: bytes) -> bytes:
-    return word if word == END else word + b" "
-
-
-def units_of(texts: pd.Series) -> Units:
-    """Cut ``texts`` into units; each text begins as if after the end of another."""
-    numbers = _Numbers({END: 0})
-    tokens = [np.fromiter(map(numbers.__getitem__, chain(lower_words(text), [END])), np.int64) for text in texts]
-    both = np.concatenate([[0], *tokens]).astype(np.int64)
-    tails, starts = _Numbers(), _Numbers()
-    tail = np.array([tails[word[-TAIL:]] for word in numbers])
-    start = np.array([starts[_coded(word)[:START]] for word in numbers])
-    pairs, at = np.unique(tail[both[:-1]] * len(starts) + start[both[1:]], return_inverse=True)
-    tail_of, start_of = list(tails), list(starts)
-    befores = [tail_of[pair // len(starts)] + b" " for pair in pairs.tolist()]
-    unit = [b" " + _coded(word) for word in numbers]
-    unit += [before + start_of[pair % len(starts)] for before, pair in zip(befores, pairs.tolist())]
-    skip = np.array([1 + START] * len(numbers) + [len(before) for before in befores])
-    first = np.cumsum([0, *map(len, tokens)])[:-1]
-    return Units(unit, skip, both[1:], at + len(numbers), first)
-
+def units_of(texts: pa.StringArray) -> Units:
+    """Cut ``texts``, one or more, into units; each text begins as if after the end of another.
 
-def in_parts(batches: Iterator[pd.DataFrame], most: int = SCORED_AT_ONCE) -> Iterator[pd.DataFrame]:
+    Words stay in Arrow's arrays: as Python objects they would take many times the memory.
+    """
+    lowered = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    # The space at the end leaves an empty word there, which stands for the end of the text.
+    spaced = pc.if_else(pc.equal(lowered, ""), "", pc.binary_join_element_wise(lowered, "", " "))
+    tokens = pc.ascii_split_whitespace(spaced)
+    words = tokens.flatten().dictionary_encode()
+    is_end = pc.equal(words.dictionary, "")
+    word, found = words.indices.to_numpy(), words.dictionary.cast(pa.binary())
+    coded = pc.if_else(is_end, END, pc.binary_join_element_wise(found, b"", b" "))
+    tails = pc.binary_slice(pc.if_else(is_end, END, found), -TAIL).dictionary_encode()
+    starts = pc.binary_slice(coded, 0, START).dictionary_encode()
+    tail, start = (x.indices.to_numpy().astype(np.int64) for x in (tails, starts))
+    before = np.append(pc.index(is_end, True).as_py(), word[:-1])
+    pairs = pa.array(tail[before] * len(starts.dictionary) + start[word]).dictionary_encode()
+    tail_of, start_of = np.divmod(pairs.dictionary.to_numpy(), len(starts.dictionary))
+    befores = tails.dictionary.take(pa.array(tail_of))
+    unit = pa.concat_arrays([
+        pc.binary_join_element_wise(b"", coded, b" "),
+        pc.binary_join_element_wise(befores, starts.dictionary.take(pa.array(start_of)), b" "),
+    ])
+    skip = np.append(np.full(len(found), 1 + START), pc.binary_length(befores).to_numpy() + 1)
+    first = np.cumsum(np.append(0, pc.list_value_length(tokens).to_numpy()))[:-1]
+    return Units(unit, skip, word, pairs.indices.to_numpy() + len(found), first)
+
+
+def in_parts(batches: Iterator[pa.RecordBatch], most: int = CUT_AT_ONCE) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in parts of at most ``most`` characters, or of one longer text.
 
     The units of a text take many times its memory.
     """
     for batch in batches:
-        until = np.cumsum([len(text or "") for text in batch["text"]])
+        until = np.cumsum(pc.fill_null(pc.utf8_length(pa.array(batch["text"], pa.string())), 0))
         begin = 0
         while begin < len(batch):
             before = until[begin - 1] if begin else 0
@@ -135,18 +134,18 @@ def in_parts(batches: Iterator[pd.DataFrame], most: int = SCORED_AT_ONCE) -> Ite
 def _count_units(docs: DataFrame) -> DataFrame:
     """How often each unit of ``docs`` occurs in all texts (``n_all``) and the learned (``n``)."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            units = units_of(batch["text"])
-            learned = np.repeat(batch["learned"].to_numpy(bool), np.diff([*units.first, len(units.word)]))
-            counts = {}
-            for name, chosen in (("n", learned), ("n_all", slice(None))):
-                used = np.concatenate([units.word[chosen], units.start[chosen]])
-                counts[name] = np.bincount(used, minlength=len(units.unit))
-            yield pd.DataFrame({"unit": units.unit, "skip": units.skip, **counts})
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in in_parts(batches):
+            units = units_of(part["text"])
+            learned = np.repeat(part["learned"].to_numpy(zero_copy_only=False), np.diff([*units.first, len(units.word)]))
+            n, n_all = (
+                sum(np.bincount(used[chosen], minlength=len(units.unit)) for used in (units.word, units.start))
+                for chosen in (learned, slice(None))
+            )
+            yield pa.RecordBatch.from_arrays([units.unit, pa.array(units.skip, pa.int32()), pa.array(n), pa.array(n_all)], ["unit", "skip", "n", "n_all"])
 
     learned = F.coalesce(F.col("learned"), F.lit(False)).alias("learned")
-    counted = docs.select("text", learned).mapInPandas(count, "unit binary, skip int, n long, n_all long")
+    counted = docs.select("text", learned).mapInArrow(count, "unit binary, skip int, n long, n_all long")
     return counted.groupBy("unit", "skip").agg(F.sum("n").alias("n"), F.sum("n_all").alias("n_all"))
 
 
@@ -258,21 +257,23 @@ def score_texts(docs: DataFrame) -> DataFrame:
     # Units that are not held add nothing here.
     values = np.vstack([np.column_stack([held[c].to_numpy() for c in ("known", "base", "cost")]), np.zeros(3)])
 
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_parts(batches):
             units = units_of(part["text"])
-            at = pc.fill_null(pc.index_in(pa.array(units.unit, pa.binary()), value_set=common), -1).to_numpy()
-            sums = np.add.reduceat(values[at[units.word]] + values[at[units.start]], units.first)
-            ends = np.append(units.first[1:], len(units.word))
-            others = []
-            for begin, end in zip(units.first, ends):
-                used = np.concatenate([units.word[begin:end], units.start[begin:end]])
-                others.append([units.unit[k] for k in used[at[used] < 0]])
-            yield part.drop(columns="text").assign(n_tokens=ends - units.first, n_known=sums[:, 0].astype(int), base_score=sums[:, 1], score=sums[:, 2], others=others)
+            at = pc.fill_null(pc.index_in(units.unit, value_set=common), -1).to_numpy()
+            known, base, cost = (np.add.reduceat(of[units.word] + of[units.start], units.first) for of in values[at].T.copy())
+            ends = np.append(units.first, len(units.word))
+            used = np.column_stack([units.word, units.start]).ravel()
+            rare = at[used] < 0
+            offsets = np.append(0, np.cumsum(rare))[2 * ends].astype(np.int32)
+            others = pa.ListArray.from_arrays(offsets, units.unit.take(pa.array(used[rare])))
+            sums = [np.diff(ends), known.astype(np.int64), base, cost]
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["learned"], *map(pa.array, sums), others], names)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
+    names = ["doc_id", "learned", "n_tokens", "n_known", "base_score", "score", "others"]
     schema = f"doc_id {id_type}, learned boolean, n_tokens long, n_known long, base_score double, score double, others array<binary>"
-    scored = docs.select("doc_id", "learned", "text").mapInPandas(add, schema)
+    scored = docs.select("doc_id", "learned", "text").mapInArrow(add, schema)
     scored = staged(scored.withColumn("row", F.monotonically_increasing_id()), _JOB)
     more = (
         scored.select("row", F.explode("others").alias("unit"))

@@ -10,10 +10,12 @@ import math
 import os
 import re
 import textwrap
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from sparktally.llm import (
@@ -266,6 +268,18 @@ def test_language_model_reads_few_characters_at_once():
     assert parts == [[0, 1, 2], [3], [4, 5], [6], [7]]
 
 
+def test_language_model_keeps_few_words_in_python():
+    """Every word is another one; as Python objects they take hundreds of bytes each."""
+    texts = pa.array([" ".join(f"w{i}" for i in range(k, k + 100)) for k in range(0, 100_000, 100)])
+    tracemalloc.start()
+    try:
+        units = language_model.units_of(texts)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(units.word) == 101_000 and most < 100 * len(units.word)
+
+
 def test_language_model_against_brute_force(spark, odd_docs):
     """Counts every context of every byte of the learned texts in one dictionary."""
     rows = [(r.text or "", (r.doc_id or 0) % 3 > 0) for r in odd_docs.collect()]
