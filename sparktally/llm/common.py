@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +52,18 @@ class PerWord(dict):
         return value
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in parts of at most ``most`` characters of ``text``, or of one longer text."""
+    for batch in batches:
+        until = np.cumsum(pc.fill_null(pc.utf8_length(pa.array(batch["text"], pa.string())), 0))
+        begin = 0
+        while begin < len(batch):
+            before = until[begin - 1] if begin else 0
+            end = max(begin + 1, int(np.searchsorted(until, before + most, "right")))
+            yield batch[begin:end]
+            begin = end
+
+
 def common_words(docs: DataFrame, text: str, most: int) -> DataFrame:
     """The ``most`` common words between spaces in ``docs``, as ``word``.
 

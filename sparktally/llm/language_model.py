@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparktally.llm.common import staged
+from sparktally.llm.common import in_parts, staged
 
 #: Bytes of context at most.
 ORDER = 6
@@ -27,7 +27,8 @@ TAIL = 3
 SHARED = 2
 #: Costs that tasks hold at most of one kind, those with this share of all uses or more; others are joined.
 MAX_COMMON = 1 << 22
-#: Characters of texts that a task cuts into units together, if no single text has more.
+#: Characters of texts that a task cuts into units together, if no single text has more.  The units of a
+#: text take many times its memory.
 CUT_AT_ONCE = 8_000_000
 #: What ends a text; no word can hold it.
 END = b"\n"
@@ -116,26 +117,11 @@ def units_of(texts: pa.StringArray) -> Units:
     return Units(unit, skip, word, pairs.indices.to_numpy() + len(found), first)
 
 
-def in_parts(batches: Iterator[pa.RecordBatch], most: int = CUT_AT_ONCE) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in parts of at most ``most`` characters, or of one longer text.
-
-    The units of a text take many times its memory.
-    """
-    for batch in batches:
-        until = np.cumsum(pc.fill_null(pc.utf8_length(pa.array(batch["text"], pa.string())), 0))
-        begin = 0
-        while begin < len(batch):
-            before = until[begin - 1] if begin else 0
-            end = max(begin + 1, int(np.searchsorted(until, before + most, "right")))
-            yield batch[begin:end]
-            begin = end
-
-
 def _count_units(docs: DataFrame) -> DataFrame:
     """How often each unit of ``docs`` occurs in all texts (``n_all``) and the learned (``n``)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in in_parts(batches):
+        for part in in_parts(batches, CUT_AT_ONCE):
             units = units_of(part["text"])
             learned = np.repeat(part["learned"].to_numpy(zero_copy_only=False), np.diff([*units.first, len(units.word)]))
             n, n_all = (
@@ -258,7 +244,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     values = np.vstack([np.column_stack([held[c].to_numpy() for c in ("known", "base", "cost")]), np.zeros(3)])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in in_parts(batches):
+        for part in in_parts(batches, CUT_AT_ONCE):
             units = units_of(part["text"])
             at = pc.fill_null(pc.index_in(units.unit, value_set=common), -1).to_numpy()
             known, base, cost = (np.add.reduceat(of[units.word] + of[units.start], units.first) for of in values[at].T.copy())

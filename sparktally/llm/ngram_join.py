@@ -7,17 +7,19 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparktally.llm.common import components, lower_words, staged
+from sparktally.llm.common import components, in_parts, lower_words, staged
 
 #: N-grams that are ranked by how many texts hold them; all others count as rare.
 MAX_RANKED = 1 << 20
 #: N-grams that a task gathers before it counts them.
 _GATHERED = 1_000_000
+#: Characters of texts whose n-grams a task holds together, if no single text has more.
+_CHARS_AT_ONCE = 2_000_000
 #: Bits in the sketch of a set at least, and for each member in which a linked set may differ: unrelated
 #: sets then differ in about twice as many bits as linked ones may.
 SKETCH_BITS = 128
@@ -84,6 +86,12 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(_ngrams(text, size))
 
 
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    """One list of 64-bit numbers for each of ``arrays``."""
+    ends = np.cumsum([0, *map(len, arrays)])
+    return pa.ListArray.from_arrays(ends.astype(np.int32), np.concatenate(arrays).view(np.int64))
+
+
 def _common_ngrams(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The commonest n-grams, sorted, and how often each was counted.
 
@@ -91,15 +99,15 @@ def _common_ngrams(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     n-grams, so a count that is off costs time, never a link.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, n = [], 0
 
-        def repeated() -> pd.DataFrame:
+        def repeated() -> pa.RecordBatch:
             ngram, times = np.unique(np.concatenate(gathered), return_counts=True)
-            return pd.DataFrame({"ngram": ngram[times > 1].view(np.int64), "n": times[times > 1]})
+            return pa.RecordBatch.from_pydict({"ngram": ngram[times > 1].view(np.int64), "n": times[times > 1]})
 
-        for batch in batches:
-            for text in batch["text"]:
+        for part in in_parts(batches, _CHARS_AT_ONCE):
+            for text in part["text"].to_pylist():
                 gathered.append(_ngrams(text, size))
                 n += len(gathered[-1])
                 if n > _GATHERED:
@@ -108,7 +116,7 @@ def _common_ngrams(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
         if gathered:
             yield repeated()
 
-    counts = docs.select("text").mapInPandas(count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
+    counts = docs.select("text").mapInArrow(count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "ngram").limit(MAX_RANKED).toArrow()
     ngram, n = top["ngram"].to_numpy().view(np.uint64), top["n"].to_numpy()
     order = np.argsort(ngram)
@@ -119,10 +127,10 @@ def _sketches(docs: DataFrame, by: Similarity) -> DataFrame:
     """Size, identity, sketch and prefix of each text's set, the rarest n-grams first."""
     common, times = _common_ngrams(docs, by.words)
 
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in in_parts(batches, _CHARS_AT_ONCE):
             rows = []
-            for text in batch.pop("text"):
+            for text in part["text"].to_pylist():
                 ngrams = shingles(text, by.words)
                 rank = np.zeros(len(ngrams), np.int64)
                 if len(common):
@@ -130,28 +138,29 @@ def _sketches(docs: DataFrame, by: Similarity) -> DataFrame:
                     rank = np.where(common[at] == ngrams, times[at], 0)
                 prefix = ngrams[np.argsort(rank, kind="stable")[: by.prefix(len(ngrams))]]
                 key = lambda x: hashlib.blake2b(x.tobytes(), digest_size=16, salt=len(ngrams).to_bytes(8, "big")).digest()
-                rows.append((len(ngrams), int((rank == 0).sum()), key(ngrams), key(prefix), prefix.view(np.int64), _sketch(ngrams, by)))
-            columns = ["n", "rare", "set_key", "prefix_key", "prefix", "sketch"]
-            yield batch.reset_index(drop=True).join(pd.DataFrame(rows, columns=columns))
+                rows.append((len(ngrams), int((rank == 0).sum()), key(ngrams), key(prefix), prefix, _sketch(ngrams, by)))
+            n, rare, set_key, prefix_key, prefix, sketches = map(list, zip(*rows))
+            columns = {"n": n, "rare": rare, "set_key": set_key, "prefix_key": prefix_key, "prefix": _lists(prefix), "sketch": _lists(sketches)}
+            yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], "text_key": part["text_key"], **columns})
 
     schema = "doc_id {}, text_key long, n long, rare long, set_key binary, prefix_key binary, prefix array<long>, sketch array<long>"
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    return rows.mapInPandas(sketch, schema.format(docs.schema["doc_id"].dataType.simpleString()))
+    return rows.mapInArrow(sketch, schema.format(docs.schema["doc_id"].dataType.simpleString()))
 
 
 def _sets(docs: DataFrame, nodes: DataFrame, by: Similarity) -> DataFrame:
     """The n-grams of ``nodes`` (``node``, ``doc_id``, ``text_key``), each read from one text."""
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [shingles(text, by.words).view(np.int64) for text in batch["text"]]
-            yield pd.DataFrame({"node": batch["node"], "ngrams": found})
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in in_parts(batches, _CHARS_AT_ONCE):
+            found = [shingles(text, by.words) for text in part["text"].to_pylist()]
+            yield pa.RecordBatch.from_pydict({"node": part["node"], "ngrams": _lists(found)})
 
     source = nodes.select("node", F.col("doc_id").alias("source"), F.col("text_key").alias("source_key"))
     same = F.col("doc_id").eqNullSafe(F.col("source")) & (F.xxhash64("text") == F.col("source_key"))
     # Repeated rows go before their texts are cut, so no n-grams are shuffled for that.
     texts = docs.join(source, same).select("node", "text").dropDuplicates(["node"])
-    return texts.mapInPandas(read, "node long, ngrams array<long>")
+    return texts.mapInArrow(read, "node long, ngrams array<long>")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, by: Similarity) -> DataFrame:
