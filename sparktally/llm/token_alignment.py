@@ -9,19 +9,21 @@ each document.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from sparktally.llm.bpe import CUTS
+from sparktally.llm.bpe import Merger
 from sparktally.llm.common import staged
 
 #: A block ends after so many documents or characters; a longer document is a block of its own.
@@ -34,47 +36,82 @@ DOC_FIELDS = "place int, n_a long, n_b long, n_groups long, n_links long, groups
 PAIR_FIELDS = "a int, b int, plane int, n_docs long, docs binary"
 
 
+def _cut_at_spaces(model: bytes) -> bool:
+    """Whether a sentencepiece ``model`` ends a token before every space between two other signs.
+
+    So does BPE without a piece that goes on after such a space, if it takes texts as they are.
+    """
+    parts = ModelProto.FromString(model)
+    how, read = parts.trainer_spec, parts.normalizer_spec
+    as_is = read.add_dummy_prefix and read.escape_whitespaces and not read.precompiled_charsmap
+    return as_is and how.model_type == how.BPE and not any(re.search("[^▁]▁", p.piece) for p in parts.pieces)
+
+
 class Tokenizers:
     """Byte-level BPE (A) and a sentencepiece model (B) over a space and the text."""
 
     def __init__(self, pieces: dict[bytes, int], model: bytes) -> None:
-        self.a = tiktoken.Encoding("a", pat_str=CUTS, mergeable_ranks=pieces, special_tokens={})
+        self.a = Merger(pieces, {})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.bytes_a = {i: piece for piece, i in pieces.items()}
         self.bytes_b = {i: self._piece(i) for i in range(self.b.get_piece_size())}
-        size = max(*self.bytes_a, *self.bytes_b) + 1
-        self.length_a, self.length_b = (np.array([len(of.get(i, b"")) for i in range(size)]) for of in (self.bytes_a, self.bytes_b))
+        self.length_b = np.array([*map(len, self.bytes_b.values())])
+        # Spaces at which both tokenizers cut, whatever stands around them; none for other models.
+        self.gap = re.compile(r" (?<=\S )(?=\S)" if _cut_at_spaces(model) else "(?!)")
         # Each id before another of its row, as the last of A, and as the last of B in a group.
-        self.written = [f"{i}{sign}" for i in range(size) for sign in ",|;"]
+        self.written = [f"{i}{sign}" for i in range(max(*pieces.values(), *self.bytes_b) + 1) for sign in ",|;"]
 
     def _piece(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def align(self, text: str | None) -> tuple[int, int, int, int, str, np.ndarray]:
-        """Numbers of A tokens, B tokens, groups and links, the groups as text, and the links.
+    def align(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], np.ndarray]:
+        """Numbers of A tokens, B tokens, groups and links, the groups as text, and all links in order.
+
+        Both tokenizers cut texts at the same spaces, so each distinct word between these is
+        aligned once for all ``texts``.  A text that either tokenizer changes has no tokens.
+        """
+        words = [self.gap.split(text) if text else [] for text in texts]
+        distinct = list(dict.fromkeys(chain.from_iterable(words)))
+        numbers, groups, links, changed = self._align_words(distinct)
+        words = [found if changed.isdisjoint(found) else [] for found in words]
+        place, groups = dict(zip(distinct, range(len(distinct)))), dict(zip(distinct, groups))
+        at = np.fromiter(map(place.__getitem__, chain.from_iterable(words)), np.int64)
+        until = np.cumsum(numbers[:, at], axis=1)
+        n_links = numbers[3]
+        # The links of a word stand together; each place where it occurs takes them all.
+        first = (np.cumsum(n_links) - n_links)[at] - until[3] + n_links[at]
+        links = links[np.arange(n_links[at].sum()) + np.repeat(first, n_links[at])]
+        ends = np.cumsum([0, *map(len, words)])
+        numbers = np.diff(np.pad(until, ((0, 0), (1, 0)))[:, ends])
+        return numbers, ["".join(map(groups.__getitem__, found))[:-1] for found in words], links
+
+    def _align_words(self, words: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, set[str]]:
+        """The same for ``words`` with a space before each, and those that B changes; A keeps all bytes.
 
         Both rows of tokens are cut where both have an end.  A link is a place between two
-        neighbouring ends of either row: it lies in one A token and one B token.  A text that
-        either tokenizer changes has no tokens.
+        neighbouring ends of either row: it lies in one A token and one B token.
         """
-        whole = f" {text}".encode("utf-8", "surrogatepass") if text else b""
-        a, b = (self.a.encode_ordinary(f" {text}"), self.b.encode(text, num_threads=1)) if text else ([], [])
-        joined = [b"".join(map(of.__getitem__, ids)) for of, ids in ((self.bytes_a, a), (self.bytes_b, b))]
-        if not whole or joined != [whole, whole]:
-            return 0, 0, 0, 0, "", np.empty(0, np.int64)
-        a, b = np.array(a), np.array(b)
-        ends_a, ends_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
-        ends = np.union1d(ends_a, ends_b)
+        whole = [f" {word}".encode() for word in words]
+        a, b = self.a.words(words), self.b.encode(words, num_threads=1)
+        changed = {i for i, ids in enumerate(b) if b"".join(map(self.bytes_b.__getitem__, ids)) != whole[i]}
+        for i in changed:
+            whole[i], a[i], b[i] = b"", b"", []
+        a, b = np.frombuffer(b"".join(a), np.int32).astype(np.int64), np.fromiter(chain.from_iterable(b), np.int64)
+        ends_a, ends_b = np.cumsum(self.a.length[a]), np.cumsum(self.length_b[b])
+        ends = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
+        ends = ends[np.diff(ends, prepend=0) > 0]
         links = a[np.searchsorted(ends_a, ends)] * len(self.bytes_b) + b[np.searchsorted(ends_b, ends)]
         both = np.intersect1d(ends_a, ends_b, assume_unique=True)
         # Twice the number of a token's group, and one more in B, sorts tokens as they are written.
         place = np.concatenate([2 * np.searchsorted(both, ends_a), 2 * np.searchsorted(both, ends_b) + 1])
         order = np.argsort(place, kind="stable")
         place, ids = place[order], np.concatenate([a, b])[order]
-        sign = np.where(np.append(np.diff(place) > 0, True), 1 + place % 2, 0)
-        groups = "".join(map(self.written.__getitem__, (3 * ids + sign).tolist()))[:-1]
-        return len(a), len(b), len(both), len(links), groups, links
+        sign = np.where(np.diff(place, append=-1) != 0, 1 + place % 2, 0)
+        written = [*map(self.written.__getitem__, (3 * ids + sign).tolist())]
+        word_ends = np.cumsum([*map(len, whole)], dtype=np.int64)
+        numbers = np.array([np.diff(np.searchsorted(of, word_ends, "right"), prepend=0) for of in (ends_a, ends_b, both, ends)])
+        cuts = [0, *np.cumsum(numbers[0] + numbers[1]).tolist()]
+        return numbers, ["".join(written[i:j]) for i, j in pairwise(cuts)], links, {words[i] for i in changed}
 
 
 def _blocks(texts: list[str | None], most_chars: int) -> Iterator[slice]:
@@ -140,11 +177,11 @@ def align(
 
             for part in _blocks(texts, block_chars):
                 n = part.stop - part.start
-                *numbers, links = zip(*map(tokenizers.align, texts[part]))
-                names = ("n_a", "n_b", "n_groups", "n_links", "groups")
-                yield rows(n, doc_id=batch.column(0)[part], place=range(n), **dict(zip(names, numbers)))
-                places = np.repeat(np.arange(n), [*map(len, links)])
-                keys, times = np.unique(np.concatenate(links) * BLOCK_DOCS + places, return_counts=True)
+                numbers, groups, links = tokenizers.align(texts[part])
+                named = dict(zip(("n_a", "n_b", "n_groups", "n_links"), numbers))
+                yield rows(n, doc_id=batch.column(0)[part], place=range(n), groups=groups, **named)
+                places = np.repeat(np.arange(n), named["n_links"])
+                keys, times = np.unique(links * BLOCK_DOCS + places, return_counts=True)
                 planes = [times > 0, *[(times - 1) >> digit & 1 > 0 for digit in range(int(max(times, default=1) - 1).bit_length())]]
                 for plane, there in enumerate(planes):
                     pairs, counts, bitmaps = _bitmaps(*np.divmod(keys[there], BLOCK_DOCS))

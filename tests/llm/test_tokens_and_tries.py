@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import tracemalloc
 from collections import Counter, defaultdict
 
@@ -150,6 +151,32 @@ def test_alignment_and_its_counts(texts, block_chars):
     assert token_alignment.document_scores(token_alignment.align(texts.limit(0), pieces, model)).count() == 0
 
 
+@pytest.fixture(scope="module")
+def aligner():
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        return token_alignment.Tokenizers(bpe.read_tokenizer(tokenizer_file("byte_bpe_50k.json"))["pieces"], file.read())
+
+
+def test_words_are_aligned_once_for_all_texts(aligner, monkeypatch):
+    align_words, given = aligner._align_words, []
+    monkeypatch.setattr(aligner, "_align_words", lambda words: given.extend(words) or align_words(words))
+    numbers, groups, _ = aligner.align(["a table and a chair", "a chair and a table", None] * 50)
+    assert sorted(given) == ["a", "and", "chair", "table"]
+    assert numbers[0].tolist() == [5, 5, 0] * 50 and len(set(groups)) == 3
+
+
+def test_words_align_like_whole_texts(aligner, monkeypatch):
+    # Made-up texts: white space of all kinds beside each other, and the sign that B uses for a space.
+    signs = [*"abé日9'-. \n\t\xa0\u3000\x85", " ", " ", " the", "  ", "▁"]
+    draw = random.Random(5)
+    texts = [None, "", *("".join(draw.choices(signs, k=draw.randrange(1, 12))) for _ in range(3000))]
+    by_word = aligner.align(texts)
+    monkeypatch.setattr(aligner, "gap", re.compile("(?!)"))
+    whole = aligner.align(texts)
+    assert by_word[1] == whole[1]
+    assert all(np.array_equal(by_word[i], whole[i]) for i in (0, 2))
+
+
 def test_full_bitmaps_hold_the_same_documents():
     pairs, places = np.repeat([3, 9], [4000, 2]), np.array([*range(4000), 5, 4095])
     found, counts, bitmaps = token_alignment._bitmaps(pairs, places)
