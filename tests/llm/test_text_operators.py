@@ -94,6 +94,13 @@ def test_near_duplicates(spark, odd_docs, by):
     assert len(got) == docs.count()
 
 
+def test_near_duplicates_read_a_few_characters_at_once(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "_CHARS_AT_ONCE", 10)
+    docs = spark.createDataFrame([*((i, passage(i % 3)) for i in range(9)), (9, None), (10, "")], DOCS)
+    got = {r.doc_id: r.component_id for r in ngram_join.near_duplicates(docs.coalesce(1)).collect()}
+    assert got == {i: i % 3 for i in range(9)} | {9: 9, 10: 10}
+
+
 def test_near_duplicates_of_nothing(no_docs):
     assert ngram_join.near_duplicates(no_docs).count() == 0
 
