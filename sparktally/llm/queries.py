@@ -22,7 +22,7 @@ from sparktally.llm import (
     token_alignment,
     toxicity,
 )
-from sparktally.llm.common import id_bucket
+from sparktally.llm.common import id_bucket, staged
 from sparktally.session import read_table
 
 
@@ -113,10 +113,15 @@ def token_alignment_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def multilingual_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Token counts under a vocabulary for many languages, with digests of ids and decoded text."""
+    """Token counts under a vocabulary for many languages, with digests of ids and decoded text.
+
+    The ids are written before they are decoded.  In one step each task would have two Python
+    workers, and as workers are used again, all of them would come to hold the encoder's states.
+    """
     ranks = byte_transducer.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return byte_transducer.decode(byte_transducer.encode(docs, ranks), ranks, text="decoded").select(
+    encoded = staged(byte_transducer.encode(docs, ranks).select("doc_id", "ids"), "multilingual-bpe")
+    return byte_transducer.decode(encoded, ranks, text="decoded").select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

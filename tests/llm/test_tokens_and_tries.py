@@ -19,7 +19,7 @@ import tiktoken
 import tokenizers
 from pyspark.sql import functions as F
 
-from sparktally.llm import bpe, byte_transducer, token_alignment
+from sparktally.llm import bpe, byte_transducer, queries, token_alignment
 from sparktally.llm.prefix_trie import prefix_trie
 
 DOCS = "doc_id long, text string"
@@ -102,6 +102,15 @@ def test_packed_ids_round_trip(texts, ranks):
     assert byte_transducer.decode(byte_transducer.encode(texts.limit(0), ranks), ranks).count() == 0
 
 
+def test_ids_are_written_before_they_are_decoded(texts, scratch):
+    texts.select("doc_id", "text").write.parquet(f"{scratch}/documents.parquet")
+    found = queries.multilingual_bpe_round_trip(texts.sparkSession, scratch)
+    digests = [hashlib.sha256((text or "").encode()).hexdigest() for text in [*ODD_TEXTS, "a row without an id", "a repeated id"]]
+    assert sorted(r.decoded_sha256 for r in found.collect()) == sorted(digests)
+    # A second Python step would give each task a second worker.
+    assert found._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_decoder_keeps_unfinished_characters(ranks, monkeypatch):
     monkeypatch.setattr(byte_transducer, "DECODED_AT_ONCE", 1)
     tokens = {i: bytes([i]) for i in range(256)}
