term_cooccurrence_tokens: count pairs of numbers, not of strings

Symptom: The query took 3198 CPU seconds per GB of article lines, nearly all in the stage that counts token pairs.
Evidence: That stage spent 65 s of JVM CPU hashing and copying two strings for each pair of tokens in each article; the pairs alone take little time to form.
Fix: The frequent tokens are numbered in their order when they are written, pairs are formed and counted as two numbers, and the tokens are joined back to the pairs that are left.
Effect: at 1 GB of input CPU 1590 -> 857 s, shuffle 0.28 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 114 -> 51 s, peak JVM execution memory of a task 101 -> 42 MB; at 6 GB of input CPU 6656 -> 4541 s, shuffle 1.43 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 4.31 GB, longest task 303 -> 306 s, peak JVM execution memory of a task 101 -> 42 MB; with hot keys, at 1 GB of input CPU 1539 -> 878 s, shuffle 0.28 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 109 -> 51 s, peak JVM execution memory of a task 101 -> 42 MB.

@@ -153,26 +153,28 @@ def token_cooccurrence(articles: DataFrame, one_in: int = 10) -> DataFrame:
     Returns ``token_a`` < ``token_b``, ``n_docs`` with both, and ``n_a`` and ``n_b`` with either.
     A pair is no more frequent than its rarer token, so tokens below the threshold are dropped
     before pairs are formed.  The tokens left are written first: their number is at most ``one_in``
-    times the mean number of tokens in an article, and Spark picks the join by their size.
+    times the mean number of tokens in an article, and Spark picks the join by their size.  They are
+    numbered in their order, as pairs of numbers are much cheaper to count than pairs of strings.
     """
     spark = articles.sparkSession
     least = articles.count() / one_in
     path = f"{run_dir(spark, 'token_cooccurrence')}/frequent"
-    token_doc_counts(articles).where(F.col("n_docs") >= least).write.parquet(path)
+    number = F.row_number().over(Window.orderBy("token")).alias("number")
+    token_doc_counts(articles).where(F.col("n_docs") >= least).select("token", "n_docs", number).write.parquet(path)
     frequent = spark.read.parquet(path)
     mentioned = articles.select("line_no", F.explode(nonempty_tokens("text")).alias("token"))
-    together = mentioned.join(frequent, "token", "left_semi").groupBy("line_no").agg(
-        F.sort_array(F.collect_list("token")).alias("tokens")
+    together = mentioned.join(frequent, "token").groupBy("line_no").agg(
+        F.sort_array(F.collect_list("number")).alias("numbers")
     )
     pairs = (
-        together.select("tokens", F.posexplode("tokens").alias("i", "token_a"))
-        .select("token_a", F.explode(F.expr("slice(tokens, i + 2, size(tokens))")).alias("token_b"))
-        .groupBy("token_a", "token_b")
+        together.select("numbers", F.posexplode("numbers").alias("i", "a"))
+        .select("a", F.explode(F.expr("slice(numbers, i + 2, size(numbers))")).alias("b"))
+        .groupBy("a", "b")
         .agg(F.count("*").alias("n_docs"))
         .where(F.col("n_docs") >= least)
     )
-    n = {side: frequent.select(F.col("token").alias(f"token_{side}"), F.col("n_docs").alias(f"n_{side}")) for side in "ab"}
-    return pairs.join(n["a"], "token_a").join(n["b"], "token_b").select("token_a", "token_b", "n_docs", "n_a", "n_b")
+    n = {side: frequent.select(F.col("number").alias(side), F.col("token").alias(f"token_{side}"), F.col("n_docs").alias(f"n_{side}")) for side in "ab"}
+    return pairs.join(n["a"], "a").join(n["b"], "b").select("token_a", "token_b", "n_docs", "n_a", "n_b")
 
 
 def top_tokens(articles: DataFrame, k: int = 100) -> DataFrame:

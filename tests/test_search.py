@@ -60,6 +60,23 @@ def test_frequent_token_pairs(spark, one_in):
     assert {tuple(r) for r in got.collect()} == want
 
 
+def test_pairs_of_articles_that_share_a_line_number(spark):
+    """Such rows count as one article that holds a token once for each of them."""
+    rows = [(1, "ford rail"), (1, "ford  bridge"), (None, "rail ford"), (None, "rail"), (2, None), (3, "")]
+    got = corpus.token_cooccurrence(spark.createDataFrame(rows, ARTICLES), 6)
+    words = {}
+    for line, text in rows:
+        words.setdefault(line, []).extend({*(text or "").split()})
+    single = Counter(w for ws in words.values() for w in ws)
+    pairs = Counter(p for ws in words.values() for p in combinations(sorted(ws), 2))
+    assert {tuple(r) for r in got.collect()} == {(a, b, n, single[a], single[b]) for (a, b), n in pairs.items()}
+
+
+def test_token_pairs_are_counted_by_number(spark):
+    plan = corpus.token_cooccurrence(spark.createDataFrame([*enumerate(TEXTS)], ARTICLES))._jdf.queryExecution().analyzed()
+    assert "Aggregate [a#" in plan.toString() and "Aggregate [token_a#" not in plan.toString()
+
+
 def test_agreement_with_reference_sql(spark, sf001, duck):
     assert_same(plans.article_search_job(spark, sf001), duck, reference_sql("article_search"))
     assert_same(plans.term_cooccurrence_tokens(spark, sf001), duck, reference_sql("term_cooccurrence_tokens"))
