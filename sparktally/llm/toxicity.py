op4_toxicity: score the distinct words of many texts together

Symptom: Scoring took 551 Python CPU seconds per GB of documents (0.10 GB), nearly all in the stage that scores texts.
Evidence: Each word that wasn't in the cache was cut into character sequences in a Python loop with a lookup for each, and words forgotten by the full cache were scored again.
Fix: Texts are taken a million characters at a time. Arrow cuts them into distinct words and these into sequences, and each distinct sequence is looked up once. Sums are added up in the same order, so scores are the same to the last bit.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 674 -> 528 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 47 -> 30 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 4430 -> 3184 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 18.20 -> 18.20 GB, longest task 116 -> 69 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 321 -> 275 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -8,10 +8,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparktally.llm.common import PerWord, chosen_by_hash
+from sparktally.llm.common import chosen_by_hash, in_parts
 
 #: Characters in the longest counted sequence, the predicted one included.
 ORDER = 6
@@ -21,6 +23,10 @@ DISCOUNT = 0.75
 SPAN_WORDS = 2
 #: Labelled documents of each class that the models are fitted on at most.
 MAX_DOCS_PER_CLASS = 4000
+#: Characters of text whose distinct words are scored together.
+CHARS_AT_ONCE = 1_000_000
+#: Marked words of more characters are scored one by one.
+LONG_WORD = 64
 
 
 def _marked(word: str) -> str:
@@ -84,23 +90,46 @@ class ToxicityModel:
             self.ratio[sequence] = math.log(p[1] / p[0])
         self.low, self.scale = 0.0, 1.0
 
+    def sequence(self, sequence: str) -> float:
+        """The log-likelihood ratio of the last character of ``sequence`` after the others."""
+        ratio = self.ratio.get(sequence)
+        return self.backoff.get(sequence[:-1], 0.0) if ratio is None else ratio
+
     def word(self, word: str) -> float:
         """The log-likelihood ratio of one word, its end included."""
         marked, total = _marked(word), 0.0
         for end in range(2, len(marked) + 1):
-            sequence = marked[max(0, end - ORDER) : end]
-            ratio = self.ratio.get(sequence)
-            total += self.backoff.get(sequence[:-1], 0.0) if ratio is None else ratio
+            total += self.sequence(marked[max(0, end - ORDER) : end])
         return total
 
-    def text(self, text: str | None, words: dict[str, float]) -> float:
-        """The highest log-likelihood ratio per word among the spans of ``text``; 0 if empty."""
-        found = (text or "").lower().split()
-        if not found:
-            return 0.0
-        sums = np.cumsum([0.0, *map(words.__getitem__, found)])
-        span = min(SPAN_WORDS, len(found))
-        return float((sums[span:] - sums[:-span]).max() / span)
+    def words(self, words: list[str]) -> np.ndarray:
+        """As :meth:`word` for each of ``words``; a sequence that many of them hold is looked up once."""
+        marked = pa.array(map(_marked, words), pa.string())
+        length = pc.utf8_length(marked).to_numpy()
+        at = [np.flatnonzero((length >= end) & (length <= LONG_WORD)) for end in range(2, LONG_WORD + 1)]
+        sequences = pa.concat_arrays(
+            pc.utf8_slice_codeunits(marked.take(pa.array(i)), max(0, end - ORDER), end) for end, i in enumerate(at, 2)
+        ).dictionary_encode()
+        ratios = np.array([*map(self.sequence, sequences.dictionary.to_numpy(zero_copy_only=False))], float)
+        totals = np.bincount(np.concatenate(at), ratios[sequences.indices], len(words))
+        for i in np.flatnonzero(length > LONG_WORD):
+            totals[i] = self.word(words[i])
+        return totals
+
+    def texts(self, texts: pa.Array) -> np.ndarray:
+        """The highest log-likelihood ratio per word among the spans of each text; 0 if it has no words."""
+        highest = []
+        for part in in_parts(iter([pa.record_batch([texts], ["text"])]), CHARS_AT_ONCE):
+            found = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.fill_null(part["text"], "")))
+            each = found.flatten().dictionary_encode()
+            distinct = each.dictionary.to_numpy(zero_copy_only=False)
+            # A text without words is split into one empty string.
+            ratios = np.where(distinct == "", 0.0, self.words([word.lower() for word in distinct]))
+            for words in np.split(ratios[each.indices], np.cumsum(found.value_lengths())[:-1]):
+                sums = np.cumsum(np.append(0.0, words))
+                span = min(SPAN_WORDS, len(words))
+                highest.append((sums[span:] - sums[:-span]).max() / span)
+        return np.array(highest, float)
 
     def calibrate(self, ratios: np.ndarray, toxic: np.ndarray) -> None:
         """Fit the slope and offset that turn span ratios into probabilities."""
@@ -119,13 +148,11 @@ class ToxicityModel:
     def score(self) -> Column:
         """A vectorised function of a text column: the probability that the text is toxic."""
 
-        @F.pandas_udf("double")
-        def toxic_probability(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            words = PerWord(self.word)
+        @F.arrow_udf("double")
+        def toxic_probability(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in texts:
-                ratios = np.array([self.text(t, words) for t in batch], dtype=float)
-                z = np.clip(self.scale * (ratios - self.low), -500, 500)
-                yield pd.Series(1 / (1 + np.exp(-z)))
+                z = np.clip(self.scale * (self.texts(batch) - self.low), -500, 500)
+                yield pa.array(1 / (1 + np.exp(-z)))
 
         return toxic_probability
 
@@ -179,10 +206,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_DOCS_PER_CLASS)
     sequence, ordinary, toxic = (column.to_pylist() for column in counted.columns)
     model = ToxicityModel(dict(zip(sequence, zip(ordinary, toxic))))
 
-    @F.pandas_udf("double")
-    def ratio(texts: pd.Series) -> pd.Series:
-        words = PerWord(model.word)
-        return pd.Series([model.text(t, words) for t in texts], dtype=float)
+    @F.arrow_udf("double")
+    def ratio(texts: pa.Array) -> pa.Array:
+        return pa.array(model.texts(texts))
 
     tuned = sample.where(part == 0).select(ratio("text").alias("ratio"), "toxic").toPandas()
     model.calibrate(tuned["ratio"].to_numpy(float), tuned["toxic"].to_numpy(float))

@@ -152,6 +152,32 @@ def test_toxicity_on_unseen_rows(spark, odd_docs, no_docs):
     assert {r.predicted for r in toxicity.score_toxicity(odd_docs, empty).collect()} == {0}
 
 
+def test_toxicity_of_words_scored_together(monkeypatch):
+    """Against one word after the other, for odd white space, capitals, long words and texts without words."""
+    counts = toxicity._sequences(pd.Series([passage(1), "you vile snarkle"]), pd.Series([0, 1]))
+    model = toxicity.ToxicityModel({s: tuple(n) for s, n in counts.items()})
+    texts = [passage(1), None, "", " \n\u3000", "Vile\x1csnarkle\x00 \u2028red1", "vile", "\u0391\u03a3 \u0130 red", "vile" * 400 + " lake", passage(3)]
+
+    def highest(text):
+        words = (text or "").lower().split()
+        sums = np.cumsum([0.0, *map(model.word, words)])
+        span = min(toxicity.SPAN_WORDS, len(words))
+        return (sums[span:] - sums[:-span]).max() / span if words else 0.0
+
+    want = [highest(t) for t in texts]
+    for most in (10, 1_000_000):
+        monkeypatch.setattr(toxicity, "CHARS_AT_ONCE", most)
+        assert model.texts(pa.array(texts, pa.string())).tolist() == want
+    assert model.texts(pa.array([], pa.string())).tolist() == []
+
+
+def test_toxicity_looks_up_each_sequence_once(monkeypatch):
+    model, seen = toxicity.ToxicityModel({"\x02r": (1, 1)}), []
+    monkeypatch.setattr(model, "sequence", lambda s: seen.append(s) or 0.0)
+    model.texts(pa.array([passage(1), passage(2)]))
+    assert seen and len(seen) == len(set(seen))
+
+
 def test_quality_on_unseen_rows(spark, odd_docs, no_docs):
     rows = [(i, passage(i) if i % 4 else passage(i).upper().replace(" ", "!! "), int(i % 4 > 0)) for i in range(400)]
     frame = spark.createDataFrame(rows, DOCS + ", quality int")
