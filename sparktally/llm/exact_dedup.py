op3_exact_dedup: shuffle digests, not whole texts

Symptom: The query wrote 587 MB of shuffle data for 0.51 GB of documents.
Evidence: 564 MB of it came from one stage, which sent every text to the join that finds repeated lengths and starts, only to hash the text there.
Fix: The digest is taken where the text is read and travels in its place. It is marked as never null, as Spark would otherwise hash each text once more to check that.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 363 -> 259 s, shuffle 0.72 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 1981 -> 1261 s, shuffle 7.18 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 204 -> 195 MB; with hot keys, at 0.6 GB of input CPU 198 -> 185 s, shuffle 0.22 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -32,21 +32,23 @@ def repeated_texts(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     rows, null when none has an id) and ``group_size`` (its rows, repeated rows counted).
 
     The first pass keeps only each text's length and the hash of its start, combined per
-    partition before any shuffle.  Only rows whose length and start occur again are read to the
-    end and hashed in full; on large inputs Spark's runtime Bloom filter drops the others before
-    the join.  A text repeated by many rows meets in one small row per partition.
+    partition before any shuffle.  Only rows whose length and start occur again are compared by
+    their full digest.  It is taken before the join, so that no text is shuffled; on large inputs
+    Spark's runtime Bloom filter drops the other rows before the join.  A text repeated by many
+    rows meets in one small row per partition.
     """
     plain = docs.select(F.col(doc_id).alias("doc_id"), normalised(text).alias("text"))
     keyed = plain.select(
         "doc_id",
-        "text",
         F.octet_length("text").alias("length"),
         F.xxhash64(F.substring("text", 1, PREFIX_CHARS)).alias("start"),
+        # Never null; unless this says so, Spark hashes each text once more to check it before the join.
+        F.coalesce(F.sha2("text", 256), F.lit("")).alias("text_sha256"),
     )
     again = keyed.groupBy("length", "start").count().where("count > 1").drop("count")
     return (
         keyed.join(again, ["length", "start"], "left_semi")
-        .groupBy("length", "start", F.sha2("text", 256).alias("text_sha256"))
+        .groupBy("length", "start", "text_sha256")
         .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         .where("group_size > 1")
         .select("text_sha256", "keep_id", "group_size")

@@ -75,6 +75,13 @@ def test_exact_duplicates(odd_docs, no_docs):
     assert exact_dedup.exact_duplicates(no_docs).count() == 0
 
 
+def test_exact_duplicates_shuffle_digests_not_texts(odd_docs):
+    plan = exact_dedup.exact_duplicates(odd_docs)._jdf.queryExecution().optimizedPlan().toString()
+    before_join = plan.partition("Join LeftSemi")[2].splitlines()[1]
+    assert "AS text_sha256#" in before_join and not re.search(r"[\[ ]text#\d+[,\]]", before_join)
+    assert "isnotnull(sha2" not in plan
+
+
 @pytest.mark.parametrize("by", [ngram_join.Similarity(), ngram_join.Similarity(3, 90)])
 def test_near_duplicates(spark, odd_docs, by):
     changed = [(100 + i, " ".join(w if j != i * 5 else "new" for j, w in enumerate(passage(3, 90).split()))) for i in range(12)]
