op4_toxicity: score long words one by one to save memory

Symptom: On made-up text with few spaces, as in Chinese, scoring words together took 360 MB in a Python process; scoring them one after the other had taken 284 MB.
Evidence: Long words share few character sequences, so nearly all of them were held at once for a single lookup each.
Fix: Words of over 14 characters are scored one by one, not only those of over 62.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 674 -> 528 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 47 -> 30 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 4430 -> 3184 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 18.20 -> 18.20 GB, longest task 116 -> 69 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 321 -> 275 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -25,8 +25,8 @@ SPAN_WORDS = 2
 MAX_DOCS_PER_CLASS = 4000
 #: Characters of text whose distinct words are scored together.
 CHARS_AT_ONCE = 1_000_000
-#: Marked words of more characters are scored one by one.
-LONG_WORD = 64
+#: Marked words of more characters are scored one by one: they share few sequences, which would only take memory.
+LONG_WORD = 16
 
 
 def _marked(word: str) -> str:
